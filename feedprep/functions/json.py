@@ -80,10 +80,11 @@ def json_object_present(value: Column, path: str) -> Column:
 def json_long_array(value: Column, path: str) -> Column:
     """A JSON array whose elements are all integers (an empty array included); else null."""
     k = kind(value, path)
-    return F.when(
-        k.isin("ARRAY<BIGINT>", "ARRAY<VOID>"),
-        F.variant_get(value, path, "array<bigint>"),
+    items = F.variant_get(value, path, "array<bigint>")
+    all_integers = (k == "ARRAY<VOID>") & (F.size(items) == 0) | (
+        (k == "ARRAY<BIGINT>") & ~F.exists(items, lambda x: x.isNull())
     )
+    return F.when(all_integers, items)
 
 
 def id_value(value: Column, path: str) -> Column:
