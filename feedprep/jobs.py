@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from feedprep.functions import json as J
 from feedprep.functions.text import first_genre, language_subtag
+from feedprep.models import train as TR
 from feedprep.operators import asof, batching as BT, encoders as E, examples as X, extract, labels
 from feedprep.plans import build as B
 from feedprep.plans import run as RUN
@@ -558,3 +559,99 @@ def example_csv_sink(spark: SparkSession, root: str, out: str | None = None) ->
     CSV.write_examples(train_examples(spark, root), folder)
     back = CSV.example_csv_scan(CSV.read_example_folder(spark, folder))
     return back.select(*EXAMPLE_COLUMNS)
+
+
+# ------------------------------------------------------------------ models
+
+
+def encode_examples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Encode the exported examples for the model and store them with the encoder settings.
+
+    Writes ``<out>/encoded`` (Parquet: split, label, wide slots, dense part,
+    id buckets, starting embeddings), ``<out>/encoder_settings`` (the spec as
+    JSON) and ``<out>/rejects`` (lines that are not valid examples).
+    """
+    folder = out or run_dir(spark, "encode_examples")
+    encoded = _encode_to(spark, root, folder)
+    return encoded.select("file_name", "line_no", "split", "label", "wide_slots", "dense_part",
+                          F.col("embedding_part"))
+
+
+def _encode_to(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    rows = example_csv_scan(spark, root)
+    TR.encode_for_model(rows, _SPEC, keep=["split", "file_name", "line_no"]).write.mode(
+        "overwrite").parquet(f"{folder}/encoded")
+    spark.createDataFrame([(_SPEC.to_json(),)], "spec string").coalesce(1).write.mode(
+        "overwrite").text(f"{folder}/encoder_settings")
+    example_rejects(spark, root).write.mode("overwrite").parquet(f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/encoded")
+
+
+def linear_fit_first_step(spark: SparkSession, root: str) -> DataFrame:
+    """The exact first full-batch FTRL step of the linear part from zero weights.
+
+    With zero weights every prediction is 0.5, so a slot's gradient is the
+    sum of (0.5 - label) over its rows and its new weight
+    ``-0.01 * g / sqrt(0.1 + g^2)``; the bias is slot -1, active in every row.
+    """
+    rows = _scanned(spark, root).where(F.col("split") == "train")
+    slots = rows.select(F.explode(F.concat(F.array(F.lit(-1).cast("long")), E.wide_slots(_SPEC))).alias("slot"),
+                        "label")
+    per_slot = slots.groupBy("slot").agg(F.count("*").alias("examples"),
+                                         F.sum(F.lit(0.5) - F.col("label")).alias("gradient"))
+    rate = TR.FitSettings().linear_rate
+    return per_slot.withColumn(
+        "weight", -rate * F.col("gradient") / F.sqrt(F.lit(0.1) + F.col("gradient") * F.col("gradient")))
+
+
+def _fit_and_score(spark: SparkSession, root: str, settings, name: str, stop_first: int | None = None):
+    folder = run_dir(spark, name)
+    encoded = _encode_to(spark, root, folder)
+    train = encoded.where(F.col("split") == "train")
+    if stop_first is not None:
+        TR.fit(spark, train, f"{folder}/model", _SPEC, settings, stop_after=stop_first)
+    model = TR.fit(spark, train, f"{folder}/model", _SPEC, settings)
+    return model, encoded.where(F.col("split") == "test")
+
+
+def linear_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Test probabilities of the linear part trained alone with FTRL (10 passes)."""
+    model, test = _fit_and_score(spark, root, TR.FitSettings(network=False), "linear_fit")
+    return TR.score(spark, model, test)
+
+
+def network_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Test probabilities of the embeddings and 256-128-64 network trained alone with Adam."""
+    model, test = _fit_and_score(spark, root, TR.FitSettings(linear=False), "network_fit")
+    return TR.score(spark, model, test)
+
+
+def joint_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Test probabilities of the combined classifier trained on one summed logistic loss."""
+    model, test = _fit_and_score(spark, root, TR.FitSettings(), "joint_fit")
+    return TR.score(spark, model, test)
+
+
+def joint_fit_resume(spark: SparkSession, root: str, stop_after: int = 5) -> DataFrame:
+    """The joint fit stopped after ``stop_after`` epochs and resumed from its checkpoint."""
+    model, test = _fit_and_score(spark, root, TR.FitSettings(), "joint_fit_resume", stop_first=stop_after)
+    return TR.score(spark, model, test)
+
+
+def score(spark: SparkSession, root: str, model_folder: str | None = None) -> DataFrame:
+    """Test probabilities from a saved combined model, encoded with the model's own settings.
+
+    Without ``model_folder`` a joint fit is trained first and saved.
+    """
+    if model_folder is None:
+        model, _ = _fit_and_score(spark, root, TR.FitSettings(), "score")
+        model_folder = model.folder
+    model = TR.load(spark, model_folder)
+    test = example_csv_scan(spark, root).where(F.col("split") == "test")
+    encoded = TR.encode_for_model(test, model.spec)
+    return TR.score(spark, model, encoded)
+
+
+def test_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives and ROC AUC of the saved model's test probabilities."""
+    return TR.auc_frame(score(spark, root))
