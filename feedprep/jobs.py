@@ -24,8 +24,9 @@ from pyspark.sql.window import Window
 from feedprep.functions import json as J
 from feedprep.functions.text import first_genre, language_subtag
 from feedprep.models import train as TR
-from feedprep.operators import asof, batching as BT, encoders as E, examples as X, extract, labels
+from feedprep.operators import asof, batching as BT, encoders as E, examples as X, extract, labels, resolve
 from feedprep.plans import build as B
+from feedprep.plans import ingest as ING
 from feedprep.plans import run as RUN
 from feedprep.schema import EXAMPLE_COLUMNS, LINE_KEY
 from feedprep.session import configure, run_dir
@@ -655,3 +656,59 @@ def score(spark: SparkSession, root: str, model_folder: str | None = None) -> Da
 def test_auc(spark: SparkSession, root: str) -> DataFrame:
     """Rows, positives and ROC AUC of the saved model's test probabilities."""
     return TR.auc_frame(score(spark, root))
+
+
+# ------------------------------------------------------ ingest and merges
+
+
+# Hours handled per Spark job when catching up on a backlog; the result does
+# not depend on it (an hourly schedule passes one hour per run).
+BACKLOG_HOURS_PER_JOB = 168
+
+
+def _day_chunks(hours: list[str], size: int = BACKLOG_HOURS_PER_JOB) -> list[list[str]]:
+    return [hours[i:i + size] for i in range(0, len(hours), size)]
+
+
+def outcome_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome lines loaded hour by hour into an hour-partitioned typed table with quarantine."""
+    o, _ = _logs(spark, root)
+    job = ING.HourlyIngest(spark, "outcomes", out or run_dir(spark, "outcome_ingest"))
+    job.run(o, ING.present_hours(o), hours_per_job=BACKLOG_HOURS_PER_JOB)
+    return job.records()
+
+
+def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Snapshot lines loaded hour by hour into an hour-partitioned typed table with quarantine."""
+    _, s = _logs(spark, root)
+    job = ING.HourlyIngest(spark, "snapshots", out or run_dir(spark, "snapshot_ingest"))
+    job.run(s, ING.present_hours(s), hours_per_job=BACKLOG_HOURS_PER_JOB)
+    return job.records()
+
+
+def resolved_outcome_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One resolved outcome per user and item, maintained by merging a day of hours at a time."""
+    o, _ = _logs(spark, root)
+    table = ING.MaintainedTable(spark, out or run_dir(spark, "resolved_outcomes"), resolve.PAIR, "rank")
+    done = table.merged_hours()
+    for hours in _day_chunks([h for h in ING.present_hours(o) if h not in done]):
+        stamps = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
+        batch = labels.label_outcomes(extract.outcome_extract(o.where(F.col("log_hour").isin(*stamps))))
+        table.merge(batch.select(*resolve.PAIR, resolve.outcome_rank().alias("rank")), hours)
+    return table.current().select(*resolve.PAIR, "rank.label", "rank.timestamp", "rank.action")
+
+
+def latest_snapshot_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The latest snapshot of each user and item, maintained by merging a day of hours at a time."""
+    _, s = _logs(spark, root)
+    keys = ["user_key", "item_key"]
+    table = ING.MaintainedTable(spark, out or run_dir(spark, "latest_snapshots"), keys, "rank")
+    done = table.merged_hours()
+    for hours in _day_chunks([h for h in ING.present_hours(s) if h not in done]):
+        stamps = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
+        records = extract.snapshot_extract(s.where(F.col("log_hour").isin(*stamps)))
+        flat = X.flatten_snapshots(records, keep=[*keys, "snapshot_ts"])
+        rank = F.struct("snapshot_ts", *X.FEATURE_COLUMNS, "complete").alias("rank")
+        table.merge(flat.select(*keys, rank), hours)
+    return table.current().select(*keys, "rank.snapshot_ts", "rank.complete",
+                                  *[f"rank.{c}" for c in X.FEATURE_COLUMNS])
