@@ -32,6 +32,7 @@ from feedprep.schema import EXAMPLE_COLUMNS, LINE_KEY
 from feedprep.session import configure, run_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour, in_range
+from feedprep.streaming import jobs as ST
 from feedprep.sources.tables import EXAMPLE_TABLE, LOG_TABLES, distinct_lines, read_log, read_table
 
 TWO_WEEK_RUN = RunWindows(end_time="2025031423", hours=288, test_time="2025031623", test_hours=48)
@@ -712,3 +713,35 @@ def latest_snapshot_upsert(spark: SparkSession, root: str, out: str | None = Non
         table.merge(flat.select(*keys, rank), hours)
     return table.current().select(*keys, "rank.snapshot_ts", "rank.complete",
                                   *[f"rank.{c}" for c in X.FEATURE_COLUMNS])
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_of(spark: SparkSession, root: str, log: str):
+    _session(spark)
+    return ST.line_stream(spark, f"{root.rstrip('/')}/{LOG_TABLES[log]}.parquet*")
+
+
+def outcome_stream_resolve(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome resolution kept current by a stream over the outcome lines."""
+    folder = out or run_dir(spark, "outcome_stream")
+    for q in ST.resolve_outcome_stream(spark, _stream_of(spark, root, "outcomes"), folder):
+        q.awaitTermination()
+    return ST.resolved_outcomes(spark, folder)
+
+
+def snapshot_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed snapshots appended by a stream over the snapshot lines (key and time columns)."""
+    folder = out or run_dir(spark, "snapshot_stream")
+    ST.snapshot_ingest_stream(spark, _stream_of(spark, root, "snapshots"), folder).awaitTermination()
+    return ST.snapshot_table(spark, folder).select(
+        "file_name", "line_no", "log_hour", "user_key", "item_key", "snapshot_ts")
+
+
+def examples_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Examples kept current by one stream over both logs."""
+    folder = out or run_dir(spark, "examples_stream")
+    ST.examples_stream(spark, _stream_of(spark, root, "outcomes"), _stream_of(spark, root, "snapshots"),
+                       folder).awaitTermination()
+    return ST.current_examples(spark, folder)
