@@ -356,32 +356,35 @@ def _scanned(spark: SparkSession, root: str) -> DataFrame:
     return E.as_read_back(example_csv_scan(spark, root))
 
 
+def _indexed(spark: SparkSession, root: str, keep=("file_name", "line_no")) -> DataFrame:
+    return E.indexed(example_csv_scan(spark, root), _SPEC, keep=list(keep))
+
+
 def hash_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Hash buckets of the five id features."""
-    return _scanned(spark, root).select(
-        "file_name", "line_no", *[E.hash_index(h).alias(f"{h.column}_bucket") for h in _SPEC.hashed])
+    return _indexed(spark, root).select("file_name", "line_no", *[E.bucket_name(h.column) for h in _SPEC.hashed])
 
 
 def vocab_string(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary positions of the five text features (-1 when unknown)."""
     names = {"user_country": "country_index", "user_province": "province_index",
              "item_lang": "lang_index", "grade": "grade_index", "has_profile": "profile_index"}
-    return _scanned(spark, root).select("file_name", "line_no", *[
-        E.vocab_index(_SPEC.categorical_by_name(c)).alias(alias) for c, alias in names.items()])
+    return _indexed(spark, root).select("file_name", "line_no", *[
+        F.col(E.index_name(c)).alias(alias) for c, alias in names.items()])
 
 
 def vocab_int(spark: SparkSession, root: str) -> DataFrame:
     """Position of the song source in its fixed, unsorted list (-1 when absent)."""
-    return _scanned(spark, root).select(
-        "file_name", "line_no", "song_src",
-        E.vocab_index(_SPEC.categorical_by_name("song_src")).alias("song_src_index"))
+    rows = E.as_read_back(example_csv_scan(spark, root))
+    return rows.select("file_name", "line_no", "song_src",
+                       E.vocab_index(_SPEC.categorical_by_name("song_src")).alias("song_src_index"))
 
 
 def vocab_oov(spark: SparkSession, root: str) -> DataFrame:
     """Country and language positions with one extra bucket for unknown text."""
     country = E.Vocabulary("user_country", tuple(E.COUNTRIES), oov_buckets=1)
     lang = E.Vocabulary("item_lang", tuple(E.LANGUAGES), oov_buckets=1)
-    return _scanned(spark, root).select(
+    return example_csv_scan(spark, root).select(
         "file_name", "line_no", E.vocab_index(country).alias("country_index"),
         E.vocab_index(lang).alias("lang_index"))
 
@@ -391,47 +394,46 @@ _IDENTITY = ["user_level", "user_gender", "user_age", "media_type", "recall_leve
 
 def identity_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Small integer features as their own index within their range (-1 outside)."""
-    return _scanned(spark, root).select("file_name", "line_no", *[
-        E.identity_index(_SPEC.categorical_by_name(c)).alias(f"{c}_index") for c in _IDENTITY])
+    return _indexed(spark, root).select("file_name", "line_no", *[E.index_name(c) for c in _IDENTITY])
 
 
 def numeric_features(spark: SparkSession, root: str) -> DataFrame:
     """The five counters as unscaled doubles."""
-    return _scanned(spark, root).select(
+    return example_csv_scan(spark, root).select(
         "file_name", "line_no", *[F.col(c).cast("double").alias(c) for c in _SPEC.numeric])
 
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Full-width indicator vector of each categorical feature."""
-    return _scanned(spark, root).select("file_name", "line_no", *[
-        E.one_hot(E.categorical_index(c), c.width).alias(f"{c.column}_onehot") for c in _SPEC.categorical])
+    return _indexed(spark, root).select("file_name", "line_no", *[
+        E.one_hot(F.col(E.index_name(c.column)), c.width).alias(f"{c.column}_onehot") for c in _SPEC.categorical])
 
 
 def embedding_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Starting embedding vector of each hashed id, fixed by the seed."""
-    return _scanned(spark, root).select("file_name", "line_no", *[
-        E.initial_embedding(h, E.hash_index(h), _SPEC.seed).alias(f"{h.column}_emb") for h in _SPEC.hashed])
+    return _indexed(spark, root).select("file_name", "line_no", *[
+        E.initial_embedding(h, F.col(E.bucket_name(h.column)), _SPEC.seed).alias(f"{h.column}_emb")
+        for h in _SPEC.hashed])
 
 
 def hashed_cross(spark: SparkSession, root: str) -> DataFrame:
     """The 17 cross buckets of each example."""
-    return _scanned(spark, root).select(
-        "file_name", "line_no", *[E.cross_index(x).alias(x.name) for x in _SPEC.crosses])
+    return _indexed(spark, root).select("file_name", "line_no", *[x.name for x in _SPEC.crosses])
 
 
 def dense_assemble(spark: SparkSession, root: str) -> DataFrame:
     """The twelve indicator vectors concatenated into one 331-value row."""
-    return _scanned(spark, root).select("file_name", "line_no", E.dense_indicators(_SPEC).alias("dense"))
+    return _indexed(spark, root).select("file_name", "line_no", E.dense_indicators(_SPEC).alias("dense"))
 
 
 def wide_features(spark: SparkSession, root: str) -> DataFrame:
     """Active slots of the linear model's sparse input."""
-    return _scanned(spark, root).select("file_name", "line_no", "label", E.wide_slots(_SPEC).alias("wide_slots"))
+    return _indexed(spark, root).select("file_name", "line_no", "label", E.wide_slots(_SPEC).alias("wide_slots"))
 
 
 def deep_features(spark: SparkSession, root: str) -> DataFrame:
     """The network's dense input: numerics and indicators, then starting embeddings."""
-    return _scanned(spark, root).select(
+    return _indexed(spark, root).select(
         "file_name", "line_no", "label",
         F.concat(E.numeric_values(_SPEC), E.dense_indicators(_SPEC)).alias("dense_part"),
         E.initial_embeddings(_SPEC).alias("embedding_part"))
@@ -443,10 +445,9 @@ _OOV_ORDER = ["user_country", "user_province", "user_gender", "user_age", "user_
 
 def oov_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per categorical feature, the examples that activate no slot."""
-    rows = _scanned(spark, root)
+    rows = _indexed(spark, root)
     sums = rows.agg(F.count("*").alias("rows"), *[
-        F.sum((E.categorical_index(_SPEC.categorical_by_name(c)) == -1).cast("long")).alias(c)
-        for c in _OOV_ORDER])
+        F.sum((F.col(E.index_name(c)) == -1).cast("long")).alias(c) for c in _OOV_ORDER])
     stacked = sums.select("rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c), F.lit(0)).alias("no_slot"))
         for c in _OOV_ORDER])).alias("s"))
@@ -456,10 +457,10 @@ def oov_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def hash_bucket_load(spark: SparkSession, root: str) -> DataFrame:
     """Collisions of each hashed id: distinct values, buckets used, worst bucket."""
-    rows = _scanned(spark, root)
+    rows = _indexed(spark, root, keep=[h.column for h in _SPEC.hashed])
     pairs = rows.select(F.explode(F.array(*[
         F.struct(F.lit(h.column).alias("feature"), F.lit(h.buckets).cast("long").alias("buckets"),
-                 F.col(h.column).alias("value"), E.hash_index(h).alias("bucket"))
+                 F.col(h.column).alias("value"), F.col(E.bucket_name(h.column)).alias("bucket"))
         for h in _SPEC.hashed])).alias("p")).select("p.*").distinct()
     per_bucket = pairs.groupBy("feature", "buckets", "bucket").agg(F.count("*").alias("ids"))
     return per_bucket.groupBy("feature", "buckets").agg(
@@ -596,7 +597,7 @@ def linear_fit_first_step(spark: SparkSession, root: str) -> DataFrame:
     sum of (0.5 - label) over its rows and its new weight
     ``-0.01 * g / sqrt(0.1 + g^2)``; the bias is slot -1, active in every row.
     """
-    rows = _scanned(spark, root).where(F.col("split") == "train")
+    rows = E.indexed(example_csv_scan(spark, root).where(F.col("split") == "train"), _SPEC)
     slots = rows.select(F.explode(F.concat(F.array(F.lit(-1).cast("long")), E.wide_slots(_SPEC))).alias("slot"),
                         "label")
     per_slot = slots.groupBy("slot").agg(F.count("*").alias("examples"),

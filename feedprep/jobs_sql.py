@@ -199,3 +199,10 @@ ASOF_JOIN_SQL = _examples_sql(None, None, False, """SELECT key_user_id AS user_i
     label, outcome_ts, snapshot_ts, snapshot_like_num AS like_num FROM matched""")
 COMPLETENESS_GUARD_SQL = _examples_sql(None, None, False, """SELECT key_user_id AS user_id,
     key_item_id AS item_id, label, outcome_ts, snapshot_ts, snapshot_like_num AS like_num FROM complete""")
+
+SNAPSHOT_EXTRACT_SQL = f"""SELECT file_name, line_no, log_hour, user_key, item_key, snapshot_ts,
+    u_user_id, u_country, u_province, u_user_level, u_gender, u_age, u_has_profile_image,
+    i_sm_id, i_language, i_user_id, i_report_num, i_share_num, i_like_num, i_comment_num,
+    has_recording, r_media_type, r_duration, r_grade, r_recall_level,
+    has_song_info, s_song_id, s_artist_id, s_song_src, s_song_genres
+FROM ({SNAPSHOT_PARSE_SQL}) WHERE reason IS NULL"""

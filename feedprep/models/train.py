@@ -76,14 +76,7 @@ def training_rows(encoded: DataFrame) -> DataFrame:
 def encode_for_model(examples: DataFrame, spec: E.FeatureSpec = E.SONG_FEED,
                      keep: list[str] = ("file_name", "line_no")) -> DataFrame:
     """Wide slots, dense part, id buckets and starting embeddings of each example."""
-    ex = E.as_read_back(examples)
-    return ex.select(
-        *keep, F.col("label"),
-        E.wide_slots(spec).alias("wide_slots"),
-        F.concat(E.numeric_values(spec), E.dense_indicators(spec)).alias("dense_part"),
-        F.array(*[E.hash_index(h) for h in spec.hashed]).alias("id_buckets"),
-        E.initial_embeddings(spec).alias("embedding_part"),
-    )
+    return E.encode(examples, spec, keep=list(keep))
 
 
 # ------------------------------------------------------------ arrow batches

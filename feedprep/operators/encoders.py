@@ -215,16 +215,16 @@ def vocab_index(v: Vocabulary) -> Column:
     """
     c = F.col(v.column)
     if all(isinstance(x, int) for x in v.values):
-        lit_values = F.array(*[F.lit(x).cast("long") for x in v.values])
         c = c.cast("long")
+        values = F.array(*[F.lit(x).cast("long") for x in v.values])
     else:
-        lit_values = F.array(*[F.lit(x) for x in v.values])
-    pos = (F.array_position(lit_values, c) - 1).cast("int")
+        values = F.array(*[F.lit(x) for x in v.values])
+    pos = (F.array_position(values, c) - 1).cast("int")
+    if not v.oov_buckets:
+        return F.coalesce(pos, F.lit(-1))
     missing = c.isNull() | (c.cast("string") == "")
-    if v.oov_buckets:
-        oov = len(v.values) + F.pmod(md5_bucket(value_text(c), 1 << 30), F.lit(v.oov_buckets))
-        pos = F.when(pos >= 0, pos).otherwise(oov.cast("int"))
-    return F.when(missing, F.lit(-1)).otherwise(F.coalesce(pos, F.lit(-1))).cast("int")
+    oov = (len(v.values) + F.pmod(md5_bucket(value_text(c), 1 << 30), F.lit(v.oov_buckets))).cast("int")
+    return F.when(missing, F.lit(-1)).when(pos >= 0, pos).otherwise(oov)
 
 
 def identity_index(i: Identity, default: int = -1) -> Column:
@@ -239,13 +239,41 @@ def categorical_index(c) -> Column:
 
 def one_hot(index: Column, width: int) -> Column:
     """Full-width indicator: 1.0 at ``index``, zeros elsewhere; -1 gives all zeros."""
-    return F.transform(F.array_repeat(F.lit(0.0), width),
-                       lambda _, i: F.when(i == index, F.lit(1.0)).otherwise(F.lit(0.0)))
+    zero = F.lit(0.0)
+    hot = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)),
+                   F.array_repeat(zero, F.lit(width - 1) - index))
+    return F.when(index >= 0, hot).otherwise(F.array_repeat(zero, width))
+
+
+def index_name(feature: str) -> str:
+    return f"{feature}_index"
+
+
+def bucket_name(feature: str) -> str:
+    return f"{feature}_bucket"
+
+
+def indexed(examples: DataFrame, spec: FeatureSpec = SONG_FEED, keep: list[str] = ()) -> DataFrame:
+    """``keep`` columns, label, raw numerics and every index of each example, computed once.
+
+    Adds ``<feature>_index`` for categoricals, ``<id>_bucket`` for hashed ids
+    and ``<a>_x_<b>`` for crosses. The indices are emitted by a one-row
+    generator so that the vector builders, which refer to an index many
+    times, read a column instead of re-evaluating the lookup or hash.
+    """
+    ex = as_read_back(examples)
+    fields = (
+        [F.col(k) for k in keep] + [F.col("label")] + [F.col(n) for n in spec.numeric]
+        + [categorical_index(c).alias(index_name(c.column)) for c in spec.categorical]
+        + [hash_index(h).alias(bucket_name(h.column)) for h in spec.hashed]
+        + [cross_index(x).alias(x.name) for x in spec.crosses]
+    )
+    return ex.select(F.inline(F.array(F.struct(*fields))))
 
 
 def dense_indicators(spec: FeatureSpec = SONG_FEED) -> Column:
-    """The concatenated indicator vectors of every categorical feature."""
-    return F.concat(*[one_hot(categorical_index(c), c.width) for c in spec.categorical])
+    """The concatenated indicator vectors of every categorical feature (over :func:`indexed`)."""
+    return F.concat(*[one_hot(F.col(index_name(c.column)), c.width) for c in spec.categorical])
 
 
 def numeric_values(spec: FeatureSpec = SONG_FEED) -> Column:
@@ -258,12 +286,12 @@ def cross_index(c: Cross) -> Column:
 
 
 def wide_parts(spec: FeatureSpec = SONG_FEED) -> list[tuple[Column, int]]:
-    """(index, width) of each block of the linear input, in slot order."""
-    parts = [(categorical_index(spec.categorical_by_name(n)), spec.categorical_by_name(n).width)
-             for n in spec.wide_direct]
-    parts += [(cross_index(x), x.buckets) for x in spec.crosses]
-    parts += [(categorical_index(c), c.width) for c in spec.categorical]
-    parts += [(hash_index(h), h.buckets) for h in spec.hashed]
+    """(index column, width) of each block of the linear input, in slot order (over :func:`indexed`)."""
+    cat = {c.column: c for c in spec.categorical}
+    parts = [(F.col(index_name(n)), cat[n].width) for n in spec.wide_direct]
+    parts += [(F.col(x.name), x.buckets) for x in spec.crosses]
+    parts += [(F.col(index_name(c.column)), c.width) for c in spec.categorical]
+    parts += [(F.col(bucket_name(h.column)), h.buckets) for h in spec.hashed]
     return parts
 
 
@@ -277,6 +305,10 @@ def wide_slots(spec: FeatureSpec = SONG_FEED) -> Column:
     return F.array_sort(F.filter(F.array(*slots), lambda x: x.isNotNull()))
 
 
+def id_buckets(spec: FeatureSpec = SONG_FEED) -> Column:
+    return F.array(*[F.col(bucket_name(h.column)) for h in spec.hashed])
+
+
 # ------------------------------------------------------------- embeddings
 
 
@@ -304,17 +336,18 @@ def initial_embedding(h: Hashed, bucket: Column, seed: int = 7) -> Column:
 
 
 def initial_embeddings(spec: FeatureSpec = SONG_FEED) -> Column:
-    """Concatenated starting vectors of the hashed ids, in spec order."""
-    return F.concat(*[initial_embedding(h, hash_index(h), spec.seed) for h in spec.hashed])
+    """Concatenated starting vectors of the hashed ids, in spec order (over :func:`indexed`)."""
+    return F.concat(*[initial_embedding(h, F.col(bucket_name(h.column)), spec.seed) for h in spec.hashed])
 
 
 def encode(examples: DataFrame, spec: FeatureSpec = SONG_FEED, keep: list[str] = ()) -> DataFrame:
-    """``keep`` columns, label, wide slots, dense part and id buckets of each example."""
-    ex = as_read_back(examples)
-    return ex.select(
+    """``keep`` columns, label, wide slots, dense part, id buckets and starting embeddings."""
+    ix = indexed(examples, spec, keep)
+    return ix.select(
         *keep,
         F.col("label"),
         wide_slots(spec).alias("wide_slots"),
         F.concat(numeric_values(spec), dense_indicators(spec)).alias("dense_part"),
-        F.array(*[hash_index(h) for h in spec.hashed]).alias("id_buckets"),
+        id_buckets(spec).alias("id_buckets"),
+        initial_embeddings(spec).alias("embedding_part"),
     )

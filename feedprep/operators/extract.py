@@ -17,42 +17,69 @@ SNAPSHOT_KEYS = ("UserID", "ItemID", "TimeStamp", "UserInfo", "ItemInfo")
 
 OUTCOME_COLUMNS = ["file_name", "line_no", "log_hour", *OUTCOME_KEYS]
 
-# Nested snapshot fields: (output column, JSON path, reader), in output order.
+# Nested snapshot fields that are numbers, flags, objects or lists are read
+# with one typed ``from_json``: it yields null for a value of another JSON
+# type (the string "5" or 5.0 in an integer field, "" for an object, a list
+# holding a non-integer), which is exactly the rule. Text fields and ids are
+# read from the VARIANT, whose type checks also reject a number where text
+# belongs and accept ids written as digit strings.
+SNAPSHOT_TYPED_SCHEMA = (
+    "TimeStamp bigint, "
+    "UserInfo struct<user_id: bigint, user_level: bigint, gender: bigint, age: bigint, "
+    "has_profile_image: boolean>, "
+    "ItemInfo struct<sm_id: bigint, user_id: bigint, report_num: bigint, share_num: bigint, "
+    "like_num: bigint, comment_num: bigint, recording: struct<media_type: bigint, duration: bigint, "
+    "recall_level: bigint, song_info: struct<song_id: bigint, artist_id: bigint, song_src: bigint, "
+    "song_genres: array<bigint>>>>"
+)
 _U, _I = "$.UserInfo", "$.ItemInfo"
-_R, _S = "$.ItemInfo.recording", "$.ItemInfo.recording.song_info"
+_R = "$.ItemInfo.recording"
+_T = "_t"
 SNAPSHOT_FIELDS = [
-    ("u_user_id", f"{_U}.user_id", J.json_long),
-    ("u_country", f"{_U}.country", J.json_string),
-    ("u_province", f"{_U}.province", J.json_string),
-    ("u_user_level", f"{_U}.user_level", J.json_long),
-    ("u_gender", f"{_U}.gender", J.json_long),
-    ("u_age", f"{_U}.age", J.json_long),
-    ("u_has_profile_image", f"{_U}.has_profile_image", J.json_bool),
-    ("i_sm_id", f"{_I}.sm_id", J.json_long),
-    ("i_language", f"{_I}.language", J.json_string),
-    ("i_user_id", f"{_I}.user_id", J.json_long),
-    ("i_report_num", f"{_I}.report_num", J.json_long),
-    ("i_share_num", f"{_I}.share_num", J.json_long),
-    ("i_like_num", f"{_I}.like_num", J.json_long),
-    ("i_comment_num", f"{_I}.comment_num", J.json_long),
+    ("u_user_id", f"{_T}.UserInfo.user_id"),
+    ("u_country", f"{_U}.country"),
+    ("u_province", f"{_U}.province"),
+    ("u_user_level", f"{_T}.UserInfo.user_level"),
+    ("u_gender", f"{_T}.UserInfo.gender"),
+    ("u_age", f"{_T}.UserInfo.age"),
+    ("u_has_profile_image", f"{_T}.UserInfo.has_profile_image"),
+    ("i_sm_id", f"{_T}.ItemInfo.sm_id"),
+    ("i_language", f"{_I}.language"),
+    ("i_user_id", f"{_T}.ItemInfo.user_id"),
+    ("i_report_num", f"{_T}.ItemInfo.report_num"),
+    ("i_share_num", f"{_T}.ItemInfo.share_num"),
+    ("i_like_num", f"{_T}.ItemInfo.like_num"),
+    ("i_comment_num", f"{_T}.ItemInfo.comment_num"),
 ]
 RECORDING_FIELDS = [
-    ("r_media_type", f"{_R}.media_type", J.json_long),
-    ("r_duration", f"{_R}.duration", J.json_long),
-    ("r_grade", f"{_R}.grade", J.json_string),
-    ("r_recall_level", f"{_R}.recall_level", J.json_long),
+    ("r_media_type", f"{_T}.ItemInfo.recording.media_type"),
+    ("r_duration", f"{_T}.ItemInfo.recording.duration"),
+    ("r_grade", f"{_R}.grade"),
+    ("r_recall_level", f"{_T}.ItemInfo.recording.recall_level"),
 ]
 SONG_FIELDS = [
-    ("s_song_id", f"{_S}.song_id", J.json_long),
-    ("s_artist_id", f"{_S}.artist_id", J.json_long),
-    ("s_song_src", f"{_S}.song_src", J.json_long),
-    ("s_song_genres", f"{_S}.song_genres", J.json_long_array),
+    ("s_song_id", f"{_T}.ItemInfo.recording.song_info.song_id"),
+    ("s_artist_id", f"{_T}.ItemInfo.recording.song_info.artist_id"),
+    ("s_song_src", f"{_T}.ItemInfo.recording.song_info.song_src"),
+    ("s_song_genres", f"{_T}.ItemInfo.recording.song_info.song_genres"),
 ]
+
+
+def _snapshot_field(path: str):
+    """A nested field: from the typed struct (``_t.``) or, for text, from the VARIANT (``$.``)."""
+    if path.startswith("$"):
+        return J.json_string(F.col("_v"), path)
+    value = F.col(path)
+    if path.endswith("song_genres"):
+        return F.when(~F.exists(value, lambda x: x.isNull()), value)
+    return value
+
+
 SNAPSHOT_COLUMNS = (
     ["file_name", "line_no", "log_hour", "user_key", "item_key", "snapshot_ts"]
-    + [c for c, _, _ in SNAPSHOT_FIELDS]
-    + ["has_recording"] + [c for c, _, _ in RECORDING_FIELDS]
-    + ["has_song_info"] + [c for c, _, _ in SONG_FIELDS]
+    + [c for c, _ in SNAPSHOT_FIELDS]
+    + ["has_recording"] + [c for c, _ in RECORDING_FIELDS]
+    + ["has_song_info"] + [c for c, _ in SONG_FIELDS]
 )
 REJECT_COLUMNS = ["file_name", "line_no", "log_hour", "line", "reason"]
 
@@ -60,8 +87,7 @@ REJECT_COLUMNS = ["file_name", "line_no", "log_hour", "line", "reason"]
 def _with_payload(lines: DataFrame) -> DataFrame:
     # The parsed VARIANT is its own column so every field reads the one parse.
     return lines.where(J.has_brace(F.col("line"))).withColumn(
-        "_v", J.parse(J.payload(F.col("line")))
-    )
+        "_v", J.parse(J.payload(F.col("line"))))
 
 
 def _emit(parsed: DataFrame, keep: list[str], fields: list) -> DataFrame:
@@ -117,28 +143,28 @@ def outcome_rejects(lines: DataFrame) -> DataFrame:
 
 def parse_snapshots(lines: DataFrame) -> DataFrame:
     """Snapshot lines with typed key, time, nested fields and ``reason``."""
-    parsed = _with_payload(lines)
+    parsed = _with_payload(lines).withColumn(
+        "_t", F.from_json(J.payload(F.col("line")), SNAPSHOT_TYPED_SCHEMA))
     v = F.col("_v")
-    has_recording = J.json_object_present(v, _R)
-    has_song = has_recording & J.json_object_present(v, _S)
-    nested = [reader(v, path).alias(name) for name, path, reader in SNAPSHOT_FIELDS]
-    recording = [F.when(has_recording, reader(v, path)).alias(name)
-                 for name, path, reader in RECORDING_FIELDS]
-    song = [F.when(has_song, reader(v, path)).alias(name) for name, path, reader in SONG_FIELDS]
+    has_recording = F.col("_t.ItemInfo.recording").isNotNull()
+    has_song = F.col("_t.ItemInfo.recording.song_info").isNotNull()
+    nested = [_snapshot_field(path).alias(name) for name, path in SNAPSHOT_FIELDS]
+    recording = [F.when(has_recording, _snapshot_field(path)).alias(name) for name, path in RECORDING_FIELDS]
+    song = [F.when(has_song, _snapshot_field(path)).alias(name) for name, path in SONG_FIELDS]
     fields = _emit(parsed, ["file_name", "line_no", "log_hour", "line"], [
         (~J.is_object(v)).alias("_bad_json"),
         F.reduce(
             F.array(*[J.present(v, f"$.{k}") for k in SNAPSHOT_KEYS]),
             F.lit(True), lambda acc, x: acc & x,
         ).alias("_all_keys"),
-        (J.json_object_present(v, _U) & J.json_object_present(v, _I)).alias("_objects"),
+        (F.col("_t.UserInfo").isNotNull() & F.col("_t.ItemInfo").isNotNull()).alias("_objects"),
         J.id_value(v, "$.UserID").alias("user_key"),
         J.id_value(v, "$.ItemID").alias("item_key"),
-        J.json_long(v, "$.TimeStamp").alias("snapshot_ts"),
+        F.col("_t.TimeStamp").alias("snapshot_ts"),
         *nested,
-        F.coalesce(has_recording, F.lit(False)).alias("has_recording"),
+        has_recording.alias("has_recording"),
         *recording,
-        F.coalesce(has_song, F.lit(False)).alias("has_song_info"),
+        has_song.alias("has_song_info"),
         *song,
     ])
     c = F.col

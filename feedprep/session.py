@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # from_json returns the fields it could read when another field has the wrong type
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 

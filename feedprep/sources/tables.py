@@ -22,8 +22,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, root: str, log: str) -> DataFrame:
-    """The line table of ``log`` ('outcomes' or 'snapshots') under ``root``."""
-    return read_table(spark, root, LOG_TABLES[log])
+    """The line table of ``log`` ('outcomes' or 'snapshots') under ``root``, spread over the cluster."""
+    return spread_lines(read_table(spark, root, LOG_TABLES[log]))
+
+
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a line table that the scan would read in too few tasks.
+
+    Parsing is CPU-heavy, so a table stored in a few large files is
+    redistributed by a hash of (file_name, line_no) before parsing; that
+    partitioning also serves :func:`distinct_lines` without a second shuffle.
+    A table already read by enough tasks is returned unchanged.
+    """
+    want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= want:
+        return lines
+    return lines.repartition(want, *LINE_KEY)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ CASES = [
     ("outcome_extract", Q.OUTCOME_EXTRACT_SQL),
     ("outcome_rejects", Q.OUTCOME_REJECTS_SQL),
     ("snapshot_rejects", Q.SNAPSHOT_REJECTS_SQL),
+    ("snapshot_extract", Q.SNAPSHOT_EXTRACT_SQL),
     ("resolve_outcomes", Q.RESOLVE_OUTCOMES_SQL),
     ("asof_join", Q.ASOF_JOIN_SQL),
     ("completeness_guard", Q.COMPLETENESS_GUARD_SQL),
