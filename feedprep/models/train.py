@@ -49,12 +49,15 @@ class FitSettings:
     linear_rate: float = 0.01
     network_rate: float = 0.001
     hidden: tuple[int, ...] = (256, 128, 64)
+    # The network's embeddings start at this fraction of the encoder's starting vectors.
+    embedding_start_scale: float = 0.1
 
     def numerics(self, spec: E.FeatureSpec) -> dict:
         return {
             "linear": self.linear, "network": self.network, "hidden": list(self.hidden),
             "linear_rate": self.linear_rate, "network_rate": self.network_rate,
             "embedding_dims": [h.embedding_dim for h in spec.hashed],
+            "embedding_start_scale": self.embedding_start_scale,
             "dense_width": len(spec.numeric) + spec.dense_width,
         }
 
@@ -123,38 +126,42 @@ def _export_batch(shard: int, rows: list) -> pa.RecordBatch:
     })
 
 
-def _train_partition(state_bc, settings: dict):
+def _train_partition(state_bc, settings: dict, batch_size: int):
+    """Train one copy of the model per shard over the shard's rows, in arrival order.
+
+    Rows arrive grouped by shard and sorted by the epoch's shuffle order, so
+    consecutive runs of ``batch_size`` rows are the shard's mini-batches
+    (the last may be short). Memory holds one mini-batch and the model.
+    """
     def run(batches):
-        model, shard, buffer, buffer_key = None, None, [], None
+        model, shard, pending, held = None, None, [], 0
 
         def flush():
-            if buffer:
-                model.step(_batch(pa.Table.from_batches(buffer), settings))
+            if pending:
+                model.step(_batch(pa.Table.from_batches(pending), settings))
 
         for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([rb])
-            shards = table.column("shard").to_numpy()
-            ids = table.column("batch_id").to_numpy()
             start = 0
-            for i in range(1, rb.num_rows + 1):
-                if i < rb.num_rows and shards[i] == shards[start] and ids[i] == ids[start]:
-                    continue
-                key = (int(shards[start]), int(ids[start]))
-                piece = rb.slice(start, i - start)
-                if key != buffer_key:
+            shards = rb.column("shard").to_numpy()
+            while start < rb.num_rows:
+                here = int(shards[start])
+                if model is None or here != shard:
+                    flush()
+                    pending, held = [], 0
+                    if model is not None:
+                        yield _export_batch(shard, model.export())
+                    model, shard = ShardModel(pickle.loads(state_bc.value), settings), here
+                same = np.flatnonzero(shards[start:] != here)
+                stop = start + (int(same[0]) if len(same) else rb.num_rows - start)
+                take = min(stop - start, batch_size - held)
+                pending.append(rb.slice(start, take))
+                held += take
+                start += take
+                if held == batch_size:
                     flush()
-                    buffer = []
-                    if model is None or key[0] != shard:
-                        if model is not None:
-                            yield _export_batch(shard, model.export())
-                        model, shard = ShardModel(pickle.loads(state_bc.value), settings), key[0]
-                    buffer_key = key
-                buffer.append(piece)
-                start = i
-        flush()
+                    pending, held = [], 0
         if model is not None:
+            flush()
             yield _export_batch(shard, model.export())
 
     return run
@@ -173,12 +180,13 @@ def _mean_rows(params: DataFrame) -> DataFrame:
 
 
 def input_moments(rows: DataFrame, spec: E.FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard deviation of every network input over the training rows.
+    """Mean and standard deviation of the dense network inputs over the training rows.
 
-    One aggregation keyed by input position (336 dense values, then 68
-    embedding values); the result has one row per input, a size set by the spec.
+    One aggregation keyed by input position over the 336 dense values; the
+    result has one row per input, a size set by the spec. Embedding inputs
+    keep their own scale (mean 0, standard deviation 1).
     """
-    dense = rows.select(F.posexplode(F.concat("dense_part", "embedding_part")).alias("i", "x"))
+    dense = rows.select(F.posexplode("dense_part").alias("i", "x"))
     moments = dense.groupBy("i").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).collect()
     mean, std = np.zeros(spec.deep_width), np.ones(spec.deep_width)
     for r in moments:
@@ -193,16 +201,18 @@ def initial_state(spec: E.FeatureSpec, settings: FitSettings, moments=None) -> d
     return {"dense": dense, "dense_m": {}, "dense_v": {}, "adam_t": 0}
 
 
-def state_from_rows(rows, spec: E.FeatureSpec, settings: FitSettings) -> dict:
-    """Rebuild the parameter state from (block, key, values) rows."""
-    by_block: dict[str, list] = {}
-    for r in rows:
-        by_block.setdefault(r["block"], []).append((r["key"], r["values"]))
+def _load_state(spark: SparkSession, path: str, spec: E.FeatureSpec, settings: FitSettings) -> dict:
+    """Read a parameter checkpoint (its size is bounded by the spec) through Arrow."""
+    return state_from_frame(spark.read.parquet(path).toPandas())
+
+
+def state_from_frame(frame) -> dict:
+    """Rebuild the parameter state from a (block, key, values) table."""
     state = {"dense": {}, "dense_m": {}, "dense_v": {}, "adam_t": 0}
-    for block, items in by_block.items():
-        items.sort()
-        keys = np.array([k for k, _ in items], dtype=np.int64)
-        vals = np.array([v for _, v in items], dtype=float)
+    for block, part in frame.groupby("block", sort=False):
+        part = part.sort_values("key")
+        keys = part["key"].to_numpy(dtype=np.int64)
+        vals = np.stack([np.asarray(v, dtype=float) for v in part["values"]])
         if block == "adam_t":
             state["adam_t"] = int(round(vals[0, 0]))
         elif block.startswith("dense:"):
@@ -272,23 +282,23 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
     bound = param_bound(spec, settings)
     done = _complete_epochs(spark, folder)
     if done:
-        state = state_from_rows(spark.read.parquet(f"{folder}/epoch={done[-1]}").collect(), spec, settings)
+        state = _load_state(spark, f"{folder}/epoch={done[-1]}", spec, settings)
     else:
         moments = input_moments(rows, spec) if settings.network else None
         state = initial_state(spec, settings, moments)
     for epoch in range(len(done), settings.epochs):
         if stop_after is not None and epoch >= stop_after:
             break
-        sharded = rows.withColumn("shard", BT.shard_of(settings.seed, shards))
-        ranked = BT.positions(sharded, ["shard"], BT.order_hash(settings.seed, epoch), name="step")
-        batched = ranked.withColumn("batch_id", F.floor((F.col("step") - 1) / settings.batch_size))
-        ordered = batched.repartition(shards, "shard").sortWithinPartitions("shard", "batch_id", "step")
+        sharded = rows.withColumns({"shard": BT.shard_of(settings.seed, shards),
+                                    "_order": BT.order_hash(settings.seed, epoch)})
+        ordered = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "_order", "file_name", "line_no")
         state_bc = _broadcast(spark, state, bound)
-        params = ordered.mapInArrow(_train_partition(state_bc, numerics), PARAM_SCHEMA)
+        params = ordered.drop("_order").mapInArrow(
+            _train_partition(state_bc, numerics, settings.batch_size), PARAM_SCHEMA)
         _mean_rows(params).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
         spark.createDataFrame([(epoch,)], "epoch int").write.mode("append").json(f"{folder}/_epochs")
         state_bc.unpersist()
-        state = state_from_rows(spark.read.parquet(f"{folder}/epoch={epoch}").collect(), spec, settings)
+        state = _load_state(spark, f"{folder}/epoch={epoch}", spec, settings)
     model = Model(folder, spec, settings, state)
     model.save_settings(spark)
     return model
@@ -302,8 +312,7 @@ def load(spark: SparkSession, folder: str) -> Model:
     raw["hidden"] = tuple(raw["hidden"])
     settings = FitSettings(**raw)
     done = _complete_epochs(spark, folder)
-    rows = spark.read.parquet(f"{folder}/epoch={done[-1]}").collect() if done else None
-    state = state_from_rows(rows, spec, settings) if rows else initial_state(spec, settings)
+    state = _load_state(spark, f"{folder}/epoch={done[-1]}", spec, settings) if done else initial_state(spec, settings)
     return Model(folder, spec, settings, state)
 
 
