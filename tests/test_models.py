@@ -101,11 +101,11 @@ def test_learns_a_planted_signal(spark, linear, network):
     folder = tempfile.mkdtemp(prefix="fit-")
     encoded.write.parquet(f"{folder}/enc")
     encoded = spark.read.parquet(f"{folder}/enc")
-    settings = T.FitSettings(linear=linear, network=network, epochs=3, batch_size=256, shards=2)
+    settings = T.FitSettings(linear=linear, network=network, epochs=10, batch_size=128, shards=2)
     model = T.fit(spark, encoded.where("split = 'train'"), f"{folder}/model", settings=settings)
     scored = T.score(spark, model, encoded.where("split = 'test'"))
     auc = T.auc_frame(scored).first().auc
-    assert auc > 0.8  # chance is 0.5; three short epochs reach about 0.87 to 0.91
+    assert auc > 0.9  # chance is 0.5
     assert scored.where((F.col("probability") <= 0) | (F.col("probability") >= 1) | F.isnan("probability")).count() == 0
 
 
