@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 from feedprep.models.numerics import ShardModel, initial_dense, sigmoid
 from feedprep.operators import batching as BT
 from feedprep.operators import encoders as E
+from feedprep.session import path_exists
 
 PARAM_SCHEMA = "block string, key bigint, values array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
@@ -239,12 +240,9 @@ def _broadcast(spark: SparkSession, state: dict, bound: int):
 
 
 def _complete_epochs(spark: SparkSession, folder: str) -> list[int]:
-    try:
-        done = spark.read.json(f"{folder}/_epochs")
-    except Exception as error:  # no epoch finished yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return []
-        raise
+    if not path_exists(spark, f"{folder}/_epochs"):
+        return []
+    done = spark.read.json(f"{folder}/_epochs")
     return sorted(r["epoch"] for r in done.select("epoch").collect())
 
 

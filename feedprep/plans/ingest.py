@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.operators import extract
+from feedprep.session import path_exists
 from feedprep.sources.tables import distinct_lines
 
 HOUR_COLUMN = "hour"
@@ -35,12 +36,9 @@ def _hour_name(col: str = "log_hour"):
 
 
 def _read_progress(spark: SparkSession, folder: str, column: str) -> list:
-    try:
-        return [r[0] for r in spark.read.json(folder).select(column).collect()]
-    except Exception as error:  # nothing recorded yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return []
-        raise
+    if not path_exists(spark, folder):
+        return []
+    return [r[0] for r in spark.read.json(folder).select(column).collect()]
 
 
 @dataclasses.dataclass

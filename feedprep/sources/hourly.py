@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedprep.session import glob_matches
+
 HOUR_FORMAT = "%Y%m%d%H"
 _UTC = dt.timezone.utc
 
@@ -164,13 +166,10 @@ def read_log_files(spark: SparkSession, root: str, log: str, hours: HourRange) -
         T.StructField("log_hour", T.TimestampType()),
         T.StructField("line", T.StringType()),
     ])
-    try:
-        raw = spark.read.text(hours.file_glob(root, log))
-        raw.schema  # resolves the glob now, so an empty range can be handled here
-    except Exception as error:  # a glob matching nothing
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    pattern = hours.file_glob(root, log)
+    if not hours.hours or not glob_matches(spark, pattern):
+        return spark.createDataFrame([], schema)
+    raw = spark.read.text(pattern)
     prefix = root.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     with_pos = raw.select(

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedprep.operators import asof, extract, labels, resolve
 from feedprep.plans.build import joinable_snapshots
 from feedprep.schema import EXAMPLE_COLUMNS, FEATURE_COLUMNS, LINE_KEY
+from feedprep.session import path_exists
 
 LINE_SCHEMA = T.StructType([
     T.StructField("log_hour", T.TimestampType()),
@@ -50,12 +51,9 @@ class _Versions:
         self.spark, self.out = spark, out
 
     def _done(self) -> list[int]:
-        try:
-            return sorted(r[0] for r in self.spark.read.json(f"{self.out}/_versions").select("version").collect())
-        except Exception as error:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return []
-            raise
+        if not path_exists(self.spark, f"{self.out}/_versions"):
+            return []
+        return sorted(r[0] for r in self.spark.read.json(f"{self.out}/_versions").select("version").collect())
 
     def before(self, version: int) -> DataFrame | None:
         older = [v for v in self._done() if v < version]
