@@ -33,7 +33,8 @@ from feedprep.session import configure, run_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour, in_range
 from feedprep.streaming import jobs as ST
-from feedprep.sources.tables import EXAMPLE_TABLE, LOG_TABLES, distinct_lines, read_log, read_table
+from feedprep.sources.tables import (EXAMPLE_TABLE, LOG_TABLES, distinct_lines, read_log, read_table,
+                                     spread_lines)
 
 TWO_WEEK_RUN = RunWindows(end_time="2025031423", hours=288, test_time="2025031623", test_hours=48)
 
@@ -323,7 +324,7 @@ def csv_line(spark: SparkSession, root: str) -> DataFrame:
 
 def _example_lines(spark: SparkSession, root: str) -> DataFrame:
     _session(spark)
-    return read_table(spark, root, EXAMPLE_TABLE).dropDuplicates(LINE_KEY)
+    return spread_lines(read_table(spark, root, EXAMPLE_TABLE)).dropDuplicates(LINE_KEY)
 
 
 def example_csv_scan(spark: SparkSession, root: str) -> DataFrame:

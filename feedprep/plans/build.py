@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedprep.operators import asof, examples, extract, labels, resolve
 from feedprep.schema import EXAMPLE_COLUMNS, FEATURE_COLUMNS, LINE_KEY
+from feedprep.session import work_dir
 from feedprep.sources.hourly import HourRange, RunWindows, in_range
 
 SNAPSHOT_JOIN_KEEP = ["user_key", "item_key", "snapshot_ts", "file_name", "line_no"]
@@ -103,7 +104,11 @@ class ExampleBuild:
     def final(self) -> DataFrame:
         rows = self.complete
         if self.positive_users_only:
-            rows = examples.keep_positive_users(rows, user="user_id")
+            # The user filter reads the guarded rows twice (to find users with a
+            # positive, then to keep their rows); a checkpoint in the shared
+            # checkpoint folder makes the whole parse-resolve-join chain run once.
+            work_dir(rows.sparkSession)
+            rows = examples.keep_positive_users(rows.checkpoint(eager=True), user="user_id")
         return rows
 
     @functools.cached_property
