@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedprep.functions.hashing import cross_bucket, md5_bucket, value_text
 
-# Reference vocabularies of the song feed, in their written order (positions are indices).
+# Vocabularies of the song feed, in their fixed written order (a position is an index).
 COUNTRIES = [
     "AD", "AE", "AF", "AI", "AL", "AM", "AQ", "AR", "AS", "AT", "AU", "AW", "AX", "AZ", "BD", "BE", "BG",
     "BH", "BN", "BO", "BR", "BT", "BY", "BZ", "CA", "CH", "CI", "CL", "CM", "CN", "CO", "CR", "CU", "CV",
