@@ -50,26 +50,43 @@ class ExampleBuild:
     rule: labels.LabelRule = labels.DEFAULT_RULE
     salt_buckets: int = 8
 
+    # Lines already parsed by extract.parse_outcomes / parse_snapshots (for
+    # example a checkpoint shared by several splits); read instead of the raw lines.
+    outcome_parsed: DataFrame | None = None
+    snapshot_parsed: DataFrame | None = None
+
     def _lines(self, lines: DataFrame, hours: HourRange | None) -> DataFrame:
         return lines if hours is None else in_range(lines, hours)
 
+    @functools.cached_property
+    def _outcome_parse(self) -> DataFrame:
+        if self.outcome_parsed is not None:
+            return self._lines(self.outcome_parsed, self.outcome_hours)
+        return extract.parse_outcomes(self._lines(self.outcome_lines, self.outcome_hours))
+
+    @functools.cached_property
+    def _snapshot_parse(self) -> DataFrame:
+        if self.snapshot_parsed is not None:
+            return self._lines(self.snapshot_parsed, self.snapshot_hours)
+        return extract.parse_snapshots(self._lines(self.snapshot_lines, self.snapshot_hours))
+
     @functools.cached_property
     def outcome_records(self) -> DataFrame:
-        return extract.outcome_extract(self._lines(self.outcome_lines, self.outcome_hours))
+        return self._outcome_parse.where(F.col("reason").isNull()).select(*extract.OUTCOME_COLUMNS)
 
     @functools.cached_property
     def outcome_rejects(self) -> DataFrame:
-        lines = self._lines(self.outcome_lines, self.outcome_hours)
-        return extract.outcome_rejects(lines).dropDuplicates(LINE_KEY)
+        rows = self._outcome_parse.where(F.col("reason").isNotNull())
+        return rows.select(*extract.REJECT_COLUMNS).dropDuplicates(LINE_KEY)
 
     @functools.cached_property
     def snapshot_records(self) -> DataFrame:
-        return extract.snapshot_extract(self._lines(self.snapshot_lines, self.snapshot_hours))
+        return self._snapshot_parse.where(F.col("reason").isNull()).select(*extract.SNAPSHOT_COLUMNS)
 
     @functools.cached_property
     def snapshot_rejects(self) -> DataFrame:
-        lines = self._lines(self.snapshot_lines, self.snapshot_hours)
-        return extract.snapshot_rejects(lines).dropDuplicates(LINE_KEY)
+        rows = self._snapshot_parse.where(F.col("reason").isNotNull())
+        return rows.select(*extract.REJECT_COLUMNS).dropDuplicates(LINE_KEY)
 
     @functools.cached_property
     def outcomes(self) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedprep.operators import extract
 from feedprep.plans.build import ExampleBuild, missing_hours, test_build, train_build
 from feedprep.schema import EXAMPLE_COLUMNS, EXAMPLE_FIELDS
+from feedprep.session import work_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour
 
@@ -71,8 +73,10 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
                  windows: RunWindows, out: str, **options) -> RunResult:
     """Build, count and write both splits of one run under ``out``."""
     problems = windows.check()
-    train = train_build(outcome_lines, snapshot_lines, windows, **options)
-    test = test_build(outcome_lines, snapshot_lines, windows, **options)
+    o_parsed, s_parsed = parse_once(spark, outcome_lines, snapshot_lines, windows)
+    shared = dict(options, outcome_parsed=o_parsed, snapshot_parsed=s_parsed)
+    train = train_build(outcome_lines, snapshot_lines, windows, **shared)
+    test = test_build(outcome_lines, snapshot_lines, windows, **shared)
 
     observation = Observation("split_sizes")
     both = split_examples(train, test).observe(observation, *_size_metrics())
@@ -81,9 +85,8 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
     write_split_csv(typed, out)
 
     rejects = functools.reduce(DataFrame.unionByName, [
-        train.outcome_rejects.withColumn("log", F.lit("outcomes")),
-        test.outcome_rejects.withColumn("log", F.lit("outcomes")),
-        train.snapshot_rejects.withColumn("log", F.lit("snapshots")),
+        o_parsed.where(F.col("reason").isNotNull()).select(*extract.REJECT_COLUMNS).withColumn("log", F.lit("outcomes")),
+        s_parsed.where(F.col("reason").isNotNull()).select(*extract.REJECT_COLUMNS).withColumn("log", F.lit("snapshots")),
     ]).dropDuplicates(["log", "file_name", "line_no"])
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     logs = {"outcomes": outcome_lines, "snapshots": snapshot_lines}
@@ -91,6 +94,24 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
     return RunResult(out, typed, _sizes(observation), problems)
 
 
+def parse_once(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: DataFrame,
+               windows: RunWindows) -> tuple[DataFrame, DataFrame]:
+    """Parse each log's lines of the run once and checkpoint them.
+
+    Both splits, the quarantine and the split counts read these checkpoints,
+    so no line is parsed twice. Valid rows keep their typed fields only; the
+    raw line is kept for rejects, which need it.
+    """
+    work_dir(spark)
+    hours = F.col("log_hour")
+    o = extract.parse_outcomes(outcome_lines.where(windows.train.contains(hours) | windows.test.contains(hours)))
+    s = extract.parse_snapshots(snapshot_lines.where(windows.snapshot.contains(hours)))
+    keep_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    o = o.select(*[keep_line if c == "line" else c for c in o.columns]).checkpoint(eager=True)
+    s = s.select(*[keep_line if c == "line" else c for c in s.columns]).checkpoint(eager=True)
+    return o, s
+
+
 def split_sizes_frame(spark: SparkSession, sizes: dict[str, tuple[int, int]]) -> DataFrame:
     """The split sizes as a small DataFrame (two rows)."""
     rows = [(s, sizes.get(s, (0, 0))[0], sizes.get(s, (0, 0))[1]) for s in SPLITS]
