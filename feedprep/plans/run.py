@@ -143,11 +143,17 @@ def backfill(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: Data
     Rerunning a run replaces only that run's folder.
     """
     rows = []
+    first, last = daily_windows(min(test_hours)), daily_windows(max(test_hours))
+    span = RunWindows(end_time=last.end_time, hours=int(last.snapshot.last.timestamp() // 3600
+                      - first.snapshot.first.timestamp() // 3600), test_time=last.test_time, test_hours=1)
+    # The runs overlap; every line of the whole span is parsed once and shared.
+    o_parsed, s_parsed = parse_once(spark, outcome_lines, snapshot_lines, span)
+    shared = dict(options, outcome_parsed=o_parsed, snapshot_parsed=s_parsed)
     for hour in test_hours:
         windows = daily_windows(hour)
         windows.check()
-        train = train_build(outcome_lines, snapshot_lines, windows, **options)
-        test = test_build(outcome_lines, snapshot_lines, windows, **options)
+        train = train_build(outcome_lines, snapshot_lines, windows, **shared)
+        test = test_build(outcome_lines, snapshot_lines, windows, **shared)
         observation = Observation(f"run_{hour}")
         both = split_examples(train, test).observe(observation, *_size_metrics())
         lines = both.select("split", CSV.csv_line())
