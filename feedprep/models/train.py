@@ -240,10 +240,11 @@ def _broadcast(spark: SparkSession, state: dict, bound: int):
 
 
 def _complete_epochs(spark: SparkSession, folder: str) -> list[int]:
-    if not path_exists(spark, f"{folder}/_epochs"):
-        return []
-    done = spark.read.json(f"{folder}/_epochs")
-    return sorted(r["epoch"] for r in done.select("epoch").collect())
+    """Epochs whose checkpoint was committed (its ``_SUCCESS`` marker exists), in order."""
+    done = []
+    while path_exists(spark, f"{folder}/epoch={len(done)}/_SUCCESS"):
+        done.append(len(done))
+    return done
 
 
 def _shard_count(rows: DataFrame, settings: FitSettings) -> int:
@@ -294,7 +295,6 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
         params = ordered.drop("_order").mapInArrow(
             _train_partition(state_bc, numerics, settings.batch_size), PARAM_SCHEMA)
         _mean_rows(params).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
-        spark.createDataFrame([(epoch,)], "epoch int").write.mode("append").json(f"{folder}/_epochs")
         state_bc.unpersist()
         state = _load_state(spark, f"{folder}/epoch={epoch}", spec, settings)
     model = Model(folder, spec, settings, state)
