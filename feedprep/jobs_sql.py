@@ -206,3 +206,44 @@ SNAPSHOT_EXTRACT_SQL = f"""SELECT file_name, line_no, log_hour, user_key, item_k
     has_recording, r_media_type, r_duration, r_grade, r_recall_level,
     has_song_info, s_song_id, s_artist_id, s_song_src, s_song_genres
 FROM ({SNAPSHOT_PARSE_SQL}) WHERE reason IS NULL"""
+
+# ------------------------------------------------------------ line scans by file hour
+
+_DISTINCT = "(SELECT DISTINCT ON (file_name, line_no) * FROM {t})"
+
+
+def _hours(first: str, last: str) -> str:
+    return f"log_hour BETWEEN TIMESTAMPTZ '{first}+00' AND TIMESTAMPTZ '{last}+00'"
+
+
+LOG_SCAN_SQL = f"""SELECT 'outcomes' AS log, file_name, line_no, log_hour, line FROM {_DISTINCT.format(t='outcome_lines')}
+UNION ALL SELECT 'snapshots', file_name, line_no, log_hour, line FROM {_DISTINCT.format(t='snapshot_lines')}"""
+
+HOURLY_RANGE_SCAN_SQL = f"""SELECT file_name, line_no, log_hour, line FROM {_DISTINCT.format(t='outcome_lines')}
+WHERE {_hours('2025-03-14 00:00:00', '2025-03-14 23:00:00')}"""
+
+UNION_HOURS_SQL = f"""SELECT 'a' AS range, file_name, line_no, log_hour, line FROM {_DISTINCT.format(t='outcome_lines')}
+WHERE {_hours('2025-03-13 00:00:00', '2025-03-14 23:00:00')}
+UNION ALL SELECT 'b', file_name, line_no, log_hour, line FROM {_DISTINCT.format(t='outcome_lines')}
+WHERE {_hours('2025-03-14 00:00:00', '2025-03-15 23:00:00')}"""
+
+DROP_NOISE_LINES_SQL = f"""SELECT log, file_name, line_no, line FROM ({LOG_SCAN_SQL}) WHERE strpos(line, '{{') > 0"""
+
+MISSING_HOURS_SQL = """WITH wanted AS (
+    SELECT h AS log_hour FROM generate_series(TIMESTAMPTZ '2025-03-03 00:00:00+00',
+                                              TIMESTAMPTZ '2025-03-16 23:00:00+00', INTERVAL 1 HOUR) AS t(h)
+), present AS (
+    SELECT DISTINCT 'outcomes' AS log, log_hour FROM outcome_lines
+    UNION ALL SELECT DISTINCT 'snapshots', log_hour FROM snapshot_lines
+)
+SELECT l.log, w.log_hour, strftime(w.log_hour AT TIME ZONE 'UTC', '%Y%m%d') AS dt,
+       strftime(w.log_hour AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour
+FROM wanted w CROSS JOIN (VALUES ('outcomes'), ('snapshots')) AS l(log)
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.log = l.log AND p.log_hour = w.log_hour)"""
+
+TIME_SPLIT_SQL = f"""SELECT DISTINCT 'outcomes' AS log, log_hour, 'train' AS "window" FROM outcome_lines
+WHERE {_hours('2025-03-03 00:00:00', '2025-03-14 23:00:00')}
+UNION ALL SELECT DISTINCT 'outcomes', log_hour, 'test' FROM outcome_lines
+WHERE {_hours('2025-03-15 00:00:00', '2025-03-16 23:00:00')}
+UNION ALL SELECT DISTINCT 'snapshots', log_hour, 'snapshot' FROM snapshot_lines
+WHERE {_hours('2025-03-03 00:00:00', '2025-03-16 23:00:00')}"""

@@ -19,6 +19,12 @@ CASES = [
     ("examples_from_logs", Q.EXAMPLES_FROM_LOGS_SQL),
     ("train_examples", Q.TRAIN_EXAMPLES_SQL),
     ("test_examples", Q.TEST_EXAMPLES_SQL),
+    ("log_scan", Q.LOG_SCAN_SQL),
+    ("hourly_range_scan", Q.HOURLY_RANGE_SCAN_SQL),
+    ("union_hours", Q.UNION_HOURS_SQL),
+    ("drop_noise_lines", Q.DROP_NOISE_LINES_SQL),
+    ("missing_hours", Q.MISSING_HOURS_SQL),
+    ("time_split", Q.TIME_SPLIT_SQL),
 ]
 
 
@@ -30,5 +36,6 @@ def test_matches_sql(spark, duck, data_dir, folder, name, sql):
         pytest.skip(f"no {folder} tables")
     got = getattr(jobs, name)(spark, root)
     con = duck(root)
-    want = con.sql(f"SELECT {', '.join(got.columns)} FROM ({sql})").fetchall()
+    columns = ", ".join(f'"{c}"' for c in got.columns)
+    want = con.sql(f"SELECT {columns} FROM ({sql})").fetchall()
     assert multiset(got.collect()) == multiset(want)
