@@ -129,7 +129,7 @@ def _kept(window: int):
         kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(kept_at.astype(np.int64)), pa.py_buffer(data[keep])])
         ends = np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)
         removed = pa.StructArray.from_arrays([pa.array(first.astype(np.int32)), pa.array((last + 1).astype(np.int32))], ["start", "end"])
-        return pa.RecordBatch.from_arrays([batch.column("id").slice(row, n), pa.array(np.diff(at)), pa.ListArray.from_arrays(pa.array(ends), removed), kept.cast(pa.binary())], ["id", "n_bytes", "removed", "kept"])
+        return pa.RecordBatch.from_arrays([batch.column("others").slice(row, n), pa.array(np.diff(at)), pa.ListArray.from_arrays(pa.array(ends), removed), kept.cast(pa.binary())], ["others", "n_bytes", "removed", "kept"])
     return repeats.map_blocks(work)
 
 
@@ -146,9 +146,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, id_column: str = "
     single = repeats.repeated_starts(edges.mapInArrow(_window_rows(window), repeats.START_ROWS))
     starts = runs.where("repeated").select("doc", "first", "last").union(single)
     found = repeats.with_spans(texts, starts, "repeated-bytes")
-    id_type = docs.schema[id_column].dataType.simpleString()
-    kept = found.select("id", "text", "spans").mapInArrow(_kept(window), f"id {id_type}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
-    return kept.withColumnRenamed("id", id_column)
+    kept = found.select("others", "text", "spans").mapInArrow(_kept(window), f"others {repeats.type_of(texts, 'others')}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+    return kept.select("others.*", "n_bytes", "removed", "kept")
 
 
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:

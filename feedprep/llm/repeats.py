@@ -91,9 +91,14 @@ def with_spans(docs: DataFrame, starts: DataFrame, name: str, how: str = "left")
     return join_results(docs, spans_by_document(starts), name, "doc", how)
 
 
-def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc``, ``id`` and ``text`` alone, so that further columns of any name do no harm."""
-    return docs.select(document_key((id_column, text_column)).alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+def keyed(docs: DataFrame, id_column: str, text_column: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc`` (a key), ``others`` (the id and the ``keep`` columns) and ``text``, so that columns of any name do no harm."""
+    others = F.struct(*dict.fromkeys((id_column, *keep)))
+    return docs.select(document_key((id_column, text_column)).alias("doc"), others.alias("others"), F.col(text_column).alias("text"))
+
+
+def type_of(rows: DataFrame, column: str) -> str:
+    return rows.schema[column].dataType.simpleString()
 
 
 def block_spans(batch: pa.RecordBatch, first_row: int, n_rows: int, column: str = "spans") -> tuple[np.ndarray, np.ndarray, np.ndarray]:

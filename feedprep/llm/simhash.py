@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from feedprep.llm import repeats
 from feedprep.llm.hashing import text_words
 from feedprep.llm.links import LocalGroups, components
-from feedprep.llm.tables import read_documents, saved
+from feedprep.llm.tables import join_results, read_documents, saved
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _fingerprints(shingle: int):
+def _fingerprint_rows(shingle: int):
     def work(batch: pa.RecordBatch, row: int, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
         start, end, first_word = text_words(data, at)
         # the same bytes with one blank between words, where every shingle is one slice
@@ -48,7 +48,7 @@ def _fingerprints(shingle: int):
             ones = np.add.reduceat(bits, (np.cumsum(n_shingles) - n_shingles)[some], axis=0, dtype=np.int32)
             prints[some] = np.packbits(ones * 2 > n_shingles[some, None], axis=1, bitorder="little").view(np.uint64).ravel()
         return pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(at) - 1), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
-    return repeats.map_blocks(work)
+    return work
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -57,8 +57,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", t
     A bit is set if it is set in over half of the XXH64 hashes (seed 42) of the text's word shingles, repeats included.
     Only A to Z are lower-cased. A text of fewer words than a shingle is one shingle.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
-    return repeats.keyed(docs, id_column, text_column).select("id", "text").mapInArrow(_fingerprints(shingle), f"id {id_type}, fingerprint long")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(repeats.map_blocks(_fingerprint_rows(shingle)), f"id {repeats.type_of(texts, 'id')}, fingerprint long")
 
 
 def _quarters(prints: np.ndarray) -> np.ndarray:
@@ -124,6 +124,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the first document (by id) of each near-duplicate group, once.
+
+    A row without an id cannot stand for a group; such rows all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle, radius, id_column, text_column)
+    first = groups.where(F.col(id_column) == F.col("component_id")).groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("rows"))
+    packed = docs.select(F.col(id_column).alias("id"), F.struct(*docs.columns).alias("others"))
+    found = join_results(packed, first, "group-firsts", "id", "inner")
+    kept = found.where("rows = 1").select("others.*").union(found.where("rows > 1").dropDuplicates(["id"]).select("others.*"))
+    return kept.union(docs.where(F.col(id_column).isNull()))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their fingerprint in hex and the smallest document id of their near-duplicate group."""
     groups = near_duplicate_groups(read_documents(spark, folder))

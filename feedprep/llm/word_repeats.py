@@ -73,27 +73,26 @@ def _kept(window: int):
             words = slice(first_word[i], first_word[i + 1])
             which = keep[words]
             texts.append(b" ".join([raw[a:b] for a, b in zip(start[words][which].tolist(), end[words][which].tolist(), strict=True)]).decode())
-        return pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(at) - 1), pa.array(np.diff(first_word)), pa.array(removed), pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "kept"])
+        return pa.RecordBatch.from_arrays([batch.column("others").slice(row, len(at) - 1), pa.array(np.diff(first_word)), pa.array(removed), pa.array(texts, pa.string())], ["others", "n_words", "n_removed", "kept"])
     return repeats.map_blocks(work)
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document's words without those in repeated passages of ``window`` words or more.
 
-    Returns ``id_column``, ``n_words``, ``n_removed`` and ``kept`` (the other words joined by one blank), one row per row
+    Returns ``id_column``, the ``keep`` columns, ``n_words``, ``n_removed`` and ``kept`` (the other words joined by one blank), one row per row
     of ``docs``. Passages are judged on the input, so every copy of a passage goes. Null and empty texts have no words.
     Rows that repeat a document count as further copies of it. ``window`` must exceed the period of the cover.
     """
     if window <= PERIOD:
         raise ValueError(f"window must be over {PERIOD} words")
-    texts = repeats.keyed(docs, id_column, text_column)
+    texts = repeats.keyed(docs, id_column, text_column, keep)
     near = repeats.repeated_starts(texts.mapInArrow(_anchor_rows(window), repeats.START_ROWS))
     around = repeats.with_spans(texts.select("doc", "text"), near, "anchored", "inner")
     full = repeats.repeated_starts(around.mapInArrow(_window_rows(window), repeats.START_ROWS))
     found = repeats.with_spans(texts, full, "repeated-words")
-    id_type = docs.schema[id_column].dataType.simpleString()
-    kept = found.select("id", "text", "spans").mapInArrow(_kept(window), f"id {id_type}, n_words long, n_removed long, kept string")
-    return kept.withColumnRenamed("id", id_column)
+    kept = found.select("others", "text", "spans").mapInArrow(_kept(window), f"others {repeats.type_of(texts, 'others')}, n_words long, n_removed long, kept string")
+    return kept.select("others.*", "n_words", "n_removed", "kept")
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
