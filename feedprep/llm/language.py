@@ -94,6 +94,8 @@ def _chains(first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit(texts: list[str], labels: list[str], rounds: int = 25, rate: float = 0.5, seed: int = 3) -> LanguageModel:
     """Learn a model from whole texts and their languages by adaptive gradient steps on the chains' likelihood."""
     languages = sorted(set(labels))
+    if not texts:
+        return LanguageModel(languages, np.zeros((_TABLE, 0)), np.zeros((0, 0)))
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
     _, data, at = next(text_blocks(batch, "text", 1 << 40))
     start, end, first_word = text_words(data, at)
