@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+
 def has_brace(line: Column) -> Column:
     """True when the line holds a ``{`` anywhere (lines without one are noise)."""
     return F.instr(line, "{") > 0
@@ -67,26 +70,6 @@ def json_string(value: Column, path: str) -> Column:
     return F.when(kind(value, path) == "STRING", F.variant_get(value, path, "string"))
 
 
-def json_bool(value: Column, path: str) -> Column:
-    """A JSON boolean; null for any other type."""
-    return F.when(kind(value, path) == "BOOLEAN", F.variant_get(value, path, "boolean"))
-
-
-def json_object_present(value: Column, path: str) -> Column:
-    """True when ``path`` holds a JSON object (an empty one included)."""
-    return F.try_variant_get(value, path, "map<string,variant>").isNotNull()
-
-
-def json_long_array(value: Column, path: str) -> Column:
-    """A JSON array whose elements are all integers (an empty array included); else null."""
-    k = kind(value, path)
-    items = F.variant_get(value, path, "array<bigint>")
-    all_integers = (k == "ARRAY<VOID>") & (F.size(items) == 0) | (
-        (k == "ARRAY<BIGINT>") & ~F.exists(items, lambda x: x.isNull())
-    )
-    return F.when(all_integers, items)
-
-
 def id_value(value: Column, path: str) -> Column:
     """An id: a JSON integer, or a string of decimal digits (leading zeros allowed).
 
@@ -94,15 +77,15 @@ def id_value(value: Column, path: str) -> Column:
     digit; a string that overflows 64 bits, a fraction or other text gives null.
     """
     text = json_string(value, path)
-    from_text = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    from_text = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     return F.coalesce(json_long(value, path), from_text)
 
 
 def number_value(value: Column, path: str) -> Column:
-    """A JSON number of any form, or a string holding one, as a double; else null."""
+    """A JSON number of any form, or a string that is a decimal number and nothing else, as a double; else null."""
     k = kind(value, path)
     numeric = k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
     text = F.when(k == "STRING", F.variant_get(value, path, "string"))
     return F.when(numeric, F.variant_get(value, path, "double")).otherwise(
-        text.try_cast("double")
+        F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     )

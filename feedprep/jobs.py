@@ -177,7 +177,8 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
                                       F.col("timestamp").alias("t"))
     s = _snapshots(spark, root).select(F.lit("snapshots").alias("log"), "log_hour",
                                        F.col("snapshot_ts").alias("t"))
-    lag = F.floor((F.unix_timestamp("log_hour") - (F.col("t") - F.pmod("t", F.lit(3600)))) / 3600)
+    # whole hours first, then the difference: any 64-bit time stays in range
+    lag = F.expr("unix_timestamp(log_hour) div 3600 - (t div 3600 - int(t % 3600 < 0))")
     counts = o.unionByName(s).groupBy("log", lag.cast("long").alias("lag_hours")).agg(
         F.count("*").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("log"))
@@ -533,13 +534,9 @@ def train_test_build(spark: SparkSession, root: str, windows: RunWindows = TWO_W
 
 def split_sizes(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN) -> DataFrame:
     """Examples and positives of each split of the batch job."""
-    rows = train_test_build(spark, root, windows)
-    counts = rows.groupBy("split").agg(F.count("*").alias("rows"),
-                                       F.sum("label").cast("long").alias("positives"))
-    splits = spark.createDataFrame([(s,) for s in RUN.SPLITS], "split string")
-    return splits.join(counts, "split", "left").select(
-        "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"))
+    out = run_dir(spark, "split_sizes")
+    train_test_build(spark, root, windows, out)
+    return spark.read.parquet(f"{out}/split_sizes")
 
 
 def example_funnel(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN) -> DataFrame:

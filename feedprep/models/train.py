@@ -32,7 +32,7 @@ from feedprep.operators import batching as BT
 from feedprep.operators import encoders as E
 from feedprep.session import path_exists
 
-PARAM_SCHEMA = "block string, key bigint, values array<double>"
+PARAM_SCHEMA = "shard int, block string, key bigint, values array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
 MAX_BROADCAST_VALUES = 60_000_000
 
@@ -121,6 +121,7 @@ def _export_batch(shard: int, rows: list) -> pa.RecordBatch:
         keys.append(k)
         values.extend(v.tolist())
     return pa.RecordBatch.from_pydict({
+        "shard": pa.array([shard] * len(blocks), pa.int32()),
         "block": pa.array(blocks, pa.string()),
         "key": pa.array(np.concatenate(keys) if keys else [], pa.int64()),
         "values": pa.array(values, pa.list_(pa.float64())),
@@ -172,8 +173,8 @@ def _train_partition(state_bc, settings: dict, batch_size: int):
 
 
 def _mean_rows(params: DataFrame) -> DataFrame:
-    """Average each (block, key) row over the shards that hold it (at most one per shard)."""
-    vals = F.collect_list("values")
+    """Average each (block, key) row over the shards that hold it (at most one per shard), summed in shard order."""
+    vals = F.transform(F.array_sort(F.collect_list(F.struct("shard", "values"))), lambda x: x["values"])
     summed = F.aggregate(F.slice(vals, 2, 1 << 30), F.element_at(vals, 1),
                          lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
     return params.groupBy("block", "key").agg(
@@ -341,7 +342,7 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
 
 
 def auc_frame(scored: DataFrame) -> DataFrame:
-    """Rows, positives and the exact ROC AUC (ties count one half), as one row.
+    """Rows, positives and the exact ROC AUC (ties count one half; null for a single class), as one row.
 
     Scores are aggregated per distinct value, cut into contiguous value
     buckets, and the negatives ranked below each score are found from
@@ -359,8 +360,8 @@ def auc_frame(scored: DataFrame) -> DataFrame:
     within = Window.partitionBy("_b").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
     ranked = tagged.withColumn("_below", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(
         F.broadcast(below_bucket), "_b")
-    wins = F.col("pos") * (F.col("_off") + F.col("_below") + 0.5 * F.col("neg"))
+    wins = F.col("pos").cast("double") * (F.col("_off") + F.col("_below") + 0.5 * F.col("neg"))
     return ranked.agg(
         (F.sum("pos") + F.sum("neg")).cast("long").alias("rows"),
         F.sum("pos").cast("long").alias("positives"),
-        (F.sum(wins) / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+        F.try_divide(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))

@@ -24,6 +24,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedprep.functions.json import has_brace
 from feedprep.operators import extract
 from feedprep.session import path_exists
 from feedprep.sources.tables import distinct_lines
@@ -72,6 +73,11 @@ class HourlyIngest:
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(HOUR_COLUMN).parquet(f"{self.out}/hourly"))
+        filled = {r[0] for r in wanted.where(has_brace(F.col("line"))).select(_hour_name().alias("h")).distinct().collect()}
+        for hour in sorted(set(hours) - filled):  # a dynamic overwrite leaves an hour alone that has no rows now
+            partition = f"{self.out}/hourly/{HOUR_COLUMN}={hour}"
+            if path_exists(self.spark, partition):
+                rows.drop(HOUR_COLUMN).limit(0).write.mode("overwrite").parquet(partition)
         self.spark.createDataFrame([(h,) for h in hours], "hour string").coalesce(1).write.mode(
             "append").json(f"{self.out}/_progress")
 

@@ -4,6 +4,7 @@ Layout of a run folder::
 
     <out>/examples/        typed Parquet of both splits (split column)
     <out>/train/, <out>/test/   headerless gzip CSV, one line per example
+    <out>/split_sizes/     rows and positives of each split
     <out>/rejects/         outcome and snapshot lines that failed validation, with reasons
     <out>/missing_hours/   hours of the snapshot window with no file, per log
 
@@ -83,6 +84,7 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
     both.write.mode("overwrite").parquet(f"{out}/examples")
     typed = spark.read.schema(SPLIT_EXAMPLE_SCHEMA).parquet(f"{out}/examples")
     write_split_csv(typed, out)
+    split_sizes_frame(spark, _sizes(observation)).write.mode("overwrite").parquet(f"{out}/split_sizes")
 
     rejects = functools.reduce(DataFrame.unionByName, [
         o_parsed.where(F.col("reason").isNotNull()).select(*extract.REJECT_COLUMNS).withColumn("log", F.lit("outcomes")),
@@ -160,4 +162,6 @@ def backfill(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: Data
         lines.write.mode("overwrite").partitionBy("split").option("compression", "gzip").text(f"{out}/run={hour}")
         for split, (n, pos) in _sizes(observation).items():
             rows.append((hour, split, n, pos))
+            if not n:  # a partitioned write neither makes nor empties the folder of a split without rows
+                CSV.write_lines(spark.createDataFrame([], "line string"), f"{out}/run={hour}/split={split}")
     return spark.createDataFrame(rows, "run string, split string, rows bigint, positives bigint")

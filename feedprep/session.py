@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # from_json returns the fields it could read when another field has the wrong type
     "spark.sql.json.enablePartialResults": "true",
+    # an object that repeats a key is still well-formed; the last value counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from feedprep.schema import EXAMPLE_FIELDS
 
 # Split on commas that are followed by an even number of quotes (outside quotes).
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_INTEGER = r"^-?[0-9]+$"
+# The repeats are possessive: they never step back, so the longest field needs no deep stack.
+_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
+_INTEGER = r"^-?[0-9]+\z"
 _NEEDS_QUOTES = '[,"\r\n]'
 
 SCAN_COLUMNS_PREFIX = ["split", "file_name", "line_no"]
@@ -56,7 +57,8 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] = EXAMPLE
     """
     n = len(fields)
     raw = lines.where(F.col("line") != "").select(
-        *keep, "line", F.split(F.col("line"), _SPLIT, -1).alias("_f")
+        *keep, "line",
+        F.when(F.contains("line", F.lit('"')), F.split("line", _SPLIT, -1)).otherwise(F.split("line", ",", -1)).alias("_f")
     )
     cells = []
     checks = []
@@ -106,15 +108,25 @@ def write_examples(examples: DataFrame, path: str, files: int | None = None) ->
     out = examples.select(csv_line())
     if files:
         out = out.repartition(files) if files > 1 else out.coalesce(1)
-    out.write.mode("overwrite").option("compression", "gzip").text(path)
+    write_lines(out, path)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a ``line`` column as gzip text, replacing the folder's content."""
+    lines.write.mode("overwrite").option("compression", "gzip").text(path)
 
 
 def read_example_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by :func:`write_examples` as a line table."""
-    raw = spark.read.text(path)
+    """Read a folder written by :func:`write_examples` as a line table, one row per record.
+
+    A quoted field may hold line breaks, so records are found by a quote-aware reader and rendered again.
+    """
+    names = [f"_{i}" for i in range(len(EXAMPLE_FIELDS))]
+    raw = spark.read.csv(path, schema=", ".join(f"{n} string" for n in names), multiLine=True, lineSep="\n", escape='"', maxCharsPerColumn=-1)
+    line = F.concat_ws(",", *[render_value(n, T.StringType()) for n in names])
     return raw.select(
         F.lit("").alias("split"),
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        line.alias("line"),
     )
