@@ -111,7 +111,8 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
                  .withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
                  .select("doc", "source_no", "block", F.greatest(F.col("block") * block - F.col("start"), F.lit(0)).cast("int").alias("from_word"),
                          F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")).cast("int").alias("to_word")))
-    return sources, stretches.join(uses, ["source_no", "block"]).select("doc", "from_word", "to_word", "uses")
+    # the planner takes the exploded slots for a small table; they grow with the corpus and must not be broadcast
+    return sources, stretches.join(uses.hint("merge"), ["source_no", "block"]).select("doc", "from_word", "to_word", "uses")
 
 
 def document_sizes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
