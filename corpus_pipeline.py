@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.llm import language, mixing, pieces, simhash, word_repeats
-from feedprep.llm.tables import read_documents, saved
+from feedprep.llm.tables import read_documents, saved, use_small_batches
 
 #: A text of which no language holds at least this share is rejected.
 LEAST_SHARE = 0.3
@@ -25,6 +25,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language (null texts and texts without letters too); fill in a missing ``lang``."""
+    use_small_batches(spark)
     found = language.label_languages(docs, language.fit_on_sample(docs), keep=tuple(docs.columns))
     clear = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE))
     return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

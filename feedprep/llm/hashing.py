@@ -52,7 +52,7 @@ class SliceHashes:
         return scramble((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
-def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = 1_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of whole texts of about ``block_bytes`` (one longer text is a run of its own).
 
     Yields the row number of the run's first text, the UTF-8 bytes of all its texts, and where each text starts in

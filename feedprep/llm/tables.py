@@ -48,6 +48,12 @@ def join_results(docs: DataFrame, results: DataFrame, name: str, on: str, how: s
     return docs.join(F.broadcast(results) if size <= BROADCAST_BYTES else results, on, how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python workers 1000 texts at a time, so that a worker's memory does not depend on the table's row size."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents in ``folder``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
