@@ -26,7 +26,7 @@ _MARKED_WORD = re.compile(" +[^ ]*")
 class WordTable:
     """The ids and the decoded text of each marked word seen so far, up to ``limit`` words."""
 
-    def __init__(self, model: bytes, limit: int = 300_000):
+    def __init__(self, model: bytes, limit: int = 100_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         if self.model.encode("a  b", out_type=str) != [*self.model.encode("a", out_type=str), *self.model.encode(" b", out_type=str)]:
             raise ValueError("the model's pieces depend on more than the marked word")
@@ -57,8 +57,8 @@ def _encode(model: bytes, with_decoded: bool) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model)
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
                 texts = [_MARKED_WORD.findall(" " + t.replace(MARKER, " ")) if t else [] for t in batch.column("text").to_pylist()]
                 words = [w for text in texts for w in text]
                 if len(table.decoded) > table.limit:
