@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.llm.links import LocalGroups, components, whole_groups
-from feedprep.llm.tables import saved
+from feedprep.llm.tables import join_results, saved
 from feedprep.llm.vectors import matrix, read_embeddings, sample, usable
 
 
@@ -95,7 +95,7 @@ def link_vectors(rows: DataFrame, width: int, threshold: float = 0.95, rotations
     coded = saved(coded, "vector-codes")
     chunks = coded.select("id", F.posexplode("codes").alias("table", "chunk")).select("table", "chunk")
     crowded = chunks.groupBy("table", "chunk").count().where(F.col("count") > tile).select("table", "chunk", F.ceil(F.col("count") / tile).cast("int").alias("tiles"))
-    dealt = (coded.select("id", "vector", "codes", F.posexplode("codes").alias("table", "chunk")).join(crowded, ["table", "chunk"], "left")
+    dealt = (join_results(coded.select("id", "vector", "codes", F.posexplode("codes").alias("table", "chunk")), crowded, "crowded-chunks", ["table", "chunk"])
              .withColumn("tiles", F.coalesce("tiles", F.lit(1))).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("bucket", F.xxhash64("table", "chunk", F.least("tile", "other"), F.greatest("tile", "other"))))

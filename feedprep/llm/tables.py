@@ -38,7 +38,7 @@ def saved_with_size(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return spark.read.schema(df.schema).parquet(path), files.getContentSummary(folder).getLength()
 
 
-def join_results(docs: DataFrame, results: DataFrame, name: str, on: str, how: str = "left") -> DataFrame:
+def join_results(docs: DataFrame, results: DataFrame, name: str, on: str | list[str], how: str = "left") -> DataFrame:
     """Join per-document results to wide documents.
 
     The results are written and measured. Small ones go to every executor, so the texts stay where they are; beyond
