@@ -24,13 +24,14 @@ from pyspark.sql.window import Window
 from feedprep.functions import json as J
 from feedprep.functions.text import first_genre, language_subtag
 from feedprep.models import train as TR
-from feedprep.operators import asof, batching as BT, encoders as E, examples as X, extract, labels, resolve
+from feedprep.operators import asof, batching as BT, encoders as E, examples as X, extract, labels, reports, resolve
 from feedprep.plans import build as B
 from feedprep.plans import ingest as ING
 from feedprep.plans import run as RUN
 from feedprep.schema import EXAMPLE_COLUMNS, LINE_KEY
 from feedprep.session import configure, run_dir
 from feedprep.sources import example_csv as CSV
+from feedprep.sources import log_files as LF
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour, in_range
 from feedprep.streaming import jobs as ST
 from feedprep.sources.tables import (EXAMPLE_TABLE, LOG_TABLES, distinct_lines, read_log, read_table,
@@ -185,6 +186,16 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
+def hot_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest users, items, pairs and files of each log, per hour and overall, to judge skew before a run."""
+    o = _outcomes(spark, root).select(F.lit("outcomes").alias("log"), "log_hour", "user_id", "item_id", "file_name")
+    s = _snapshots(spark, root).select(F.lit("snapshots").alias("log"), "log_hour", F.col("user_key").alias("user_id"),
+                                       F.col("item_key").alias("item_id"), "file_name")
+    folder = run_dir(spark, "rows_per_key")
+    reports.rows_per_key(o.unionByName(s)).write.parquet(folder)
+    return reports.largest_keys(spark.read.parquet(folder))
+
+
 # --------------------------------------------------------------- labelling
 
 
@@ -519,6 +530,25 @@ def training_input(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- batch job
 
 
+def _log_files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    _session(spark)
+    return {"outcomes": read_table(spark, root, "outcome_files"), "snapshots": read_table(spark, root, "snapshot_files")}
+
+
+def read_log_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw hourly gzip files written as one line table per log, with a table of damaged files; returns all lines."""
+    folder = out or run_dir(spark, "read_log_files")
+    LF.import_logs(_log_files(spark, root), folder)
+    return functools.reduce(DataFrame.unionByName, [
+        read_log(spark, folder, log).select(F.lit(log).alias("log"), "file_name", "line_no", "log_hour", "line") for log in LOG_TABLES])
+
+
+def scheduled_build(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2025, 3, 18, 16, 25, tzinfo=dt.timezone.utc),
+                    end_time: str | None = None, hours: int = 24, test_time: str | None = None, test_hours: int = 1,
+                    out: str | None = None) -> DataFrame:
+    """The batch job as a schedule starts it: windows from the clock, unless given, and raw gzip files as input."""
+    windows = RunWindows.from_clock(now, hours, test_hours).ending(end_time, test_time)
+    return RUN.run_from_files(spark, _log_files(spark, root), windows, out or run_dir(spark, "scheduled_build")).examples
 
 def train_test_build(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN,
                      out: str | None = None) -> DataFrame:
@@ -658,6 +688,11 @@ def test_auc(spark: SparkSession, root: str) -> DataFrame:
     return TR.auc_frame(score(spark, root))
 
 
+def model_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed positive rate of the test examples by tenth of the scores."""
+    return TR.calibration_frame(score(spark, root))
+
+
 # ------------------------------------------------------ ingest and merges
 
 

@@ -3,10 +3,11 @@
 Iterative parameter mixing: every epoch the examples are shuffled by a seeded
 hash, split into shards, and each shard's mini-batches stream in order
 through one ``mapInArrow`` task that holds a copy of the parameters. Each
-task emits the parameter rows it holds; Spark averages every row over the
-shards that hold it, and the result is written as that epoch's checkpoint
+task emits the parameter rows it changed; Spark adds up the changes of every
+row in shard order, and the result is written as that epoch's checkpoint
 (a Parquet table in the shared work folder), which cuts the lineage. The
-next epoch broadcasts the averaged parameters. Examples never reach the
+next epoch broadcasts the combined parameters. The number of shards is a
+setting, never derived from the data: a large run raises it to use more tasks. Examples never reach the
 driver; only the parameters do, and their size is bounded by the feature
 spec (bucket counts and layer sizes), never by the data.
 
@@ -27,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedprep.models.numerics import ShardModel, initial_dense, sigmoid
+from feedprep.models.numerics import ShardModel, combine, initial_dense, sigmoid
 from feedprep.operators import batching as BT
 from feedprep.operators import encoders as E
 from feedprep.session import path_exists
 
-PARAM_SCHEMA = "shard int, block string, key bigint, values array<double>"
+CHANGE_SCHEMA = "shard int, block string, key bigint, start array<double>, change array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
 MAX_BROADCAST_VALUES = 60_000_000
 
@@ -43,9 +44,9 @@ class FitSettings:
     network: bool = True
     epochs: int = 10
     batch_size: int = 5120
-    shards: int | None = None
-    min_batches_per_shard: int = 8
-    max_shards: int = 256
+    # Training tasks that run side by side in an epoch. Each takes an equal part of every mini-batch, so the number of
+    # steps in an epoch does not depend on it.
+    shards: int = 4
     seed: int = 7
     linear_rate: float = 0.01
     network_rate: float = 0.001
@@ -115,16 +116,18 @@ def _batch(table: pa.Table, settings: dict) -> dict:
 
 
 def _export_batch(shard: int, rows: list) -> pa.RecordBatch:
-    blocks, keys, values = [], [], []
-    for block, k, v in rows:
+    blocks, keys, starts, changes = [], [], [], []
+    for block, k, start, change in rows:
         blocks.extend([block] * len(k))
         keys.append(k)
-        values.extend(v.tolist())
+        starts.extend(start.tolist())
+        changes.extend(change.tolist())
     return pa.RecordBatch.from_pydict({
         "shard": pa.array([shard] * len(blocks), pa.int32()),
         "block": pa.array(blocks, pa.string()),
-        "key": pa.array(np.concatenate(keys) if keys else [], pa.int64()),
-        "values": pa.array(values, pa.list_(pa.float64())),
+        "key": pa.array(np.concatenate(keys), pa.int64()),
+        "start": pa.array(starts, pa.list_(pa.float64())),
+        "change": pa.array(changes, pa.list_(pa.float64())),
     })
 
 
@@ -172,13 +175,27 @@ def _train_partition(state_bc, settings: dict, batch_size: int):
 # -------------------------------------------------------------- parameters
 
 
-def _mean_rows(params: DataFrame) -> DataFrame:
-    """Average each (block, key) row over the shards that hold it (at most one per shard), summed in shard order."""
-    vals = F.transform(F.array_sort(F.collect_list(F.struct("shard", "values"))), lambda x: x["values"])
-    summed = F.aggregate(F.slice(vals, 2, 1 << 30), F.element_at(vals, 1),
+def _combined(changes: DataFrame, before: DataFrame | None, linear_rate: float) -> DataFrame:
+    """The parameter table (``block``, ``key``, ``values``) after an epoch.
+
+    ``before`` is the table at its start. Changes are summed in shard order, so a resumed run gets the same sums.
+    """
+    if before is not None:
+        changes = changes.unionByName(before.select("block", "key", F.col("values").alias("start")), allowMissingColumns=True)
+    listed = F.transform(F.array_sort(F.collect_list(F.when(F.col("change").isNotNull(), F.struct("shard", "change")))),
+                         lambda x: x["change"])
+    rows = changes.groupBy("block", "key").agg(F.first("start").alias("start"), listed.alias("changes"))
+    summed = F.aggregate("changes", F.transform("start", lambda x: F.lit(0.0)),
                          lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-    return params.groupBy("block", "key").agg(
-        F.transform(summed, lambda x: x / F.size(vals)).alias("values"))
+
+    def run(frames):
+        for frame in frames:
+            for block, part in frame.groupby("block", sort=False):
+                values = combine(block, np.stack(part["start"]), np.stack(part["total"]), part["shards"].to_numpy(), linear_rate)
+                yield part[["block", "key"]].assign(values=list(values))
+
+    return rows.select("block", "key", "start", summed.alias("total"), F.size("changes").alias("shards")).mapInPandas(
+        run, "block string, key bigint, values array<double>")
 
 
 def input_moments(rows: DataFrame, spec: E.FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
@@ -248,14 +265,6 @@ def _complete_epochs(spark: SparkSession, folder: str) -> list[int]:
     return done
 
 
-def _shard_count(rows: DataFrame, settings: FitSettings) -> int:
-    if settings.shards:
-        return settings.shards
-    n = rows.count()
-    per_shard = settings.batch_size * settings.min_batches_per_shard
-    return max(1, min(settings.max_shards, n // per_shard))
-
-
 @dataclasses.dataclass
 class Model:
     folder: str
@@ -277,7 +286,7 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
     stopped job would); calling ``fit`` again on the same folder resumes.
     """
     rows = training_rows(train)
-    shards = _shard_count(rows, settings)
+    shards = settings.shards
     numerics = settings.numerics(spec)
     bound = param_bound(spec, settings)
     done = _complete_epochs(spark, folder)
@@ -293,9 +302,10 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
                                     "_order": BT.order_hash(settings.seed, epoch)})
         ordered = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "_order", "file_name", "line_no")
         state_bc = _broadcast(spark, state, bound)
-        params = ordered.drop("_order").mapInArrow(
-            _train_partition(state_bc, numerics, settings.batch_size), PARAM_SCHEMA)
-        _mean_rows(params).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+        changes = ordered.drop("_order").mapInArrow(
+            _train_partition(state_bc, numerics, max(settings.batch_size // shards, 1)), CHANGE_SCHEMA)
+        before = spark.read.parquet(f"{folder}/epoch={epoch - 1}") if epoch else None
+        _combined(changes, before, settings.linear_rate).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
         state_bc.unpersist()
         state = _load_state(spark, f"{folder}/epoch={epoch}", spec, settings)
     model = Model(folder, spec, settings, state)
@@ -341,27 +351,36 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
         run, "file_name string, line_no bigint, label int, probability double")
 
 
-def auc_frame(scored: DataFrame) -> DataFrame:
-    """Rows, positives and the exact ROC AUC (ties count one half; null for a single class), as one row.
+def _ranked_scores(scored: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Per distinct probability: ``rows``, ``pos``, ``neg``, how many rows and negatives lie below, and ``total`` rows.
 
-    Scores are aggregated per distinct value, cut into contiguous value
-    buckets, and the negatives ranked below each score are found from
-    per-bucket prefix sums, so no step sorts the whole set in one task.
+    Scores are cut into contiguous value buckets and ranked from per-bucket prefix sums, so no step sorts the whole
+    set in one task.
     """
     per_score = scored.groupBy("probability").agg(
-        F.sum(F.col("label")).cast("long").alias("pos"),
-        F.sum(1 - F.col("label")).cast("long").alias("neg"))
-    buckets = 1024
-    b = F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1)).cast("int")
-    tagged = per_score.withColumn("_b", b)
-    totals = tagged.groupBy("_b").agg(F.sum("neg").alias("_bneg"))
-    below_bucket = totals.select("_b", F.coalesce(F.sum("_bneg").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+        F.count("*").alias("rows"), F.sum("label").cast("long").alias("pos"), F.sum(1 - F.col("label")).cast("long").alias("neg"))
+    tagged = per_score.withColumn("_b", F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1)).cast("int"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_b").agg(F.sum("rows").alias("_rows"), F.sum("neg").alias("_neg")).select(
+        "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_off"),
+        F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_neg_off"), F.sum("_rows").over(Window.partitionBy()).alias("total"))
     within = Window.partitionBy("_b").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.withColumn("_below", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(
-        F.broadcast(below_bucket), "_b")
-    wins = F.col("pos").cast("double") * (F.col("_off") + F.col("_below") + 0.5 * F.col("neg"))
-    return ranked.agg(
-        (F.sum("pos") + F.sum("neg")).cast("long").alias("rows"),
-        F.sum("pos").cast("long").alias("positives"),
+    ranked = tagged.withColumns({f"{c}_below": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in ("rows", "neg")})
+    return ranked.join(F.broadcast(offsets), "_b").select(
+        "probability", "rows", "pos", "neg", "total", *((F.col(f"_{c}_off") + F.col(f"{c}_below")).alias(f"{c}_below") for c in ("rows", "neg")))
+
+
+def auc_frame(scored: DataFrame) -> DataFrame:
+    """Rows, positives and the exact ROC AUC (ties count one half; null for a single class), as one row."""
+    wins = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    return _ranked_scores(scored).agg(
+        F.sum("rows").alias("rows"), F.sum("pos").alias("positives"),
         F.try_divide(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+
+
+def calibration_frame(scored: DataFrame, parts: int = 10) -> DataFrame:
+    """Predicted and observed positive rate of each tenth of the scores, lowest first; equal scores share a tenth."""
+    decile = F.expr(f"1 + {parts} * rows_below div total").cast("int")
+    sums = _ranked_scores(scored).groupBy(decile.alias("decile")).agg(
+        F.sum("rows").alias("rows"), F.sum("pos").alias("positives"), F.sum(F.col("probability") * F.col("rows")).alias("_sum"))
+    return sums.select("decile", "rows", "positives", (F.col("_sum") / F.col("rows")).alias("predicted"), (F.col("positives") / F.col("rows")).alias("observed"))

@@ -6,6 +6,7 @@ Layout of a run folder::
     <out>/train/, <out>/test/   headerless gzip CSV, one line per example
     <out>/split_sizes/     rows and positives of each split
     <out>/rejects/         outcome and snapshot lines that failed validation, with reasons
+    <out>/logs/            line tables and damaged files, when the run starts from log files
     <out>/missing_hours/   hours of the snapshot window with no file, per log
 
 Every write replaces what the folder held, so a rerun replaces both outputs.
@@ -28,6 +29,8 @@ from feedprep.schema import EXAMPLE_COLUMNS, EXAMPLE_FIELDS
 from feedprep.session import work_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour
+from feedprep.sources.log_files import import_logs
+from feedprep.sources.tables import read_log
 
 SPLITS = ("train", "test")
 SPLIT_EXAMPLE_SCHEMA = T.StructType(
@@ -96,6 +99,12 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
     return RunResult(out, typed, _sizes(observation), problems)
 
 
+def run_from_files(spark: SparkSession, files: dict[str, DataFrame], windows: RunWindows, out: str) -> RunResult:
+    """:func:`run_examples` on raw log files, given as a file table for 'outcomes' and one for 'snapshots'."""
+    import_logs(files, f"{out}/logs")
+    return run_examples(spark, *(read_log(spark, f"{out}/logs", log) for log in ("outcomes", "snapshots")), windows, out)
+
+
 def parse_once(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: DataFrame,
                windows: RunWindows) -> tuple[DataFrame, DataFrame]:
     """Parse each log's lines of the run once and checkpoint them.

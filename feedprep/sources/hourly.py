@@ -121,6 +121,10 @@ class RunWindows:
         return cls(default_hours(now, train_lag_minutes), hours,
                    default_hours(now, test_lag_minutes), test_hours)
 
+    def ending(self, end_time: str | None = None, test_time: str | None = None) -> "RunWindows":
+        """The same windows with other end hours, where given."""
+        return dataclasses.replace(self, end_time=end_time or self.end_time, test_time=test_time or self.test_time)
+
     @property
     def train(self) -> HourRange:
         return HourRange(self.end_time, self.hours)

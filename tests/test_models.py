@@ -128,6 +128,16 @@ def test_resume_matches_uninterrupted_run_and_scores_ignore_order(spark):
     assert shuffled == a
 
 
+def test_a_row_changed_by_one_shard_keeps_its_full_update():
+    start = np.array([[1.0, 0.0, 0.0], [2.0, 0.0, 0.0], [3.0, 0.5, 0.5]])
+    total = np.array([[0.5, 0.1, 0.2], [0.5, 0.2, 0.4], [0.0, 0.0, 0.0]])
+    got = N.combine("emb0", start, total, np.array([1, 2, 0]), 0.01)
+    assert np.allclose(got, [[1.5, 0.1, 0.2], [2.25, 0.1, 0.2], [3.0, 0.5, 0.5]])
+    # one shard's FTRL row: weight 0.2 after a squared gradient of 0.9 on top of 0.1
+    linear = N.combine("linear", np.array([[0.0, 0.0, 0.1]]), np.array([[0.2, 0.0, 0.9]]), np.array([1]), 0.01)
+    assert np.allclose(linear, [[0.2, -20.0, 1.0]])
+
+
 def test_auc_counts_ties_as_half(spark):
     df = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (0, 0.5)], "label int, probability double")
     row = T.auc_frame(df).first()
