@@ -290,18 +290,21 @@ def first_genre_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- examples
 
 
-def train_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN) -> DataFrame:
-    """Labelled point-in-time training examples of the run (positive users only)."""
-    o, s = _logs(spark, root)
-    windows.check()
-    return B.train_build(o, s, windows).examples
+def train_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN, out: str | None = None) -> DataFrame:
+    """Labelled point-in-time training examples of the run (positive users only).
 
+    Rejected lines and hours without a file are stored under ``out`` (a new folder in the shared work folder by default).
+    """
+    return RUN.run_split(*_logs(spark, root), windows, "train", out or run_dir(spark, "train_examples"))
 
-def test_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN) -> DataFrame:
-    """Labelled point-in-time test examples of the run (no user filter)."""
-    o, s = _logs(spark, root)
-    windows.check()
-    return B.test_build(o, s, windows).examples
+
+def test_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN, out: str | None = None) -> DataFrame:
+    """Labelled point-in-time test examples of the run (no user filter), with the same reports as the training examples."""
+    return RUN.run_split(*_logs(spark, root), windows, "test", out or run_dir(spark, "test_examples"))
+
+
+def _train_rows(spark: SparkSession, root: str) -> DataFrame:
+    return B.train_build(*_logs(spark, root), TWO_WEEK_RUN).examples
 
 
 def examples_from_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +321,7 @@ def positives_per_user(spark: SparkSession, root: str, windows: RunWindows = TWO
 
 def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` training examples in key order, ranked from 1."""
-    rows = train_examples(spark, root)
+    rows = _train_rows(spark, root)
     order = [F.col(c).asc_nulls_first() for c in ["user_id", "item_id"] +
              [c for c in EXAMPLE_COLUMNS if c not in ("user_id", "item_id")]]
     top = rows.orderBy(*order).limit(n)
@@ -328,7 +331,7 @@ def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def csv_line(spark: SparkSession, root: str) -> DataFrame:
     """Each training example rendered as one headerless CSV line."""
-    return train_examples(spark, root).select(CSV.csv_line())
+    return _train_rows(spark, root).select(CSV.csv_line())
 
 
 # ------------------------------------------------------------ example CSV
@@ -587,7 +590,7 @@ def example_backfill(spark: SparkSession, root: str, first_day: str = "20250310"
 def example_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Training examples written as a gzip CSV folder and read back by the scan rules."""
     folder = out or run_dir(spark, "example_csv_sink")
-    CSV.write_examples(train_examples(spark, root), folder)
+    CSV.write_examples(_train_rows(spark, root), folder)
     back = CSV.example_csv_scan(CSV.read_example_folder(spark, folder))
     return back.select(*EXAMPLE_COLUMNS)
 

@@ -8,7 +8,9 @@ Consecutive positions inside a group (the whole set, or one epoch of one
 shard) are assigned without a single-partition window: rows are spread over
 ``buckets`` hash buckets, each bucket is ranked on its own, and bucket
 offsets come from a prefix sum over the (groups x buckets) counts, a table
-whose size is set by the parameters, not by the data.
+whose size is set by the parameters, not by the data. A bucket is ranked in
+one task, so ``buckets`` also limits how many tasks can share the work; raise
+it on a cluster with more cores than that.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql.window import Window
 
 from feedprep.schema import LINE_KEY
 
+#: Hash buckets that a whole set is ranked in.
+BUCKETS = 4096
+
 
 def order_hash(seed: int, epoch: Column | int, key: list[str] = LINE_KEY) -> Column:
     """A reproducible pseudo-random sort key of a row in one epoch."""
@@ -32,7 +37,7 @@ def shard_of(seed: int, shards: int, key: list[str] = LINE_KEY) -> Column:
                   F.lit(shards)).cast("int")
 
 
-def positions(rows: DataFrame, group: list[str], sort_key: Column, buckets: int = 64,
+def positions(rows: DataFrame, group: list[str], sort_key: Column, buckets: int = BUCKETS,
               name: str = "position", key: list[str] = LINE_KEY) -> DataFrame:
     """Add ``name``: 1..n within each ``group`` in a reproducible pseudo-random order."""
     b = F.pmod(F.xxhash64(F.lit("bucket"), sort_key), F.lit(buckets)).cast("int")
@@ -47,7 +52,7 @@ def positions(rows: DataFrame, group: list[str], sort_key: Column, buckets: int
     return joined.withColumn(name, (F.col("_off") + F.col("_r")).cast("long")).drop("_b", "_h", "_r", "_off")
 
 
-def seeded_shuffle(rows: DataFrame, seed: int, epoch: int = 0, buckets: int = 64) -> DataFrame:
+def seeded_shuffle(rows: DataFrame, seed: int, epoch: int = 0, buckets: int = BUCKETS) -> DataFrame:
     """Add ``position``, a permutation of 1..N over the whole set for (seed, epoch)."""
     return positions(rows, [], order_hash(seed, epoch), buckets)
 
@@ -58,7 +63,7 @@ def epoch_repeat(rows: DataFrame, epochs: int) -> DataFrame:
 
 
 def minibatch_assign(rows: DataFrame, epochs: int, shards: int, batch_size: int, seed: int,
-                     buckets: int = 64) -> DataFrame:
+                     buckets: int = BUCKETS) -> DataFrame:
     """Repeat, shuffle per epoch, shard, and cut batches of ``batch_size`` per (epoch, shard).
 
     Adds ``epoch``, ``shard``, ``step`` (1-based position within the epoch

@@ -19,14 +19,14 @@ from __future__ import annotations
 import dataclasses
 import functools
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep.operators import extract
 from feedprep.plans.build import ExampleBuild, missing_hours, test_build, train_build
 from feedprep.schema import EXAMPLE_COLUMNS, EXAMPLE_FIELDS
-from feedprep.session import work_dir
+from feedprep.session import run_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour
 from feedprep.sources.log_files import import_logs
@@ -77,7 +77,7 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
                  windows: RunWindows, out: str, **options) -> RunResult:
     """Build, count and write both splits of one run under ``out``."""
     problems = windows.check()
-    o_parsed, s_parsed = parse_once(spark, outcome_lines, snapshot_lines, windows)
+    o_parsed, s_parsed = parse_once(outcome_lines, snapshot_lines, [windows.train, windows.test], windows.snapshot)
     shared = dict(options, outcome_parsed=o_parsed, snapshot_parsed=s_parsed)
     train = train_build(outcome_lines, snapshot_lines, windows, **shared)
     test = test_build(outcome_lines, snapshot_lines, windows, **shared)
@@ -89,14 +89,27 @@ def run_examples(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines:
     write_split_csv(typed, out)
     split_sizes_frame(spark, _sizes(observation)).write.mode("overwrite").parquet(f"{out}/split_sizes")
 
+    store_reports(o_parsed, s_parsed, {"outcomes": outcome_lines, "snapshots": snapshot_lines}, windows, out)
+    return RunResult(out, typed, _sizes(observation), problems)
+
+
+def store_reports(o_parsed: DataFrame, s_parsed: DataFrame, logs: dict[str, DataFrame], windows: RunWindows, out: str) -> None:
+    """Write the rejected lines with their reasons, and the hours without a file, under ``out``."""
     rejects = functools.reduce(DataFrame.unionByName, [
         o_parsed.where(F.col("reason").isNotNull()).select(*extract.REJECT_COLUMNS).withColumn("log", F.lit("outcomes")),
         s_parsed.where(F.col("reason").isNotNull()).select(*extract.REJECT_COLUMNS).withColumn("log", F.lit("snapshots")),
     ]).dropDuplicates(["log", "file_name", "line_no"])
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    logs = {"outcomes": outcome_lines, "snapshots": snapshot_lines}
-    missing_hours(spark, logs, windows.snapshot).write.mode("overwrite").parquet(f"{out}/missing_hours")
-    return RunResult(out, typed, _sizes(observation), problems)
+    missing_hours(o_parsed.sparkSession, logs, windows.snapshot).write.mode("overwrite").parquet(f"{out}/missing_hours")
+
+
+def run_split(outcome_lines: DataFrame, snapshot_lines: DataFrame, windows: RunWindows, split: str, out: str, **options) -> DataFrame:
+    """The examples of one split; its rejects and missing hours are stored under ``out`` from the same parse."""
+    windows.check()
+    hours, build = (windows.train, train_build) if split == "train" else (windows.test, test_build)
+    o_parsed, s_parsed = parse_once(outcome_lines, snapshot_lines, [hours], windows.snapshot)
+    store_reports(o_parsed, s_parsed, {"outcomes": outcome_lines, "snapshots": snapshot_lines}, windows, out)
+    return build(outcome_lines, snapshot_lines, windows, outcome_parsed=o_parsed, snapshot_parsed=s_parsed, **options).examples
 
 
 def run_from_files(spark: SparkSession, files: dict[str, DataFrame], windows: RunWindows, out: str) -> RunResult:
@@ -105,22 +118,25 @@ def run_from_files(spark: SparkSession, files: dict[str, DataFrame], windows: Ru
     return run_examples(spark, *(read_log(spark, f"{out}/logs", log) for log in ("outcomes", "snapshots")), windows, out)
 
 
-def parse_once(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: DataFrame,
-               windows: RunWindows) -> tuple[DataFrame, DataFrame]:
-    """Parse each log's lines of the run once and checkpoint them.
+def parse_once(outcome_lines: DataFrame, snapshot_lines: DataFrame, outcome_hours: list[HourRange],
+               snapshot_hours: HourRange) -> tuple[DataFrame, DataFrame]:
+    """Parse each log's lines of the given hours once and store them as Parquet in the shared work folder.
 
-    Both splits, the quarantine and the split counts read these checkpoints,
-    so no line is parsed twice. Valid rows keep their typed fields only; the
-    raw line is kept for rejects, which need it.
+    Splits, quarantine and split counts read these tables, so no line is parsed twice, and each reader scans only its
+    columns and hours. Valid rows keep their typed fields only; the raw line is kept for rejects, which need it.
     """
-    work_dir(spark)
-    hours = F.col("log_hour")
-    o = extract.parse_outcomes(outcome_lines.where(windows.train.contains(hours) | windows.test.contains(hours)))
-    s = extract.parse_snapshots(snapshot_lines.where(windows.snapshot.contains(hours)))
+    hour = F.col("log_hour")
+    wanted = functools.reduce(Column.__or__, [hours.contains(hour) for hours in outcome_hours])
+    return (_stored(extract.parse_outcomes(outcome_lines.where(wanted)), "parsed-outcomes"),
+            _stored(extract.parse_snapshots(snapshot_lines.where(snapshot_hours.contains(hour))), "parsed-snapshots"))
+
+
+def _stored(parsed: DataFrame, name: str) -> DataFrame:
+    spark = parsed.sparkSession
     keep_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    o = o.select(*[keep_line if c == "line" else c for c in o.columns]).checkpoint(eager=True)
-    s = s.select(*[keep_line if c == "line" else c for c in s.columns]).checkpoint(eager=True)
-    return o, s
+    path = run_dir(spark, name)
+    parsed.select(*[keep_line if c == "line" else c for c in parsed.columns]).write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def split_sizes_frame(spark: SparkSession, sizes: dict[str, tuple[int, int]]) -> DataFrame:
@@ -158,7 +174,7 @@ def backfill(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: Data
     span = RunWindows(end_time=last.end_time, hours=int(last.snapshot.last.timestamp() // 3600
                       - first.snapshot.first.timestamp() // 3600), test_time=last.test_time, test_hours=1)
     # The runs overlap; every line of the whole span is parsed once and shared.
-    o_parsed, s_parsed = parse_once(spark, outcome_lines, snapshot_lines, span)
+    o_parsed, s_parsed = parse_once(outcome_lines, snapshot_lines, [span.train, span.test], span.snapshot)
     shared = dict(options, outcome_parsed=o_parsed, snapshot_parsed=s_parsed)
     for hour in test_hours:
         windows = daily_windows(hour)

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     # rows that hold whole files reach Python workers a few at a time
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # the default timestamp encoding has no statistics, so a filter on hours could not skip row groups
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # from_json returns the fields it could read when another field has the wrong type
     "spark.sql.json.enablePartialResults": "true",
     # an object that repeats a key is still well-formed; the last value counts
