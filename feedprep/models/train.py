@@ -36,6 +36,8 @@ from feedprep.session import path_exists
 CHANGE_SCHEMA = "shard int, block string, key bigint, start array<double>, change array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
 MAX_BROADCAST_VALUES = 60_000_000
+# Rows that are scored together.
+SCORE_ROWS = 1024
 
 
 @dataclasses.dataclass(frozen=True)
@@ -340,8 +342,12 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            table = pa.Table.from_batches([rb])
-            logit, _ = m.logits(_batch(table, numerics))
+            table, logits = pa.Table.from_batches([rb]), []
+            for first in range(0, rb.num_rows, SCORE_ROWS):
+                # matrix products round differently for other numbers of rows, so the last block is filled up
+                rows = np.minimum(np.arange(first, first + SCORE_ROWS), rb.num_rows - 1)
+                logits.append(m.logits(_batch(table.take(pa.array(rows)), numerics))[0])
+            logit = np.concatenate(logits)[:rb.num_rows]
             p = np.clip(sigmoid(logit), tiny, 1.0 - 2.0 ** -53)
             yield pa.RecordBatch.from_pydict({
                 "file_name": rb.column("file_name"), "line_no": rb.column("line_no"),
