@@ -5,6 +5,10 @@ balanced and close vectors differ in few. Several rotations from different start
 into chunks, and each chunk is the key of a hash table (a multi-index over Hamming space): vectors that share a chunk in
 any table are compared by the cosine of their original components. A pair is counted in the first table it shares.
 
+How many tables that takes depends on the vectors: where they have few components or a strong common direction, two at the
+threshold are far apart once centred. So the share of such pairs that the tables find is measured on the fitting sample, and
+rotations are added, then chunks shortened, until it reaches a goal. A chunk of no bits holds every pair.
+
 A table's bucket of more than ``tile`` vectors is dealt into tiles and compared tile by tile, so a crowded bucket
 spreads over tasks and none of its pairs is lost.
 """
@@ -23,33 +27,65 @@ from feedprep.llm.tables import join_results, saved
 from feedprep.llm.vectors import matrix, read_embeddings, sample, usable
 
 
-def learn_rotations(vectors: np.ndarray, count: int, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The centre of unit vectors and ``count`` matrices that turn a centred vector into one whose signs are its code."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def learn_rotations(unit: np.ndarray, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The centre of unit vectors, and matrices without end that turn a centred vector into one whose signs are its code."""
     centre = unit.mean(axis=0)
     _, _, axes = np.linalg.svd((unit - centre).T @ (unit - centre))
     projected = (unit - centre) @ axes.T
-    rng, turns = np.random.default_rng(seed), []
-    for _ in range(count):
-        turn, _ = np.linalg.qr(rng.standard_normal((len(centre), len(centre))))
-        for _ in range(rounds):
-            u, _, v = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ projected)
-            turn = (u @ v).T
-        turns.append(axes.T @ turn)
-    return centre, np.array(turns)
+    rng = np.random.default_rng(seed)
+
+    def turns() -> Iterator[np.ndarray]:
+        while True:
+            turn, _ = np.linalg.qr(rng.standard_normal((len(centre), len(centre))))
+            for _ in range(rounds):
+                u, _, v = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ projected)
+                turn = (u @ v).T
+            yield axes.T @ turn
+    return centre, turns()
+
 
+def pairs_at(unit: np.ndarray, threshold: float, count: int = 4096, seed: int = 6) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs whose cosine is the threshold: sample vectors turned towards others of the sample, and in any direction."""
+    rng, pairs = np.random.default_rng(seed), []
+    x = unit[rng.integers(len(unit), size=count)]
+    for towards in (unit[rng.integers(len(unit), size=count)], rng.standard_normal(x.shape)):
+        side = towards - (towards * x).sum(axis=1, keepdims=True) * x
+        length = np.linalg.norm(side, axis=1, keepdims=True)
+        apart = length[:, 0] > 1e-6
+        pairs.append((x[apart], threshold * x[apart] + np.sqrt(1 - threshold ** 2) * side[apart] / length[apart]))
+    return pairs
 
-def _coded(centre: np.ndarray, turns: np.ndarray, chunk_bits: int):
+
+def _chunks(centred: np.ndarray, turns: np.ndarray, bits: int) -> np.ndarray:
+    weights, starts = 1 << np.arange(bits), range(0, centred.shape[1] - bits + 1, bits) if bits else [0]
+    return np.stack([(signs[:, at:at + bits] > 0) @ weights for signs in (centred @ turn for turn in turns) for at in starts], axis=1).astype(np.int16)
+
+
+def choose_tables(vectors: np.ndarray, threshold: float, recall: float, rotations: int, chunk_bits: int, most_tables: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centre, rotations and bits a chunk with which at least ``recall`` of the pairs at the threshold share a chunk."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    centre, fresh = learn_rotations(unit)
+    pairs, turns, width = pairs_at(unit, threshold), [], len(centre)
+    for bits in range(min(chunk_bits, width, 15), 0, -2):
+        found = [np.zeros(len(a), dtype=bool) for a, _ in pairs]
+        for used in range(1, max(rotations, most_tables // (width // bits)) + 1):
+            if used > len(turns):
+                turns.append(next(fresh))
+            for hit, (a, b) in zip(found, pairs, strict=True):
+                hit |= (_chunks(a - centre, turns[used - 1:used], bits) == _chunks(b - centre, turns[used - 1:used], bits)).any(axis=1)
+            if used >= rotations and all(hit.sum() >= recall * len(hit) for hit in found):
+                return centre, np.array(turns[:used]), bits
+    return centre, np.eye(width)[None], 0
+
+
+def _coded(centre: np.ndarray, turns: np.ndarray, bits: int):
     width = len(centre)
-    bits = min(chunk_bits, width, 15)
-    weights = 1 << np.arange(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch.column("vector"), width)
             x = x / np.linalg.norm(x, axis=1, keepdims=True) - centre
-            codes = [((x @ turn)[:, at:at + bits] > 0) @ weights for turn in turns for at in range(0, width - bits + 1, bits)]
-            codes = np.stack(codes, axis=1).astype(np.int16)
+            codes = _chunks(x, turns, bits)
             ends = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes.ravel()))], ["id", "vector", "codes"])
     return run
@@ -70,9 +106,12 @@ def _linked(width: int, threshold: float):
                 i, j = i + a, j + a
                 # two tiles that meet are each compared within themselves elsewhere
                 right = (tile[i] != tile[j]) | (tile[a] == tile[a:b]).all()
-                if number[a]:
-                    right &= ~(codes[i, :number[a]] == codes[j, :number[a]]).any(axis=1)
                 i, j = i[right], j[right]
+                for earlier in range(number[a]):
+                    if not len(i):
+                        break
+                    fresh = codes[i, earlier] != codes[j, earlier]
+                    i, j = i[fresh], j[fresh]
                 np.add.at(links, i, 1)
                 np.add.at(links, j, 1)
                 groups.join(i, j)
@@ -82,16 +121,18 @@ def _linked(width: int, threshold: float):
 
 
 def link_vectors(rows: DataFrame, width: int, threshold: float = 0.95, rotations: int = 3, chunk_bits: int = 12, tile: int = 2048,
-                 fit_rows: int = 20_000) -> DataFrame:
+                 fit_rows: int = 20_000, recall: float = 0.99, most_tables: int = 64) -> DataFrame:
     """``a``, ``links``, ``b``: parts of the number of vectors that vector ``a`` is linked with, and one link of its group.
 
-    The rotations are learned from at most ``fit_rows`` vectors; every vector is indexed. With 64 components, 3 rotations
-    and 12-bit chunks there are 15 tables: a pair at cosine 0.95 shares a chunk with a probability of over 0.99, a closer
-    pair almost surely. For corpora of billions raise ``chunk_bits`` with the logarithm of their size, and ``rotations``.
+    The rotations are learned from at most ``fit_rows`` vectors; every vector is indexed. ``rotations`` is their least
+    number. More are added until ``recall`` of the sample's pairs at the threshold share a chunk; closer pairs do so more
+    surely. If ``most_tables`` tables do not reach that, chunks get shorter, which costs comparisons, down to comparing all
+    vectors with all. With 64 components around zero, 3 rotations and 12-bit chunks (15 tables) are enough. For corpora of
+    billions raise ``chunk_bits`` with the logarithm of their size, and ``most_tables``.
     """
-    centre, turns = learn_rotations(sample(rows, fit_rows), rotations)
+    centre, turns, bits = choose_tables(sample(rows, fit_rows), threshold, recall, rotations, chunk_bits, most_tables)
     element = rows.schema["vector"].dataType.simpleString()
-    coded = rows.mapInArrow(_coded(centre, turns, chunk_bits), f"id long, vector {element}, codes array<smallint>")
+    coded = rows.mapInArrow(_coded(centre, turns, bits), f"id long, vector {element}, codes array<smallint>")
     coded = saved(coded, "vector-codes")
     chunks = coded.select("id", F.posexplode("codes").alias("table", "chunk")).select("table", "chunk")
     crowded = chunks.groupBy("table", "chunk").count().where(F.col("count") > tile).select("table", "chunk", F.ceil(F.col("count") / tile).cast("int").alias("tiles"))

@@ -181,6 +181,24 @@ def test_vector_links_equal_brute_force(vectors):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i in range(2000, 2005))
 
 
+@pytest.mark.parametrize(("width", "common"), [(64, 0.9), (16, 0.0)])
+def test_vector_links_are_found_off_centre_and_with_few_components(spark, width, common):
+    rng = np.random.default_rng(3)
+
+    def directions():
+        x = rng.standard_normal((700, width))
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    one, turned = directions(), 1 - 0.045 / (1 - common ** 2)  # the two of a pair have a cosine of about 0.955
+    x = np.sqrt(1 - common ** 2) * np.concatenate([one, turned * one + np.sqrt(1 - turned ** 2) * directions()])
+    x[:, 0] += common
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = binary_codes.similar_groups(table).agg(F.sum("n_links")).first()[0]
+    assert links > 600 and 0.98 * links <= found <= links
+
+
 def test_nearest_vectors_reach_nine_tenths_recall(vectors):
     x, table = vectors
     found = prefix_forest.nearest(table, F.col("id") % 20 == 0, k=10, block=300, query_block=20).toPandas()
