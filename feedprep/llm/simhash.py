@@ -111,30 +111,40 @@ def close_fingerprints(prints: DataFrame, radius: int = 3, tile: int = 16384) ->
     return dealt.groupBy("_low", "_high").applyInPandas(_close_pairs(radius), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``fingerprint``, ``component`` (a fingerprint that names the group) and ``component_id`` of each row."""
+    prints = saved(fingerprints(docs, shingle, id_column, text_column), "document-fingerprints")
+    groups = components(close_fingerprints(prints, radius)).select(F.col("node").alias("fingerprint"), "component")
+    least = (prints.groupBy("fingerprint").agg(F.min("id").alias("id")).join(groups, "fingerprint", "left")
+             .withColumn("component", F.coalesce("component", "fingerprint")))
+    named = least.join(least.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "component", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column``, ``fingerprint`` (long) and ``component_id``, the smallest id among all texts reachable by links.
 
     Null and empty texts share fingerprint zero and are linked like any other. Rows that repeat an id keep one row each.
     """
-    prints = saved(fingerprints(docs, shingle, id_column, text_column), "document-fingerprints")
-    groups = components(close_fingerprints(prints, radius)).select(F.col("node").alias("fingerprint"), "component")
-    least = (prints.groupBy("fingerprint").agg(F.min("id").alias("id")).join(groups, "fingerprint", "left")
-             .withColumn("component", F.coalesce("component", "fingerprint")))
-    named = least.join(least.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius, id_column, text_column).select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with only the first document (by id) of each near-duplicate group, once.
 
-    A row without an id cannot stand for a group; such rows all stay.
+    Different texts under one id are told apart by their fingerprints, so each can be first in its own group. A row
+    without an id cannot stand for a group; such rows all stay.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_column, text_column)
-    first = groups.where(F.col(id_column) == F.col("component_id")).groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("rows"))
+    groups = saved(_grouped(docs, shingle, radius, id_column, text_column), "document-groups")
+    first = groups.where("id = component_id").groupBy("id", "component").agg(F.min("fingerprint").alias("fingerprint")).select("id", "fingerprint")
+    shared = groups.where("id is not null").groupBy("id").count().where("count > 1").select("id")
     packed = docs.select(F.col(id_column).alias("id"), F.struct(*docs.columns).alias("others"))
-    found = join_results(packed, first, "group-firsts", "id", "inner")
-    kept = found.where("rows = 1").select("others.*").union(found.where("rows > 1").dropDuplicates(["id"]).select("others.*"))
-    return kept.union(docs.where(F.col(id_column).isNull()))
+    kept = join_results(packed, first.join(shared, "id", "left_anti").select("id"), "group-firsts", "id", "inner").select("others.*")
+    # only rows that share an id need their fingerprint to be recognised
+    several = join_results(packed, shared, "shared-ids", "id", "inner").select("others", F.col("others")[text_column].alias("text"))
+    several = fingerprints(several, shingle, "others", "text").select(F.col("id")[id_column].alias("id"), "fingerprint", F.col("id").alias("others"))
+    several = several.join(first, ["id", "fingerprint"], "left_semi").dropDuplicates(["id", "fingerprint"]).select("others.*")
+    return kept.union(several).union(docs.where(F.col(id_column).isNull()))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

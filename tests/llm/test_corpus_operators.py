@@ -91,6 +91,14 @@ def test_simhash_groups_equal_brute_force(docs):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group.values()))
 
 
+def test_different_texts_under_one_id_are_each_judged_in_their_own_group(spark):
+    one, two, three = ("ba bo bu ib babo", "ke ki ska ok keki", "um am im om umam")
+    rows = [(1, one), (5, two), (5, three), (5, three), (5, one), (7, two), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each_group(docs).collect()]
+    assert collections.Counter(kept) == collections.Counter([(1, one), (5, two), (5, three), (None, one)])
+
+
 def test_pieces_equal_the_library(docs):
     model = pieces.read_model()
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
