@@ -1,14 +1,14 @@
-"""Removal of long byte strings that occur more than once in a corpus, by suffix sorting with prefix doubling.
+"""Removal of long byte strings that occur more than once in a corpus, by prefix doubling at content-chosen positions.
 
-Sorting every byte position of a large corpus would move many times its size. Positions are therefore sampled by content:
+Ranking every byte position of a large corpus would move many times its size. Positions are therefore sampled by content:
 the anchor of a window is the position, among its first ``reach`` ones, whose next few bytes have the smallest hash. Equal
-windows have the same anchor at the same distance, so only anchors need sorting. Each anchor stands for the run of window
+windows have the same anchor at the same distance, so only anchors need ranks. Each anchor stands for the run of window
 starts that it serves.
 
-1. Anchors are sorted by the rank of their first bytes. Those with a rank of their own drop out; the others are ranked
-   anew by (rank, name of the bytes at the next offset), which doubles the compared length, until it covers what all
-   windows of the run have in common.
-2. Runs that are equal as a whole are repeated as a whole. Where runs of equal rank differ, at the edges of a match, one
+1. A rank is a hash: equal for equal bytes, in no order. Anchors are grouped by the rank of their first bytes. Those with
+   a rank of their own drop out; the others are ranked anew by (rank, name of the bytes at the next offset), which doubles
+   the compared length, until it covers what all windows of the run have in common.
+2. Runs that are equal as a whole, by a hash of all their bytes, are repeated as a whole. Where runs of equal rank differ, at the edges of a match, one
    of each kind is read again and its windows are compared one by one.
 """
 
