@@ -1,8 +1,8 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
-The terms of a text describe how it is written, not what about: the case of each word and the signs at its ends, how
-often a word repeats the one before, the share of distinct words, and the length. A singular value decomposition of the
-labelled texts' term table gives the latent space. Every document is compared with all labelled vectors, in blocks, by
+Half the weight of a text's terms is its words, hashed without case and signs at their ends. The other half is how it is
+written: the case of each word and the signs at its ends, how often a word repeats the one before, the share of distinct
+words, and the length. The leading singular directions of the labelled texts' term table give the latent space. Every document is compared with all labelled vectors, in blocks, by
 exact cosine; the labels of the nearest ones are averaged with weights that grow with their similarity.
 """
 
@@ -19,7 +19,10 @@ from feedprep.llm.tables import held_out, read_documents
 
 _SIGNS = 129  # an ASCII sign by its code, or 128 for a letter, digit or other character
 _SHAPES = 3 * 2 * _SIGNS
-TERMS = _SHAPES + 2 + 8 + 24
+_FORMS = _SHAPES + 2 + 8 + 24
+_WORDS = 1024
+TERMS = _FORMS + _WORDS
+_ROWS = 1000  # texts whose terms are held at a time
 
 
 def term_counts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -39,7 +42,7 @@ def term_counts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     word = SliceHashes(BYTE_SYMBOLS[data])(start, end)
     again = np.zeros(len(word), dtype=bool)
     again[1:] = (word[1:] == word[:-1]) & (text[1:] == text[:-1])
-    counts = np.bincount(text * TERMS + shape, minlength=n * TERMS).reshape(n, TERMS).astype(np.float64)
+    counts = np.bincount(text * _FORMS + shape, minlength=n * _FORMS).reshape(n, _FORMS).astype(np.float64)
     rows = np.arange(n)
     counts[:, _SHAPES] = np.bincount(text, weights=again, minlength=n)
     counts[:, _SHAPES + 1] = n_words - counts[:, _SHAPES]
@@ -49,7 +52,11 @@ def term_counts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     distinct = np.bincount(text[order], weights=new, minlength=n) / np.maximum(n_words, 1)
     counts[rows, _SHAPES + 2 + np.minimum((distinct * 8).astype(int), 7)] += n_words
     counts[rows, _SHAPES + 10 + np.minimum(np.log2(n_words + 1).astype(int), 23)] += np.maximum(n_words / 4, 1)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+    inner = start + ~plain[start]
+    same = SliceHashes(BYTE_SYMBOLS[data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)])(inner, np.maximum(end - ~plain[end - 1], inner))
+    words = np.bincount(text * _WORDS + (same % np.uint64(_WORDS)).astype(np.int64), minlength=n * _WORDS).reshape(n, _WORDS)
+    terms = np.hstack([counts / counts.sum(axis=1, keepdims=True), words / np.maximum(n_words, 1)[:, None]])
+    return np.sqrt(terms / terms.sum(axis=1, keepdims=True))
 
 
 def _terms(batch: pa.RecordBatch, row: int, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
@@ -62,8 +69,8 @@ class NeighbourVote:
     """Labelled vectors in a latent space of ``rank`` directions."""
 
     def __init__(self, terms: np.ndarray, labels: np.ndarray, rank: int = 32, k: int = 15):
-        _, _, axes = np.linalg.svd(terms, full_matrices=False)
-        self.axes, self.labels, self.k = axes[:rank].T.astype(np.float32), labels.astype(np.float32), min(k, len(labels))
+        _, axes = np.linalg.eigh(terms.T @ terms)  # the right singular vectors, the leading ones last
+        self.axes, self.labels, self.k = axes[:, -min(rank, len(terms)):].astype(np.float32), labels.astype(np.float32), min(k, len(labels))
         self.vectors = self.place(terms)
 
     def place(self, terms: np.ndarray) -> np.ndarray:
@@ -103,7 +110,9 @@ def score_quality(docs: DataFrame, vote: NeighbourVote | None, text_column: str
         return packed.select("others.*", F.lit(0.5).alias("score"))
 
     def work(batch: pa.RecordBatch, row: int, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("others").slice(row, len(at) - 1), pa.array(vote(term_counts(data, at)))], ["others", "score"])
+        parts = [at[i:i + _ROWS + 1] for i in range(0, len(at) - 1, _ROWS)]
+        scores = np.concatenate([vote(term_counts(data[part[0]:part[-1]], part - part[0])) for part in parts])
+        return pa.RecordBatch.from_arrays([batch.column("others").slice(row, len(at) - 1), pa.array(scores)], ["others", "score"])
 
     scored = packed.mapInArrow(repeats.map_blocks(work), f"others {packed.schema['others'].dataType.simpleString()}, score double")
     return scored.select("others.*", "score")

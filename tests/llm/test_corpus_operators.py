@@ -169,6 +169,16 @@ def test_quality_votes_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.5) == bool(q) for i, _, q in rows[300:]]) > 0.95
 
 
+def test_quality_that_shows_only_in_wording_is_learned(spark):
+    rng = random.Random(5)
+    words = [["mu", "lolo", "tre", "fafu,", "onna."], ["ba", "keki", "ska", "bobu,", "ibba."]]  # made up, of the same form
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=rng.randint(20, 90))), i % 2) for i in range(400)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows[:300]], "doc_id long, quality int")
+    scores = dict(quality.score_quality(docs, quality.fit_on_sample(docs, labels)).select("doc_id", "score").collect())
+    assert np.mean([(scores[i] >= 0.5) == bool(q) for i, _, q in rows[300:]]) > 0.95
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(0)
