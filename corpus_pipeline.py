@@ -26,7 +26,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language (null texts and texts without letters too); fill in a missing ``lang``."""
     use_small_batches(spark)
-    found = language.label_languages(docs, language.fit_on_sample(docs), keep=tuple(docs.columns))
+    found = language.label_languages(docs, language.fit_on_sample(docs), keep=tuple(docs.columns), reject_unknown=True)
     clear = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE))
     return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

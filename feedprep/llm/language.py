@@ -5,6 +5,9 @@ lexicon). Their weights, and those of the transitions from one word's language t
 Forward-backward then gives each word of a text a probability for each language, so text that switches between languages
 is labelled word by word. A document's language is the one with the largest share of its words.
 
+The shares always add up to 1 over the learned languages. Whether a text is in any of them at all is judged apart, by how
+often its letters stand between the same neighbours in the sample.
+
 Chains are at most ``CHAIN`` words long; a longer text is several chains. The model is fitted on a bounded sample whose
 chains are spliced from pieces of different documents, which shows it how languages alternate.
 """
@@ -28,6 +31,50 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+#: A text is in no learned language if its letters are less likely than usual by this much (mean natural logarithm).
+UNUSUAL = 1.25
+#: Each text counts as if it had so many letters of usual likelihood besides its own, so that a few odd words do not decide.
+_USUAL_LETTERS = 100
+
+
+def _letters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of a letter, a number for it with its neighbours, and its text; case and signs make no difference."""
+    folded = data.copy()
+    folded[1:][(data[:-1] == 0xC3) & (data[1:] <= 0x9E)] += 32
+    folded = _LOWER[folded].astype(np.uint64)
+    letter = (folded >= 97) & (folded <= 122) | (folded >= 128)
+    folded = np.pad(folded * letter, 1)
+    triple = (folded[:-2] << np.uint64(16) | folded[1:-1] << np.uint64(8) | folded[2:])[letter]
+    return (scramble(triple) % np.uint64(_TABLE)).astype(np.int64), np.repeat(np.arange(len(at) - 1), np.diff(at))[letter]
+
+
+class Spelling:
+    """How likely each letter is between its neighbours in a sample of texts, and how unlikely a text's letters may be."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray):
+        triple, text = _letters(data, at)
+        counts = [np.bincount(triple[text % 2 == half], minlength=_TABLE) for half in (0, 1)]
+        # each half is judged by the other one, as new texts are
+        sums, n = np.zeros(len(at) - 1), np.bincount(text, minlength=len(at) - 1)
+        for half in (0, 1):
+            sums[half::2] = np.bincount(text, weights=self._logs(counts[1 - half])[triple], minlength=len(at) - 1)[half::2]
+        self.logs, sums, n = self._logs(counts[0] + counts[1]).astype(np.float32), sums[n > 0], n[n > 0]
+        self.usual = float(np.median(sums / n)) if len(n) else 0.0
+        self.least = min(self.usual - UNUSUAL, float(np.quantile(self._mean(sums, n), 0.01)) if len(n) else 0.0)
+
+    @staticmethod
+    def _logs(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + 0.5) / (counts.sum() + 0.5 * _TABLE))
+
+    def _mean(self, sums: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (sums + _USUAL_LETTERS * self.usual) / (n + _USUAL_LETTERS)
+
+    def knows(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each text, whether its letters are about as likely as in the sample."""
+        triple, text = _letters(data, at)
+        return self._mean(np.bincount(text, weights=self.logs[triple], minlength=len(at) - 1), np.bincount(text, minlength=len(at) - 1)) >= self.least
+
+
 @dataclass
 class LanguageModel:
     """``weights``: feature by language; ``moves``: log score of one word's language after another's."""
@@ -35,6 +82,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     moves: np.ndarray
+    spelling: Spelling | None = None
 
 
 def distinct_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +156,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 25, rate: float = 0.5
     order, _ = repeats.expand(cuts[piece], cuts[piece + 1] - 1)
     features, owner, number = distinct_words(data, start, end)
     number, truth, n = number[order], truth[order], int(owner.max(initial=-1)) + 1
-    model = LanguageModel(languages, np.zeros((_TABLE, len(languages))), np.zeros((len(languages),) * 2))
+    model = LanguageModel(languages, np.zeros((_TABLE, len(languages))), np.zeros((len(languages),) * 2), Spelling(data, at))
     if not len(truth) or len(languages) < 2:
         return model
     chains = _chains(np.array([0, len(truth)]))
@@ -148,7 +196,7 @@ def fit_on_sample(docs: DataFrame, sample_docs: int = 600, id_column: str = "doc
     return fit([t for _, t, _ in sample], [c for *_, c in sample])
 
 
-def _label(model: LanguageModel):
+def _label(model: LanguageModel, judged: bool):
     weights, k = model.weights.astype(np.float32), len(model.languages)
 
     def work(batch: pa.RecordBatch, row: int, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
@@ -169,23 +217,25 @@ def _label(model: LanguageModel):
         runs = pa.StructArray.from_arrays([pa.array((first - first_word[text[first]]).astype(np.int32)), pa.array(best[first].astype(np.int32))], ["first_word", "language"])
         return pa.RecordBatch.from_arrays([
             batch.column("others").slice(row, n), pa.ListArray.from_arrays(pa.array((np.arange(n + 1) * k).astype(np.int32)), pa.array(shares.ravel())),
-            pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(n + 1)).astype(np.int32)), runs)], ["others", "shares", "runs"])
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(n + 1)).astype(np.int32)), runs),
+            pa.array(model.spelling.knows(data, at) if judged else np.ones(n, dtype=bool))], ["others", "shares", "runs", "known"])
     return repeats.map_blocks(work)
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",), reject_unknown: bool = False) -> DataFrame:
     """The ``keep`` columns with ``lang_pred``, its share ``score``, and ``runs``: where each run of one language begins.
 
     ``runs`` holds the number of a run's first word and its language. A null text, or one without letters, is ``und``
-    with score 0, as is every text if the model was fitted on nothing.
+    with score 0, as is every text if the model was fitted on nothing. With ``reject_unknown`` so is a text whose spelling is
+    that of no learned language.
     """
     names = F.array(*[F.lit(name) for name in model.languages]) if model.languages else None
     packed = docs.select(F.struct(*keep, F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letters")).alias("others"), F.col(text_column).alias("text"))
     kept = [F.col("others")[c].alias(c) for c in keep]
     if names is None:
         return packed.select(*kept, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.expr("cast(array() as array<struct<first_word:int,lang:string>>)").alias("runs"))
-    schema = f"others {packed.schema['others'].dataType.simpleString()}, shares array<double>, runs array<struct<first_word:int,language:int>>"
-    found, known = packed.mapInArrow(_label(model), schema), F.col("others")["_letters"]
+    schema = f"others {packed.schema['others'].dataType.simpleString()}, shares array<double>, runs array<struct<first_word:int,language:int>>, known boolean"
+    found, known = packed.mapInArrow(_label(model, reject_unknown), schema), F.col("others")["_letters"] & F.col("known")
     best = F.array_max("shares")
     return found.select(*kept, F.when(known, F.get(names, (F.array_position("shares", best) - 1).cast("int"))).otherwise("und").alias("lang_pred"),
                         F.when(known, F.least(best, F.lit(1.0))).otherwise(0.0).alias("score"),

@@ -156,6 +156,14 @@ def test_languages_of_documents_and_of_switching_words(spark, docs):
     assert [tuple(r) for r in language.label_languages(mixed, model).first()["runs"]] == [(0, "xx"), (6, "yy")]
 
 
+def test_texts_in_an_unknown_language_are_dropped(spark, docs):
+    rng = random.Random(6)
+    other = [" ".join("".join(rng.choices(["mu", "lor", "ten", "fa"], k=3)) for _ in range(80)) for _ in range(20)]  # made up
+    strange = spark.createDataFrame([(1000 + i, t, None, "s1", None, "") for i, t in enumerate(other)], SCHEMA)
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs.union(strange), "").collect()}
+    assert kept == {r["doc_id"] for r in docs.collect() if re.search("[a-z]", r["text"] or "")}
+
+
 def test_quality_votes_on_held_out_texts(spark):
     rng = random.Random(2)
     def good():
