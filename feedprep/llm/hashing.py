@@ -71,9 +71,13 @@ def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = 1_000_000
         first = last
 
 
-def text_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of several texts: start and end byte of each word, and the number of the first word of each text."""
-    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+def text_words(data: np.ndarray, at: np.ndarray, solid: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of several texts: start and end byte of each word, and the number of the first word of each text.
+
+    ``solid`` marks the bytes that belong to words; by default all but white space.
+    """
+    if solid is None:
+        solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     before = np.zeros(len(data), dtype=bool)
     before[1:] = solid[:-1]
     before[at[:-1][at[:-1] < len(data)]] = False

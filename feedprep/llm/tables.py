@@ -23,6 +23,13 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with only the letters A to Z in lower case."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    only_ascii = F.octet_length(text) == F.length(text)  # then the faster function does the same
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps and lost executors need not redo it."""
     return saved_with_size(df, name)[0]
