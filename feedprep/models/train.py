@@ -1,39 +1,42 @@
-"""Training the linear + neural classifier as Spark jobs, one round per epoch.
-
-Iterative parameter mixing: every epoch the examples are shuffled by a seeded
-hash, split into shards, and each shard's mini-batches stream in order
-through one ``mapInArrow`` task that holds a copy of the parameters. Each
-task emits the parameter rows it changed; Spark adds up the changes of every
-row in shard order, and the result is written as that epoch's checkpoint
-(a Parquet table in the shared work folder), which cuts the lineage. The
-next epoch broadcasts the combined parameters. The number of shards is a
-setting, never derived from the data: a large run raises it to use more tasks. Examples never reach the
-driver; only the parameters do, and their size is bounded by the feature
-spec (bucket counts and layer sizes), never by the data.
-
-A run resumes from its last complete checkpoint: epochs already written are
-skipped, and because shuffling and sharding depend only on the seed and the
-epoch, a resumed run computes exactly what an uninterrupted one would.
+"""Training the linear + neural classifier as Spark jobs, one per epoch.
+
+Every step of the optimisers covers one mini-batch of the whole training set, however many tasks share the work. An epoch
+is a barrier stage: its tasks run side by side, each computes the gradients of its part of the mini-batch, they exchange
+them (``BarrierTaskContext.allGather``), and each applies the sum to its own copy of the parameters. So the copies stay
+equal, and one task or many give the same model within rounding. At the end of an epoch each task writes its part of the
+parameters, and that table in the shared work folder is the epoch's checkpoint.
+
+The training rows are stored once in a compact form with a random position; every epoch visits the positions in another
+order. Examples never reach the driver; only the parameters do, and their number is bounded by the feature spec (bucket
+counts and layer sizes), never by the data.
+
+A run resumes from its last complete checkpoint: epochs already written are skipped, and because the order of the rows
+depends only on the seed and the epoch, a resumed run computes what an uninterrupted one would. Barrier stages need a free
+core for every task at once, and clusters without dynamic allocation.
 """
 
 from __future__ import annotations
 
+import base64
 import dataclasses
 import json
+import math
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from feedprep.models.numerics import ShardModel, combine, initial_dense, sigmoid
+from feedprep.models.numerics import FTRL_INITIAL, RankingModel, added, initial_dense, sigmoid
 from feedprep.operators import batching as BT
 from feedprep.operators import encoders as E
+from feedprep.operators.ordering import with_sums_before
 from feedprep.session import path_exists
 
-CHANGE_SCHEMA = "shard int, block string, key bigint, start array<double>, change array<double>"
+PARAMETER_SCHEMA = "block string, key bigint, values array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
 MAX_BROADCAST_VALUES = 60_000_000
 # Rows that are scored together.
@@ -46,9 +49,10 @@ class FitSettings:
     network: bool = True
     epochs: int = 10
     batch_size: int = 5120
-    # Training tasks that run side by side in an epoch. Each takes an equal part of every mini-batch, so the number of
-    # steps in an epoch does not depend on it.
-    shards: int = 4
+    # Tasks share a mini-batch only if each gets this many rows: an exchange of gradients takes about a second, in which a
+    # task works through some 30,000 rows. More data than one task can train on calls for larger mini-batches, and gets
+    # more tasks with them. The model does not depend on their number.
+    rows_per_task: int = 16384
     seed: int = 7
     linear_rate: float = 0.01
     network_rate: float = 0.001
@@ -74,18 +78,21 @@ def param_bound(spec: E.FeatureSpec, settings: FitSettings) -> int:
     return 3 * (dense + emb) + 3 * (spec.wide_width + 1)
 
 
-def training_rows(encoded: DataFrame) -> DataFrame:
-    """The columns the trainer reads from an encoded example table."""
-    return encoded.select("file_name", "line_no", "label", "wide_slots", "dense_part",
-                          "id_buckets", "embedding_part")
-
-
 def encode_for_model(examples: DataFrame, spec: E.FeatureSpec = E.SONG_FEED,
                      keep: list[str] = ("file_name", "line_no")) -> DataFrame:
     """Wide slots, dense part, id buckets and starting embeddings of each example."""
     return E.encode(examples, spec, keep=list(keep))
 
 
+def training_rows(encoded: DataFrame, seed: int, key: list[str]) -> DataFrame:
+    """What the trainer keeps of encoded examples: a random ``position`` from 0, and only the dense values that are not zero."""
+    places = F.filter(F.sequence(F.lit(0), F.size("dense_part") - 1), lambda i: F.col("dense_part")[i] != 0)
+    rows = encoded.select(*key, F.col("label").cast("int").alias("label"), "wide_slots", places.alias("dense_at"),
+                          F.filter("dense_part", lambda x: x != 0).alias("dense_value"), "id_buckets")
+    placed = BT.positions(rows, [], BT.order_hash(seed, 0, key), key=key)
+    return placed.withColumn("position", F.col("position") - 1).drop(*key)
+
+
 # ------------------------------------------------------------ arrow batches
 
 
@@ -106,70 +113,64 @@ def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _batch(table: pa.Table, settings: dict) -> dict:
-    dims = settings["embedding_dims"]
+    """Arrays of some encoded examples, or of some training rows, which have no starting embeddings."""
     slots, mask = _slots(table.column("wide_slots").combine_chunks())
-    return {
-        "label": table.column("label").to_numpy().astype(float),
-        "slots": slots, "mask": mask,
-        "dense": _matrix(table.column("dense_part").combine_chunks(), settings["dense_width"]),
-        "buckets": _matrix(table.column("id_buckets").combine_chunks(), len(dims)).astype(np.int64),
-        "initial": _matrix(table.column("embedding_part").combine_chunks(), sum(dims)),
-    }
-
-
-def _export_batch(shard: int, rows: list) -> pa.RecordBatch:
-    blocks, keys, starts, changes = [], [], [], []
-    for block, k, start, change in rows:
-        blocks.extend([block] * len(k))
-        keys.append(k)
-        starts.extend(start.tolist())
-        changes.extend(change.tolist())
-    return pa.RecordBatch.from_pydict({
-        "shard": pa.array([shard] * len(blocks), pa.int32()),
-        "block": pa.array(blocks, pa.string()),
-        "key": pa.array(np.concatenate(keys), pa.int64()),
-        "start": pa.array(starts, pa.list_(pa.float64())),
-        "change": pa.array(changes, pa.list_(pa.float64())),
-    })
-
-
-def _train_partition(state_bc, settings: dict, batch_size: int):
-    """Train one copy of the model per shard over the shard's rows, in arrival order.
-
-    Rows arrive grouped by shard and sorted by the epoch's shuffle order, so
-    consecutive runs of ``batch_size`` rows are the shard's mini-batches
-    (the last may be short). Memory holds one mini-batch and the model.
+    batch = {"label": table.column("label").to_numpy().astype(float), "slots": slots, "mask": mask,
+             "buckets": _matrix(table.column("id_buckets").combine_chunks(), len(settings["embedding_dims"])).astype(np.int64)}
+    if "dense_part" in table.column_names:
+        batch["dense"] = _matrix(table.column("dense_part").combine_chunks(), settings["dense_width"])
+        batch["initial"] = _matrix(table.column("embedding_part").combine_chunks(), sum(settings["embedding_dims"]))
+    else:
+        at = table.column("dense_at").combine_chunks()
+        row = np.repeat(np.arange(len(table)), at.value_lengths().to_numpy())
+        batch["dense"] = np.zeros((len(table), settings["dense_width"]))
+        batch["dense"][row, at.flatten().to_numpy()] = table.column("dense_value").combine_chunks().flatten().to_numpy()
+    return batch
+
+
+def _by_step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each step, from rows sorted by ``step``."""
+    step, pending = None, []
+    for rb in batches:
+        steps = rb.column("step").to_numpy()
+        start = 0
+        while start < len(steps):
+            stop = int(np.searchsorted(steps, steps[start], side="right"))
+            if pending and steps[start] != step:
+                yield step, pa.Table.from_batches(pending)
+                pending = []
+            step = int(steps[start])
+            pending.append(rb.slice(start, stop - start))
+            start = stop
+    if pending:
+        yield step, pa.Table.from_batches(pending)
+
+
+def _train_together(state_bc, settings: dict, steps: int, tasks: int):
+    """One task of an epoch: its part of every mini-batch, and at the end its part of the parameters.
+
+    Memory holds one part of a mini-batch, the gradients of all parts, and the model.
     """
     def run(batches):
-        model, shard, pending, held = None, None, [], 0
-
-        def flush():
-            if pending:
-                model.step(_batch(pa.Table.from_batches(pending), settings))
-
-        for rb in batches:
-            start = 0
-            shards = rb.column("shard").to_numpy()
-            while start < rb.num_rows:
-                here = int(shards[start])
-                if model is None or here != shard:
-                    flush()
-                    pending, held = [], 0
-                    if model is not None:
-                        yield _export_batch(shard, model.export())
-                    model, shard = ShardModel(pickle.loads(state_bc.value), settings), here
-                same = np.flatnonzero(shards[start:] != here)
-                stop = start + (int(same[0]) if len(same) else rb.num_rows - start)
-                take = min(stop - start, batch_size - held)
-                pending.append(rb.slice(start, take))
-                held += take
-                start += take
-                if held == batch_size:
-                    flush()
-                    pending, held = [], 0
-        if model is not None:
-            flush()
-            yield _export_batch(shard, model.export())
+        context = BarrierTaskContext.get() if tasks > 1 else None
+        model = RankingModel(pickle.loads(state_bc.value), settings)
+        parts = _by_step(batches)
+        part = next(parts, None)
+        for step in range(steps):
+            mine = None
+            if part is not None and part[0] == step:
+                mine = model.gradients(_batch(part[1], settings))
+                part = next(parts, None)
+            if context:
+                messages = context.allGather(base64.b64encode(pickle.dumps(mine)).decode())
+                gathered = [pickle.loads(base64.b64decode(m)) for m in messages]
+            else:
+                gathered = [mine]
+            model.apply(added([g for g in gathered if g is not None]))
+        for block, keys, rows in model.parameters(context.partitionId() if context else 0, tasks):
+            ends = np.arange(len(keys) + 1, dtype=np.int32) * rows.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.string()), pa.array(keys, pa.int64()),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], ["block", "key", "values"])
 
     return run
 
@@ -177,41 +178,20 @@ def _train_partition(state_bc, settings: dict, batch_size: int):
 # -------------------------------------------------------------- parameters
 
 
-def _combined(changes: DataFrame, before: DataFrame | None, linear_rate: float) -> DataFrame:
-    """The parameter table (``block``, ``key``, ``values``) after an epoch.
+def input_moments(rows: DataFrame, count: int, spec: E.FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the dense network inputs over the ``count`` training rows.
 
-    ``before`` is the table at its start. Changes are summed in shard order, so a resumed run gets the same sums.
+    One aggregation of the values that are not zero, keyed by input position; the result has one row per input, a size set
+    by the spec. Embedding inputs keep their own scale (mean 0, standard deviation 1).
     """
-    if before is not None:
-        changes = changes.unionByName(before.select("block", "key", F.col("values").alias("start")), allowMissingColumns=True)
-    listed = F.transform(F.array_sort(F.collect_list(F.when(F.col("change").isNotNull(), F.struct("shard", "change")))),
-                         lambda x: x["change"])
-    rows = changes.groupBy("block", "key").agg(F.first("start").alias("start"), listed.alias("changes"))
-    summed = F.aggregate("changes", F.transform("start", lambda x: F.lit(0.0)),
-                         lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-
-    def run(frames):
-        for frame in frames:
-            for block, part in frame.groupby("block", sort=False):
-                values = combine(block, np.stack(part["start"]), np.stack(part["total"]), part["shards"].to_numpy(), linear_rate)
-                yield part[["block", "key"]].assign(values=list(values))
-
-    return rows.select("block", "key", "start", summed.alias("total"), F.size("changes").alias("shards")).mapInPandas(
-        run, "block string, key bigint, values array<double>")
-
-
-def input_moments(rows: DataFrame, spec: E.FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard deviation of the dense network inputs over the training rows.
-
-    One aggregation keyed by input position over the 336 dense values; the
-    result has one row per input, a size set by the spec. Embedding inputs
-    keep their own scale (mean 0, standard deviation 1).
-    """
-    dense = rows.select(F.posexplode("dense_part").alias("i", "x"))
-    moments = dense.groupBy("i").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).collect()
+    dense = rows.select(F.inline(F.arrays_zip("dense_at", "dense_value")))
+    moments = dense.groupBy("dense_at").agg(F.count("*").alias("n"), F.avg("dense_value").alias("m"), F.var_pop("dense_value").alias("v")).collect()
     mean, std = np.zeros(spec.deep_width), np.ones(spec.deep_width)
+    std[:len(spec.numeric) + spec.dense_width] = 0.0
     for r in moments:
-        mean[r["i"]], std[r["i"]] = r["m"] or 0.0, r["s"] or 0.0
+        share = r["n"] / count
+        mean[r["dense_at"]] = share * r["m"]
+        std[r["dense_at"]] = math.sqrt(share * r["v"] + share * (1 - share) * r["m"] ** 2)
     return mean, std
 
 
@@ -222,29 +202,58 @@ def initial_state(spec: E.FeatureSpec, settings: FitSettings, moments=None) -> d
     return {"dense": dense, "dense_m": {}, "dense_v": {}, "adam_t": 0}
 
 
-def _load_state(spark: SparkSession, path: str, spec: E.FeatureSpec, settings: FitSettings) -> dict:
-    """Read a parameter checkpoint (its size is bounded by the spec) through Arrow."""
-    return state_from_frame(spark.read.parquet(path).toPandas())
+def _add_missing(state: dict, block: str, keys: np.ndarray, rows: np.ndarray) -> None:
+    held, values = state.get(block, (np.zeros(0, dtype=np.int64), np.zeros((0, rows.shape[1]))))
+    new = ~np.isin(keys, held)
+    state[block] = np.concatenate([held, keys[new]]), np.concatenate([values, rows[new]])
+
+
+def with_parameters_of(state: dict, rows: DataFrame, encoded: DataFrame, spec: E.FeatureSpec, settings: FitSettings) -> dict:
+    """``state`` with a starting value for each slot and embedding row that these training rows need and it lacks."""
+    state = dict(state)
+    if settings.linear:
+        slots = rows.select(F.explode("wide_slots").alias("slot")).distinct().toArrow().column("slot").to_numpy()
+        slots = np.append(slots, -1)
+        _add_missing(state, "linear", slots, np.tile([0.0, 0.0, FTRL_INITIAL], (len(slots), 1)))
+    if settings.network:
+        parts, offset = [], 0
+        for f, h in enumerate(spec.hashed):
+            parts.append(F.struct(F.lit(f).alias("feature"), F.col("id_buckets")[f].cast("long").alias("bucket"),
+                                  F.slice("embedding_part", offset + 1, h.embedding_dim).alias("vector")))
+            offset += h.embedding_dim
+        found = encoded.select(F.inline(F.array(*parts))).groupBy("feature", "bucket").agg(F.first("vector").alias("vector")).toArrow().combine_chunks()
+        feature = found.column("feature").to_numpy()
+        for f, h in enumerate(spec.hashed):
+            part = found.filter(pa.array(feature == f))
+            start = _matrix(part.column("vector").combine_chunks(), h.embedding_dim) * settings.embedding_start_scale
+            _add_missing(state, f"emb{f}", part.column("bucket").to_numpy(), np.hstack([start, np.zeros((len(start), 2 * h.embedding_dim))]))
+    return state
+
 
+def _load_state(spark: SparkSession, path: str) -> dict:
+    """Read a parameter table (its size is bounded by the spec) through Arrow."""
+    return state_from_table(spark.read.parquet(path).toArrow())
 
-def state_from_frame(frame) -> dict:
+
+def state_from_table(table: pa.Table) -> dict:
     """Rebuild the parameter state from a (block, key, values) table."""
     state = {"dense": {}, "dense_m": {}, "dense_v": {}, "adam_t": 0}
-    for block, part in frame.groupby("block", sort=False):
-        part = part.sort_values("key")
-        keys = part["key"].to_numpy(dtype=np.int64)
-        vals = np.stack([np.asarray(v, dtype=float) for v in part["values"]])
+    blocks = table.column("block").combine_chunks().dictionary_encode()
+    for number, block in enumerate(blocks.dictionary.to_pylist()):
+        part = table.filter(pa.array(blocks.indices.to_numpy() == number))
+        keys = part.column("key").to_numpy()
+        order = np.argsort(keys)
+        vals = part.column("values").combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order]
         if block == "adam_t":
             state["adam_t"] = int(round(vals[0, 0]))
         elif block.startswith("dense:"):
             name = block.split(":", 1)[1]
-            third = vals.shape[1] // 3
-            w, m, v = vals[:, :third], vals[:, third:2 * third], vals[:, 2 * third:]
+            w, m, v = np.split(vals, 3, axis=1)
             if name.startswith("b"):
                 w, m, v = w[0], m[0], v[0]
             state["dense"][name], state["dense_m"][name], state["dense_v"][name] = w, m, v
         else:
-            state[block] = (keys, vals)
+            state[block] = (keys[order], vals)
     return state
 
 
@@ -280,36 +289,49 @@ class Model:
             "overwrite").text(f"{self.folder}/model_settings")
 
 
+def _in_epoch_order(rows: DataFrame, count: int, settings: FitSettings, epoch: int) -> DataFrame:
+    """Add ``at``, the row's place in the epoch: a permutation of the stored random positions that costs no sort.
+
+    Positions are multiplied by a number without a common factor with ``count``, and shifted.
+    """
+    rng = np.random.default_rng([settings.seed, epoch])
+    largest = max(min(count, (1 << 62) // max(count, 1)), 2)
+    factor = int(rng.integers(1, largest))
+    while math.gcd(factor, count) != 1:
+        factor = factor % (largest - 1) + 1
+    return rows.withColumn("at", (F.col("position") * factor + int(rng.integers(0, max(count, 1)))) % count)
+
+
 def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec = E.SONG_FEED,
-        settings: FitSettings = FitSettings(), stop_after: int | None = None) -> Model:
+        settings: FitSettings = FitSettings(), stop_after: int | None = None, start: Model | None = None,
+        key: list[str] = ("file_name", "line_no")) -> Model:
     """Train on encoded rows (see :func:`encode_for_model`), checkpointing every epoch in ``folder``.
 
-    ``stop_after`` ends the run once that many epochs are complete (as a
-    stopped job would); calling ``fit`` again on the same folder resumes.
+    ``key`` names the columns that tell the rows apart. ``start`` is a model to train further, with its optimisers' state.
+    ``stop_after`` ends the run once that many epochs are complete (as a stopped job would); calling ``fit`` again on the
+    same folder resumes. Without training rows the model stays as it started.
     """
-    rows = training_rows(train)
-    shards = settings.shards
-    numerics = settings.numerics(spec)
-    bound = param_bound(spec, settings)
+    if not path_exists(spark, f"{folder}/training_rows/_SUCCESS"):
+        training_rows(train, settings.seed, list(key)).write.mode("overwrite").parquet(f"{folder}/training_rows")
+    rows = spark.read.parquet(f"{folder}/training_rows")
+    count = rows.count()
     done = _complete_epochs(spark, folder)
     if done:
-        state = _load_state(spark, f"{folder}/epoch={done[-1]}", spec, settings)
+        state = _load_state(spark, f"{folder}/epoch={done[-1]}")
     else:
-        moments = input_moments(rows, spec) if settings.network else None
-        state = initial_state(spec, settings, moments)
-    for epoch in range(len(done), settings.epochs):
-        if stop_after is not None and epoch >= stop_after:
-            break
-        sharded = rows.withColumns({"shard": BT.shard_of(settings.seed, shards),
-                                    "_order": BT.order_hash(settings.seed, epoch)})
-        ordered = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "_order", "file_name", "line_no")
-        state_bc = _broadcast(spark, state, bound)
-        changes = ordered.drop("_order").mapInArrow(
-            _train_partition(state_bc, numerics, max(settings.batch_size // shards, 1)), CHANGE_SCHEMA)
-        before = spark.read.parquet(f"{folder}/epoch={epoch - 1}") if epoch else None
-        _combined(changes, before, settings.linear_rate).write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+        moments = input_moments(rows, count, spec) if settings.network and count and not start else None
+        state = with_parameters_of(start.state if start else initial_state(spec, settings, moments), rows, train, spec, settings)
+    tasks = max(min(settings.batch_size // settings.rows_per_task, spark.sparkContext.defaultParallelism), 1)
+    steps = -(-count // settings.batch_size)
+    for epoch in range(len(done), min(settings.epochs, settings.epochs if stop_after is None else stop_after)):
+        placed = _in_epoch_order(rows, count, settings, epoch) if count else rows.withColumn("at", F.lit(0).cast("long"))
+        dealt = placed.withColumns({"step": F.floor(F.col("at") / settings.batch_size), "task": F.col("at") % tasks})
+        ordered = dealt.repartition(tasks, "task").sortWithinPartitions("step", "at").drop("position", "at", "task")
+        state_bc = _broadcast(spark, state, param_bound(spec, settings))
+        trained = ordered.mapInArrow(_train_together(state_bc, settings.numerics(spec), steps, tasks), PARAMETER_SCHEMA, barrier=tasks > 1)
+        trained.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
         state_bc.unpersist()
-        state = _load_state(spark, f"{folder}/epoch={epoch}", spec, settings)
+        state = _load_state(spark, f"{folder}/epoch={epoch}")
     model = Model(folder, spec, settings, state)
     model.save_settings(spark)
     return model
@@ -323,12 +345,12 @@ def load(spark: SparkSession, folder: str) -> Model:
     raw["hidden"] = tuple(raw["hidden"])
     settings = FitSettings(**raw)
     done = _complete_epochs(spark, folder)
-    state = _load_state(spark, f"{folder}/epoch={done[-1]}", spec, settings) if done else initial_state(spec, settings)
+    state = _load_state(spark, f"{folder}/epoch={done[-1]}") if done else initial_state(spec, settings)
     return Model(folder, spec, settings, state)
 
 
-def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
-    """``probability = sigmoid(linear logit + network logit)`` for each encoded row.
+def score(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str] = ("file_name", "line_no", "label")) -> DataFrame:
+    """``keep`` columns and ``probability = sigmoid(linear logit + network logit)`` for each encoded row.
 
     A pure function of the row's features and the model, so partitioning and
     row order never change a probability.
@@ -338,7 +360,7 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
     tiny = np.nextafter(0.0, 1.0)
 
     def run(batches):
-        m = ShardModel(pickle.loads(state_bc.value), numerics)
+        m = RankingModel(pickle.loads(state_bc.value), numerics)
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -347,33 +369,18 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame) -> DataFrame:
                 # matrix products round differently for other numbers of rows, so the last block is filled up
                 rows = np.minimum(np.arange(first, first + SCORE_ROWS), rb.num_rows - 1)
                 logits.append(m.logits(_batch(table.take(pa.array(rows)), numerics))[0])
-            logit = np.concatenate(logits)[:rb.num_rows]
-            p = np.clip(sigmoid(logit), tiny, 1.0 - 2.0 ** -53)
-            yield pa.RecordBatch.from_pydict({
-                "file_name": rb.column("file_name"), "line_no": rb.column("line_no"),
-                "label": rb.column("label"), "probability": pa.array(p, pa.float64())})
+            p = np.clip(sigmoid(np.concatenate(logits)[:rb.num_rows]), tiny, 1.0 - 2.0 ** -53)
+            yield pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), pa.array(p)], [*keep, "probability"])
 
-    return training_rows(encoded).mapInArrow(
-        run, "file_name string, line_no bigint, label int, probability double")
+    rows = encoded.select(F.struct(*keep).alias("kept"), "label", "wide_slots", "dense_part", "id_buckets", "embedding_part")
+    return rows.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes) + ", probability double")
 
 
-def _ranked_scores(scored: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Per distinct probability: ``rows``, ``pos``, ``neg``, how many rows and negatives lie below, and ``total`` rows.
-
-    Scores are cut into contiguous value buckets and ranked from per-bucket prefix sums, so no step sorts the whole
-    set in one task.
-    """
+def _ranked_scores(scored: DataFrame) -> DataFrame:
+    """Per distinct probability: ``rows``, ``pos``, ``neg``, and how many rows and negatives lie below and in all."""
     per_score = scored.groupBy("probability").agg(
         F.count("*").alias("rows"), F.sum("label").cast("long").alias("pos"), F.sum(1 - F.col("label")).cast("long").alias("neg"))
-    tagged = per_score.withColumn("_b", F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1)).cast("int"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tagged.groupBy("_b").agg(F.sum("rows").alias("_rows"), F.sum("neg").alias("_neg")).select(
-        "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_off"),
-        F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_neg_off"), F.sum("_rows").over(Window.partitionBy()).alias("total"))
-    within = Window.partitionBy("_b").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.withColumns({f"{c}_below": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in ("rows", "neg")})
-    return ranked.join(F.broadcast(offsets), "_b").select(
-        "probability", "rows", "pos", "neg", "total", *((F.col(f"_{c}_off") + F.col(f"{c}_below")).alias(f"{c}_below") for c in ("rows", "neg")))
+    return with_sums_before(per_score, "probability", ["rows", "neg"])
 
 
 def auc_frame(scored: DataFrame) -> DataFrame:
@@ -386,7 +393,7 @@ def auc_frame(scored: DataFrame) -> DataFrame:
 
 def calibration_frame(scored: DataFrame, parts: int = 10) -> DataFrame:
     """Predicted and observed positive rate of each tenth of the scores, lowest first; equal scores share a tenth."""
-    decile = F.expr(f"1 + {parts} * rows_below div total").cast("int")
+    decile = F.expr(f"1 + {parts} * rows_below div rows_total").cast("int")
     sums = _ranked_scores(scored).groupBy(decile.alias("decile")).agg(
         F.sum("rows").alias("rows"), F.sum("pos").alias("positives"), F.sum(F.col("probability") * F.col("rows")).alias("_sum"))
     return sums.select("decile", "rows", "positives", (F.col("_sum") / F.col("rows")).alias("predicted"), (F.col("positives") / F.col("rows")).alias("observed"))

@@ -96,7 +96,6 @@ class FeatureSpec:
     wide_direct: tuple[str, ...]  # categoricals that also enter the linear part directly
     crosses: tuple[Cross, ...]
     numeric: tuple[str, ...]
-    hash_rule: str = "md5-15hex"
     seed: int = 7
 
     def categorical_by_name(self, name: str):
@@ -140,7 +139,6 @@ class FeatureSpec:
             wide_direct=tuple(raw["wide_direct"]),
             crosses=tuple(Cross(**c) for c in raw["crosses"]),
             numeric=tuple(raw["numeric"]),
-            hash_rule=raw["hash_rule"],
             seed=raw["seed"],
         )
 

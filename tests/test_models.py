@@ -53,16 +53,8 @@ def test_network_gradient_matches_finite_differences():
         y = batch["label"]
         return float(np.sum(np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))))
 
-    model = N.ShardModel(state, settings)
-    z, (lookups, acts) = model.logits(batch)[0], model.logits(batch)[1]["network"]
-    g = N.sigmoid(z) - batch["label"]
-    delta = g[:, None]
-    analytic = {}
-    for i in reversed(range(3)):
-        analytic[f"W{i}"] = acts[i].T @ delta
-        delta = delta @ model.dense[f"W{i}"].T
-        if i > 0:
-            delta = delta * (acts[i] > 0)
+    model = N.RankingModel(state, settings)
+    analytic = {name: model.gradients(batch)[f"dense:{name}"] for name in ("W0", "W1", "W2")}
     for name in ("W0", "W1", "W2"):
         w = model.dense[name]
         for idx in [(0, 0), (1, 0), (w.shape[0] - 1, w.shape[1] - 1)]:
@@ -101,7 +93,7 @@ def test_learns_a_planted_signal(spark, linear, network):
     folder = tempfile.mkdtemp(prefix="fit-")
     encoded.write.parquet(f"{folder}/enc")
     encoded = spark.read.parquet(f"{folder}/enc")
-    settings = T.FitSettings(linear=linear, network=network, epochs=10, batch_size=128, shards=2)
+    settings = T.FitSettings(linear=linear, network=network, epochs=10, batch_size=128)
     model = T.fit(spark, encoded.where("split = 'train'"), f"{folder}/model", settings=settings)
     scored = T.score(spark, model, encoded.where("split = 'test'"))
     auc = T.auc_frame(scored).first().auc
@@ -115,7 +107,7 @@ def test_resume_matches_uninterrupted_run_and_scores_ignore_order(spark):
     encoded.write.parquet(f"{folder}/enc")
     encoded = spark.read.parquet(f"{folder}/enc")
     train, test = encoded.where("split = 'train'"), encoded.where("split = 'test'")
-    settings = T.FitSettings(epochs=3, batch_size=256, shards=2)
+    settings = T.FitSettings(epochs=3, batch_size=256)
     whole = T.fit(spark, train, f"{folder}/a", settings=settings)
     T.fit(spark, train, f"{folder}/b", settings=settings, stop_after=1)
     resumed = T.fit(spark, train, f"{folder}/b", settings=settings)
@@ -128,14 +120,35 @@ def test_resume_matches_uninterrupted_run_and_scores_ignore_order(spark):
     assert shuffled == a
 
 
-def test_a_row_changed_by_one_shard_keeps_its_full_update():
-    start = np.array([[1.0, 0.0, 0.0], [2.0, 0.0, 0.0], [3.0, 0.5, 0.5]])
-    total = np.array([[0.5, 0.1, 0.2], [0.5, 0.2, 0.4], [0.0, 0.0, 0.0]])
-    got = N.combine("emb0", start, total, np.array([1, 2, 0]), 0.01)
-    assert np.allclose(got, [[1.5, 0.1, 0.2], [2.25, 0.1, 0.2], [3.0, 0.5, 0.5]])
-    # one shard's FTRL row: weight 0.2 after a squared gradient of 0.9 on top of 0.1
-    linear = N.combine("linear", np.array([[0.0, 0.0, 0.1]]), np.array([[0.2, 0.0, 0.9]]), np.array([1]), 0.01)
-    assert np.allclose(linear, [[0.2, -20.0, 1.0]])
+def test_parts_of_a_batch_add_up_to_the_whole():
+    rng = np.random.default_rng(5)
+    settings = {"linear": True, "network": True, "hidden": [5, 3], "linear_rate": 0.01, "network_rate": 1e-3,
+                "embedding_dims": [2, 3], "dense_width": 4}
+    dense = N.initial_dense(1, [9, 5, 3, 1])
+    dense["W2"] = rng.normal(size=(3, 1))
+    model = N.RankingModel({"dense": dense, "dense_m": {}, "dense_v": {}}, settings)
+    batch = _tiny_batch(rng, 9)
+    whole = model.gradients(batch)
+    parts = [model.gradients({k: v[rows] for k, v in batch.items()}) for rows in (slice(0, 2), slice(2, 3), slice(3, 9))]
+    total = N.added(parts)
+    assert whole.keys() == total.keys()
+    for name, value in whole.items():
+        for x, y in zip(value, total[name], strict=True):
+            assert np.allclose(x, y)
+
+
+def test_steps_cover_whole_batches_whatever_the_number_of_tasks(spark):
+    encoded = T.encode_for_model(_planted(spark, 1500))
+    folder = tempfile.mkdtemp(prefix="tasks-")
+    encoded.write.parquet(f"{folder}/enc")
+    encoded = spark.read.parquet(f"{folder}/enc")
+    models = {tasks: T.fit(spark, encoded, f"{folder}/{tasks}", settings=T.FitSettings(epochs=2, batch_size=400, rows_per_task=400 // tasks)) for tasks in (1, 4)}
+    one, four = models[1].state, models[4].state
+    assert one["adam_t"] == four["adam_t"] == 2 * 4  # 1500 rows make four batches, the last one short
+    for name, weights in one["dense"].items():
+        assert np.allclose(weights, four["dense"][name], rtol=1e-6, atol=1e-9)
+    for block in ("linear", "emb0", "emb4"):
+        assert np.array_equal(one[block][0], four[block][0]) and np.allclose(one[block][1], four[block][1], rtol=1e-5, atol=1e-9)
 
 
 def test_auc_counts_ties_as_half(spark):
