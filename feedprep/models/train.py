@@ -376,17 +376,78 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str]
     return rows.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes) + ", probability double")
 
 
-def _ranked_scores(scored: DataFrame) -> DataFrame:
-    """Per distinct probability: ``rows``, ``pos``, ``neg``, and how many rows and negatives lie below and in all."""
-    per_score = scored.groupBy("probability").agg(
+def trained_vectors(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str] = ("file_name", "line_no")) -> DataFrame:
+    """``keep`` columns and, for each hashed id, the vector that its bucket has in the model, as ``<id>_emb``.
+
+    Buckets that training never met have the vector from which they would have started.
+    """
+    numerics = model.settings.numerics(model.spec)
+    state_bc = _broadcast(spark, model.state, param_bound(model.spec, model.settings))
+    widths = [h.embedding_dim for h in model.spec.hashed]
+    names = [f"{h.column}_emb" for h in model.spec.hashed]
+
+    def run(batches):
+        m = RankingModel(pickle.loads(state_bc.value), numerics)
+        for rb in batches:
+            buckets = _matrix(rb.column("id_buckets"), len(widths)).astype(np.int64)
+            vectors = np.split(m.embeddings(buckets, _matrix(rb.column("embedding_part"), sum(widths))), np.cumsum(widths)[:-1], axis=1)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(rb.num_rows + 1, dtype=np.int32) * w), pa.array(v.ravel()))
+                     for w, v in zip(widths, vectors, strict=True)]
+            yield pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), *lists], [*keep, *names])
+
+    rows = encoded.select(F.struct(*keep).alias("kept"), "id_buckets", "embedding_part")
+    return rows.mapInArrow(run, ", ".join([*(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes), *(f"{n} array<double>" for n in names)]))
+
+
+def full_batch_linear_fit(spark: SparkSession, rows: DataFrame, folder: str, steps: int = 10, rate: float = 0.01) -> DataFrame:
+    """``slot``, ``examples``, ``weight``: the linear part after some FTRL steps, each over all rows (``label``, ``wide_slots``) at once.
+
+    Tasks sum the gradients of their rows; Spark adds them up by slot and updates the table of weights, which is stored
+    after every step. The number of weights is bounded by the feature spec and checked before they are sent to the tasks.
+    Slot -1 is the bias.
+    """
+    slots = rows.select(F.explode(F.concat(F.array(F.lit(-1).cast("long")), "wide_slots")).alias("slot"))
+    table = slots.groupBy("slot").agg(F.count("*").alias("examples")).withColumns(
+        {"w": F.lit(0.0), "z": F.lit(0.0), "n": F.lit(FTRL_INITIAL)})
+    table.write.mode("overwrite").parquet(f"{folder}/step=0")
+    settings = {"linear": True, "network": False, "embedding_dims": [], "hidden": []}
+    for step in range(steps):
+        before = spark.read.parquet(f"{folder}/step={step}")
+        held = before.select("slot", "w", "z", "n").toArrow()
+        state = {"dense": {}, "dense_m": {}, "dense_v": {}, "linear": (held["slot"].to_numpy(), np.column_stack([held[c].to_numpy() for c in "wzn"]))}
+        state_bc = _broadcast(spark, state, MAX_BROADCAST_VALUES)
+
+        def run(batches, state_bc=state_bc):
+            model, total = RankingModel(pickle.loads(state_bc.value), settings), None
+            for rb in batches:
+                if rb.num_rows:
+                    where, mask = _slots(rb.column("wide_slots"))
+                    found = model.gradients({"label": rb.column("label").to_numpy().astype(float), "slots": where, "mask": mask})
+                    total = added([total, found]) if total else found
+            if total:
+                keys, gradient = total["linear"]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(gradient[:, 0])], ["slot", "part"])
+
+        gradient = rows.select("label", "wide_slots").mapInArrow(run, "slot long, part double").groupBy("slot").agg(F.sum("part").alias("g"))
+        grown = before.join(gradient, "slot").withColumn("m", F.col("n") + F.col("g") * F.col("g"))
+        moved = grown.withColumn("z", F.col("z") + F.col("g") - F.col("w") * (F.sqrt("m") - F.sqrt("n")) / rate)
+        moved.select("slot", "examples", (-rate * F.col("z") / F.sqrt("m")).alias("w"), "z", F.col("m").alias("n")).write.mode(
+            "overwrite").parquet(f"{folder}/step={step + 1}")
+        state_bc.unpersist()
+    return spark.read.parquet(f"{folder}/step={steps}").select("slot", "examples", F.col("w").alias("weight"))
+
+
+def _ranked_scores(scored: DataFrame, group: str | None = None) -> DataFrame:
+    """Per distinct probability (of each ``group``): ``rows``, ``pos``, ``neg``, and how many rows and negatives lie below and in all."""
+    per_score = scored.groupBy(*([group] if group else []), "probability").agg(
         F.count("*").alias("rows"), F.sum("label").cast("long").alias("pos"), F.sum(1 - F.col("label")).cast("long").alias("neg"))
-    return with_sums_before(per_score, "probability", ["rows", "neg"])
+    return with_sums_before(per_score, "probability", ["rows", "neg"], group)
 
 
-def auc_frame(scored: DataFrame) -> DataFrame:
-    """Rows, positives and the exact ROC AUC (ties count one half; null for a single class), as one row."""
+def auc_frame(scored: DataFrame, group: str | None = None) -> DataFrame:
+    """Rows, positives and the exact ROC AUC (ties count one half; null for a single class), as one row or one per ``group``."""
     wins = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
-    return _ranked_scores(scored).agg(
+    return _ranked_scores(scored, group).groupBy(*([group] if group else [])).agg(
         F.sum("rows").alias("rows"), F.sum("pos").alias("positives"),
         F.try_divide(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 

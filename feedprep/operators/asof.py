@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedprep.operators.ordering import carried_forward
+
 OUTCOME_KEYS = ["user_id", "item_id"]
 SNAPSHOT_KEYS = ["user_key", "item_key"]
 
@@ -72,6 +74,23 @@ def asof_join(outcomes: DataFrame, snapshots: DataFrame, order_columns: list[str
     return joined.groupBy(*left_cols).agg(F.max("_snap").alias("snapshot"))
 
 
+def asof_events(outcomes: DataFrame, snapshots: DataFrame, order_columns: list[str], carry_columns: list[str] = (),
+                outcome_ts: str = "timestamp") -> DataFrame:
+    """:func:`asof_join` for any number of outcomes per pair, each with its own latest strictly earlier snapshot.
+
+    Both logs are put in one order by pair and time, and the last snapshot is carried forward to the outcomes after it. The
+    work grows with the number of rows, also for a pair that holds many outcomes and many snapshots.
+    """
+    chosen = ["snapshot_ts", *order_columns, *[c for c in carry_columns if c not in order_columns]]
+    per_time = snapshots.groupBy(*[F.col(s).alias(o) for o, s in zip(OUTCOME_KEYS, SNAPSHOT_KEYS, strict=True)], F.col("snapshot_ts").alias("_time")).agg(
+        F.max(F.struct(*chosen)).alias("snapshot"))
+    events = outcomes.select(*OUTCOME_KEYS, F.col(outcome_ts).alias("_time"), F.struct(*outcomes.columns).alias("_outcome"))
+    # at equal times the outcome comes first, so it does not see that snapshot
+    both = events.withColumn("_later", F.lit(0)).unionByName(per_time.withColumn("_later", F.lit(1)), allowMissingColumns=True)
+    matched = carried_forward(both, OUTCOME_KEYS, ["_time", "_later"], "snapshot")
+    return matched.where(F.col("_outcome").isNotNull() & F.col("snapshot").isNotNull()).select("_outcome.*", "snapshot")
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Per pair: the latest snapshot time, how many lines share it, and the total.
 

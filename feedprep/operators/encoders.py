@@ -60,6 +60,7 @@ class Vocabulary:
     column: str
     values: tuple
     oov_buckets: int = 0
+    default: int | None = None  # position that unknown values share with a listed one; not together with oov_buckets
 
     @property
     def width(self) -> int:
@@ -130,7 +131,7 @@ class FeatureSpec:
         cats = []
         for c in raw["categorical"]:
             if "values" in c:
-                cats.append(Vocabulary(c["column"], tuple(c["values"]), c.get("oov_buckets", 0)))
+                cats.append(Vocabulary(c["column"], tuple(c["values"]), c.get("oov_buckets", 0), c.get("default")))
             else:
                 cats.append(Identity(c["column"], c["buckets"]))
         return cls(
@@ -207,7 +208,7 @@ def hash_index(h: Hashed) -> Column:
 
 
 def vocab_index(v: Vocabulary) -> Column:
-    """0-based list position; unknown values go to the out-of-vocabulary buckets or -1.
+    """0-based list position; unknown values go to the default position, the out-of-vocabulary buckets or -1.
 
     Null and '' never activate a slot.
     """
@@ -218,9 +219,11 @@ def vocab_index(v: Vocabulary) -> Column:
     else:
         values = F.array(*[F.lit(x) for x in v.values])
     pos = (F.array_position(values, c) - 1).cast("int")
+    missing = c.isNull() | (c.cast("string") == "")
+    if v.default is not None:
+        return F.when(missing, F.lit(-1)).when(pos >= 0, pos).otherwise(F.lit(v.default))
     if not v.oov_buckets:
         return F.coalesce(pos, F.lit(-1))
-    missing = c.isNull() | (c.cast("string") == "")
     oov = (len(v.values) + F.pmod(md5_bucket(value_text(c), 1 << 30), F.lit(v.oov_buckets))).cast("int")
     return F.when(missing, F.lit(-1)).when(pos >= 0, pos).otherwise(oov)
 

@@ -42,16 +42,33 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return placed.join(offsets, [group, "_part"]).withColumn("position", F.col("_row") + F.col("_offset")).drop("_part", "_row", "_offset")
 
 
-def with_sums_before(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
+def with_sums_before(rows: DataFrame, order: str, columns: list[str], group: str | None = None) -> DataFrame:
     """Add ``<column>_below``, the sum of each column over all rows that come before in ``order``, and ``<column>_total``.
 
-    ``order`` must be distinct and not null. However close its values lie together, the parts stay even.
+    With a ``group``, the sums are those of each group. ``order`` must be distinct in it, and neither may be null. However
+    close the values lie together, the parts stay even.
     """
-    placed = _written_in_order(rows, [F.col(order)])
-    parts = placed.groupBy("_part").agg(*[F.sum(c).alias(c) for c in columns])
-    offsets = parts.select("_part", *[F.coalesce(F.sum(c).over(_before()), F.lit(0)).alias(f"_{c}") for c in columns],
-                           *[F.sum(c).over(Window.partitionBy()).alias(f"{c}_total") for c in columns])
-    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    groups = [group] if group else []
+    placed = _written_in_order(rows, [F.col(c) for c in (*groups, order)])
+    parts = placed.groupBy(*groups, "_part").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = parts.select(*groups, "_part", *[F.coalesce(F.sum(c).over(_before().partitionBy(*groups)), F.lit(0)).alias(f"_{c}") for c in columns],
+                           *[F.sum(c).over(Window.partitionBy(*groups)).alias(f"{c}_total") for c in columns])
+    within = Window.partitionBy(*groups, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     summed = placed.withColumns({f"{c}_below": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in columns})
-    return summed.join(F.broadcast(offsets), "_part").withColumns(
+    return summed.join(offsets, [*groups, "_part"]).withColumns(
         {f"{c}_below": F.col(f"{c}_below") + F.col(f"_{c}") for c in columns}).drop("_part", "_row", *[f"_{c}" for c in columns])
+
+
+def carried_forward(rows: DataFrame, group: list[str], order: list[str], value: str) -> DataFrame:
+    """Replace each null ``value`` by the last one before it in ``order`` within the ``group``; nulls before the first stay.
+
+    A group of any size is spread over many tasks: each part carries forward on its own, and only a group that goes on from
+    an earlier part, of which each part has at most one, is handed the last value from there. No column of ``group`` may be null.
+    """
+    placed = _written_in_order(rows, [F.col(c) for c in (*group, *order)])
+    within = Window.partitionBy(*group, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_values = placed.groupBy(*group, "_part").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_row"))).alias("_last"))
+    cut = last_values.withColumn("_parts", F.count("*").over(Window.partitionBy(*group))).where("_parts > 1")
+    handed = cut.select(*group, "_part", F.last("_last", ignorenulls=True).over(_before().partitionBy(*group)).alias("_handed"))
+    filled = placed.withColumn(value, F.last(value, ignorenulls=True).over(within))
+    return filled.join(F.broadcast(handed), [*group, "_part"], "left").withColumn(value, F.coalesce(value, "_handed")).drop("_part", "_row", "_handed")
