@@ -2,9 +2,9 @@
 
 Method: lines are normalised, hashed and exploded with their position; the documents of each hash are counted; lines over
 the threshold are dropped, except in the first document that holds them; the others are put together again by position.
-Only hashes and positions are shuffled, never the lines, and the counts are summed before the shuffle. A line found in a
-third of all documents therefore costs one row per task when it is counted; when the counts are joined back to the lines,
-adaptive execution splits its rows over many tasks.
+Only hashes and positions are shuffled, never the lines, and the counts are summed before the shuffle. So a line found in a
+third of all documents costs one row per task when it is counted, and when the counts are joined back to the lines, those of
+frequent lines go to every task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.llm.tables import join_results, lower_ascii, read_documents, saved
+from feedprep.llm.tables import join_keys, join_results, lower_ascii, read_documents, saved
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
@@ -33,8 +33,10 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str, documents:
                         F.posexplode(F.split(text_column, "\n", -1)).alias("at", "line"))
     keyed = lines.select("id", "text_hash", "at", F.explode(F.array(line_key(F.col("line")))).alias("key"))
     hashed = saved(keyed.where(F.length("key") >= least_length).select("id", "text_hash", "at", _hashes(F.col("key")).alias("hash")), "line-hashes")
-    holders = hashed.select("hash", "id").distinct().groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    dropped = hashed.join(holders.where(F.col("n") >= documents), "hash").where(~F.col("id").eqNullSafe(F.col("first")))
+    per_document = hashed.groupBy("hash", "id").agg(F.count("*").alias("lines"))
+    holders = per_document.groupBy("hash").agg(F.count("*").alias("n"), F.sum("lines").alias("lines"), F.min("id").alias("first"))
+    shared = saved(holders.where(F.col("n") >= documents).drop("n"), "shared-lines")
+    dropped = join_keys(hashed, shared, "hash", "lines").where(~F.col("id").eqNullSafe(F.col("first")))
     return dropped.groupBy("id", "text_hash").agg(F.collect_set("at").alias("drop"))
 
 

@@ -55,6 +55,23 @@ def join_results(docs: DataFrame, results: DataFrame, name: str, on: str | list[
     return docs.join(F.broadcast(results) if size <= BROADCAST_BYTES else results, on, how)
 
 
+#: Keys with more than this share of all rows are joined by broadcast; there are fewer of them than its inverse.
+HOT_SHARE = 1e-4
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, on: str, count: str) -> DataFrame:
+    """Inner join of many ``rows`` to one row for each key, where a single key may hold a third of all rows.
+
+    ``count`` is a column of ``keys``: how many of the rows have the key. The rows of frequent keys stay where they are and
+    meet them by broadcast; only the others are shuffled. Both tables are read twice and should be stored ones.
+    """
+    total = keys.agg(F.sum(count)).first()[0] or 0
+    hot = F.col(count) > HOT_SHARE * total
+    direct = rows.join(F.broadcast(keys.where(hot)), on)
+    others = rows.join(F.broadcast(keys.where(hot).select(on)), on, "left_anti").join(keys.where(~hot), on)
+    return direct.unionByName(others)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Hand Python workers 1000 texts at a time, so that a worker's memory does not depend on the table's row size."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
