@@ -20,6 +20,7 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -196,6 +197,12 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _cut(sizes: pd.DataFrame) -> int:
+    """The number of terms that about ``FIRST_DOCUMENTS`` documents exceed, from the count of documents for each size."""
+    sizes = sizes.sort_values("size", ascending=False)
+    return int(sizes["size"][sizes["count"].cumsum() > FIRST_DOCUMENTS].max()) if sizes["count"].sum() > FIRST_DOCUMENTS else 0
+
+
 def _search(docs: DataFrame, asked: DataFrame, id_column: str, text_column: str, k: int) -> DataFrame:
     """One pass over the documents for the queries in ``asked``."""
     spark = docs.sparkSession
@@ -207,7 +214,7 @@ def _search(docs: DataFrame, asked: DataFrame, id_column: str, text_column: str,
     held_by = {r["term"]: r["n"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
     queries = Queries(table, held_by, whole[0], max(whole[1] or 0, 1))
     vectors = vectors.where((F.size("terms") > 0) & F.col("id").isNotNull())
-    first = vectors.orderBy(F.desc(F.size("terms")), "id").limit(FIRST_DOCUMENTS)
+    first = vectors.where(F.size("terms") > _cut(vectors.groupBy(F.size("terms").alias("size")).count().toPandas()))
     begin = _ranked(first.mapInArrow(_best_documents(spark.sparkContext.broadcast(queries), k), found), k).where(F.col("rank") == k)
     reach = {r["item"]: r["score"] for r in begin.collect()}
     queries.least = np.array([reach.get(i, 1) for i in queries.ids.to_pylist()], dtype=np.int64)
