@@ -485,10 +485,10 @@ def hash_bucket_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++, 1% relative standard error) of the ids."""
+    """Approximate distinct counts (HyperLogLog++, 0.5% relative standard error) of the ids."""
     rows = _scanned(spark, root)
     ids = [h.column for h in _SPEC.hashed]
-    est = rows.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in ids])
+    est = rows.agg(*[F.approx_count_distinct(c, 0.005).alias(c) for c in ids])
     return est.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("estimate")) for c in ids
     ])).alias("e")).select("e.*")

@@ -35,12 +35,30 @@ def files_in_folder(spark: SparkSession, folder: str, log: str, hours: HourRange
     return files.select(F.regexp_extract("path", "([^/]+/[^/]+)$", 1).alias("file_name"), "content")
 
 
+#: Up to this many file names are sent to every task.
+BROADCAST_NAMES = 1_000_000
+
+
+def _with_names(files: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of files by name; the names are counted first, so that no file content is shuffled for a few of them."""
+    few = names.limit(BROADCAST_NAMES + 1).count() <= BROADCAST_NAMES
+    return files.join(F.broadcast(names) if few else names, "file_name", how)
+
+
+def each_once(files: DataFrame) -> DataFrame:
+    """One file of each name. Names are compared first, so only files whose name repeats are shuffled."""
+    repeated = files.groupBy("file_name").count().where("count > 1").select("file_name")
+    if repeated.isEmpty():
+        return files
+    return _with_names(files, repeated, "left_anti").unionByName(_with_names(files, repeated, "left_semi").dropDuplicates(["file_name"]))
+
+
 def with_hour(files: DataFrame) -> DataFrame:
     """Each file once, with the ``log_hour`` that its name gives; null where the name holds no valid hour."""
     stamp = F.regexp_extract("file_name", "(?:^|/)([0-9]{10})-[^/]*$", 1)
     year, month, day, hour = (F.substring(stamp, at, n).try_cast("int") for at, n in ((1, 4), (5, 2), (7, 2), (9, 2)))
     moment = F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
-    return files.dropDuplicates(["file_name"]).select("file_name", "content", moment.alias("log_hour"))
+    return each_once(files).select("file_name", "content", moment.alias("log_hour"))
 
 
 def _intact(content: bytes | None) -> bool:
@@ -85,10 +103,16 @@ def log_lines(files: DataFrame) -> DataFrame:
         _unpack, "file_name string, line_no bigint, log_hour timestamp, line string")
 
 
-def damaged_files(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``reason`` ('no_hour' or 'not_readable') of each damaged file."""
+def damaged_files(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """``file_name`` and ``reason`` ('no_hour' or 'not_readable') of each damaged file.
+
+    Given the stored ``lines`` of the files, only those without any line are unpacked again.
+    """
     named = with_hour(files)
-    unreadable = named.where("log_hour is not null").select("file_name", "content").mapInArrow(_find_damaged, "file_name string")
+    doubtful = named.where("log_hour is not null").select("file_name", "content")
+    if lines is not None:
+        doubtful = _with_names(doubtful, files.select("file_name").distinct().join(lines.select("file_name").distinct(), "file_name", "left_anti"), "left_semi")
+    unreadable = doubtful.mapInArrow(_find_damaged, "file_name string")
     return named.where("log_hour is null").select("file_name", F.lit("no_hour").alias("reason")).union(
         unreadable.select("file_name", F.lit("not_readable")))
 
@@ -98,7 +122,10 @@ def import_logs(files: dict[str, DataFrame], out: str) -> None:
 
     ``files`` has the file table of each log. ``out`` can then be read by every job that takes a folder of line tables.
     """
+    damaged = []
     for log, table in files.items():
-        log_lines(table).write.mode("overwrite").parquet(f"{out}/{LOG_TABLES[log]}.parquet")
-    damaged = [damaged_files(table).select(F.lit(log).alias("log"), "file_name", "reason") for log, table in files.items()]
+        path = f"{out}/{LOG_TABLES[log]}.parquet"
+        log_lines(table).write.mode("overwrite").parquet(path)
+        found = damaged_files(table, table.sparkSession.read.parquet(path))
+        damaged.append(found.select(F.lit(log).alias("log"), "file_name", "reason"))
     functools.reduce(DataFrame.union, damaged).write.mode("overwrite").parquet(f"{out}/damaged_files")

@@ -151,6 +151,16 @@ def test_steps_cover_whole_batches_whatever_the_number_of_tasks(spark):
         assert np.array_equal(one[block][0], four[block][0]) and np.allclose(one[block][1], four[block][1], rtol=1e-5, atol=1e-9)
 
 
+def test_ranking_quality_on_exported_examples(spark, data_dir):
+    """Whole trainings on some 23,000 examples: the network alone with three starts, and both parts together."""
+    folder = tempfile.mkdtemp(prefix="quality-")
+    T.encode_for_model(jobs.example_csv_scan(spark, f"{data_dir}/sf0.1"), keep=["split", "file_name", "line_no"]).write.parquet(f"{folder}/enc")
+    encoded = spark.read.parquet(f"{folder}/enc")
+    for linear, seed, least in [(False, 7, 0.66), (False, 11, 0.66), (False, 3, 0.66), (True, 7, 0.67)]:
+        model = T.fit(spark, encoded.where("split = 'train'"), f"{folder}/{linear}-{seed}", settings=T.FitSettings(linear=linear, seed=seed))
+        assert T.auc_frame(T.score(spark, model, encoded.where("split = 'test'"))).first().auc >= least, (linear, seed)
+
+
 def test_auc_counts_ties_as_half(spark):
     df = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (0, 0.5)], "label int, probability double")
     row = T.auc_frame(df).first()
