@@ -49,6 +49,12 @@ def _logs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_log(spark, root, "outcomes"), read_log(spark, root, "snapshots")
 
 
+def _log_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Both logs as stored, for batch jobs, which spread the lines of their hours when they parse them."""
+    _session(spark)
+    return read_table(spark, root, LOG_TABLES["outcomes"]), read_table(spark, root, LOG_TABLES["snapshots"])
+
+
 def _both_logs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines of both logs with a ``log`` column."""
     o, s = _logs(spark, root)
@@ -295,12 +301,12 @@ def train_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEE
 
     Rejected lines and hours without a file are stored under ``out`` (a new folder in the shared work folder by default).
     """
-    return RUN.run_split(*_logs(spark, root), windows, "train", out or run_dir(spark, "train_examples"))
+    return RUN.run_split(*_log_tables(spark, root), windows, "train", out or run_dir(spark, "train_examples"))
 
 
 def test_examples(spark: SparkSession, root: str, windows: RunWindows = TWO_WEEK_RUN, out: str | None = None) -> DataFrame:
     """Labelled point-in-time test examples of the run (no user filter), with the same reports as the training examples."""
-    return RUN.run_split(*_logs(spark, root), windows, "test", out or run_dir(spark, "test_examples"))
+    return RUN.run_split(*_log_tables(spark, root), windows, "test", out or run_dir(spark, "test_examples"))
 
 
 def _train_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -560,7 +566,7 @@ def train_test_build(spark: SparkSession, root: str, windows: RunWindows = TWO_W
     Writes under ``out`` (a new folder in the shared work folder by default)
     and returns the typed examples of both splits with their split name.
     """
-    o, s = _logs(spark, root)
+    o, s = _log_tables(spark, root)
     result = RUN.run_examples(spark, o, s, windows, out or run_dir(spark, "train_test_build"))
     return result.examples
 
@@ -581,7 +587,7 @@ def example_funnel(spark: SparkSession, root: str, windows: RunWindows = TWO_WEE
 def example_backfill(spark: SparkSession, root: str, first_day: str = "20250310", days: int = 7,
                      out: str | None = None) -> DataFrame:
     """A week of independent daily runs (test hour 23:00 UTC), with split sizes."""
-    o, s = _logs(spark, root)
+    o, s = _log_tables(spark, root)
     start = HourRange(f"{first_day}23", 1).last
     hours = [format_hour(start + dt.timedelta(days=d)) for d in range(days)]
     return RUN.backfill(spark, o, s, hours, out or run_dir(spark, "example_backfill"))

@@ -30,7 +30,7 @@ from feedprep.session import run_dir
 from feedprep.sources import example_csv as CSV
 from feedprep.sources.hourly import HourRange, RunWindows, format_hour
 from feedprep.sources.log_files import import_logs
-from feedprep.sources.tables import read_log
+from feedprep.sources.tables import read_log, spread_lines
 
 SPLITS = ("train", "test")
 SPLIT_EXAMPLE_SCHEMA = T.StructType(
@@ -127,8 +127,8 @@ def parse_once(outcome_lines: DataFrame, snapshot_lines: DataFrame, outcome_hour
     """
     hour = F.col("log_hour")
     wanted = functools.reduce(Column.__or__, [hours.contains(hour) for hours in outcome_hours])
-    return (_stored(extract.parse_outcomes(outcome_lines.where(wanted)), "parsed-outcomes"),
-            _stored(extract.parse_snapshots(snapshot_lines.where(snapshot_hours.contains(hour))), "parsed-snapshots"))
+    return (_stored(extract.parse_outcomes(spread_lines(outcome_lines.where(wanted))), "parsed-outcomes"),
+            _stored(extract.parse_snapshots(spread_lines(snapshot_lines.where(snapshot_hours.contains(hour)))), "parsed-snapshots"))
 
 
 def _stored(parsed: DataFrame, name: str) -> DataFrame:

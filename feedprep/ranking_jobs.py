@@ -28,7 +28,7 @@ PAIR = ["key_user_id", "key_item_id"]
 
 def split_drift(spark: SparkSession, root: str, windows: RunWindows = jobs.TWO_WEEK_RUN, out: str | None = None) -> DataFrame:
     """How far the label and each categorical feature shift between train and test examples of the batch job."""
-    result = RUN.run_examples(spark, *jobs._logs(spark, root), windows, out or run_dir(spark, "split_drift"))
+    result = RUN.run_examples(spark, *jobs._log_tables(spark, root), windows, out or run_dir(spark, "split_drift"))
     return drift.split_drift(result.examples, ["label", *CATEGORICAL], *[result.split_sizes[s][0] for s in ("train", "test")])
 
 
@@ -94,7 +94,7 @@ def train_from_logs(spark: SparkSession, root: str, windows: RunWindows = jobs.T
     """
     folder = out or run_dir(spark, "train_from_logs")
     windows.check()
-    o, s = jobs._logs(spark, root)
+    o, s = jobs._log_tables(spark, root)
     o_parsed, s_parsed = RUN.parse_once(o, s, [windows.train, windows.test], windows.snapshot)
     RUN.store_reports(o_parsed, s_parsed, {"outcomes": o, "snapshots": s}, windows, folder)
     for split, build in (("train", B.train_build), ("test", B.test_build)):
