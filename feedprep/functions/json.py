@@ -89,3 +89,8 @@ def number_value(value: Column, path: str) -> Column:
     return F.when(numeric, F.variant_get(value, path, "double")).otherwise(
         F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     )
+
+
+def json_double(value: Column, path: str) -> Column:
+    """A JSON number of any form as a double; null for any other type, text included."""
+    return F.when(kind(value, path) != "STRING", number_value(value, path))

@@ -1,4 +1,4 @@
-"""Training the linear + neural classifier as Spark jobs, one per epoch.
+"""Training the linear + neural classifier as Spark jobs, one per epoch or for several short ones.
 
 Every step of the optimisers covers one mini-batch of the whole training set, however many tasks share the work. An epoch
 is a barrier stage: its tasks run side by side, each computes the gradients of its part of the mini-batch, they exchange
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import BarrierTaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.models.numerics import FTRL_INITIAL, RankingModel, added, initial_dense, sigmoid
@@ -48,6 +48,8 @@ class FitSettings:
     linear: bool = True
     network: bool = True
     epochs: int = 10
+    # Epochs trained by one Spark job, with one checkpoint at its end. More than one saves time where an epoch is short.
+    epochs_per_job: int = 1
     batch_size: int = 5120
     # Tasks share a mini-batch only if each gets this many rows: an exchange of gradients takes about a second, in which a
     # task works through some 30,000 rows. More data than one task can train on calls for larger mini-batches, and gets
@@ -146,6 +148,14 @@ def _by_step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]
         yield step, pa.Table.from_batches(pending)
 
 
+def _parameter_batches(model: RankingModel, part: int = 0, parts: int = 1) -> Iterator[pa.RecordBatch]:
+    """Rows of the parameter table (``PARAMETER_SCHEMA``), or one of several parts of it."""
+    for block, keys, rows in model.parameters(part, parts):
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * rows.shape[1]
+        yield pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.string()), pa.array(keys, pa.int64()),
+                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], ["block", "key", "values"])
+
+
 def _train_together(state_bc, settings: dict, steps: int, tasks: int):
     """One task of an epoch: its part of every mini-batch, and at the end its part of the parameters.
 
@@ -167,10 +177,7 @@ def _train_together(state_bc, settings: dict, steps: int, tasks: int):
             else:
                 gathered = [mine]
             model.apply(added([g for g in gathered if g is not None]))
-        for block, keys, rows in model.parameters(context.partitionId() if context else 0, tasks):
-            ends = np.arange(len(keys) + 1, dtype=np.int32) * rows.shape[1]
-            yield pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.string()), pa.array(keys, pa.int64()),
-                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], ["block", "key", "values"])
+        yield from _parameter_batches(model, context.partitionId() if context else 0, tasks)
 
     return run
 
@@ -268,12 +275,9 @@ def _broadcast(spark: SparkSession, state: dict, bound: int):
 # -------------------------------------------------------------------- runs
 
 
-def _complete_epochs(spark: SparkSession, folder: str) -> list[int]:
-    """Epochs whose checkpoint was committed (its ``_SUCCESS`` marker exists), in order."""
-    done = []
-    while path_exists(spark, f"{folder}/epoch={len(done)}/_SUCCESS"):
-        done.append(len(done))
-    return done
+def _complete_epochs(spark: SparkSession, folder: str, settings: FitSettings) -> int:
+    """Number of epochs that the last committed checkpoint covers (its ``_SUCCESS`` marker exists)."""
+    return next((n for n in range(settings.epochs, 0, -1) if path_exists(spark, f"{folder}/epoch={n - 1}/_SUCCESS")), 0)
 
 
 @dataclasses.dataclass
@@ -289,23 +293,23 @@ class Model:
             "overwrite").text(f"{self.folder}/model_settings")
 
 
-def _in_epoch_order(rows: DataFrame, count: int, settings: FitSettings, epoch: int) -> DataFrame:
-    """Add ``at``, the row's place in the epoch: a permutation of the stored random positions that costs no sort.
+def _place_in_epoch(count: int, settings: FitSettings, epoch: int) -> Column:
+    """The row's place in the epoch: a permutation of the stored random positions that costs no sort.
 
     Positions are multiplied by a number without a common factor with ``count``, and shifted.
     """
     rng = np.random.default_rng([settings.seed, epoch])
-    largest = max(min(count, (1 << 62) // max(count, 1)), 2)
+    largest = max(min(count, (1 << 62) // count), 2)
     factor = int(rng.integers(1, largest))
     while math.gcd(factor, count) != 1:
         factor = factor % (largest - 1) + 1
-    return rows.withColumn("at", (F.col("position") * factor + int(rng.integers(0, max(count, 1)))) % count)
+    return (F.col("position") * factor + int(rng.integers(0, count))) % count
 
 
 def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec = E.SONG_FEED,
         settings: FitSettings = FitSettings(), stop_after: int | None = None, start: Model | None = None,
         key: list[str] = ("file_name", "line_no")) -> Model:
-    """Train on encoded rows (see :func:`encode_for_model`), checkpointing every epoch in ``folder``.
+    """Train on encoded rows (see :func:`encode_for_model`), with checkpoints in ``folder`` after each ``epochs_per_job``.
 
     ``key`` names the columns that tell the rows apart. ``start`` is a model to train further, with its optimisers' state.
     ``stop_after`` ends the run once that many epochs are complete (as a stopped job would); calling ``fit`` again on the
@@ -315,23 +319,30 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
         training_rows(train, settings.seed, list(key)).write.mode("overwrite").parquet(f"{folder}/training_rows")
     rows = spark.read.parquet(f"{folder}/training_rows")
     count = rows.count()
-    done = _complete_epochs(spark, folder)
+    done = _complete_epochs(spark, folder, settings)
     if done:
-        state = _load_state(spark, f"{folder}/epoch={done[-1]}")
+        state = _load_state(spark, f"{folder}/epoch={done - 1}")
     else:
         moments = input_moments(rows, count, spec) if settings.network and count and not start else None
         state = with_parameters_of(start.state if start else initial_state(spec, settings, moments), rows, train, spec, settings)
     tasks = max(min(settings.batch_size // settings.rows_per_task, spark.sparkContext.defaultParallelism), 1)
     steps = -(-count // settings.batch_size)
-    for epoch in range(len(done), min(settings.epochs, settings.epochs if stop_after is None else stop_after)):
-        placed = _in_epoch_order(rows, count, settings, epoch) if count else rows.withColumn("at", F.lit(0).cast("long"))
-        dealt = placed.withColumns({"step": F.floor(F.col("at") / settings.batch_size), "task": F.col("at") % tasks})
+    last = min(settings.epochs, settings.epochs if stop_after is None else stop_after)
+    if not count and done < last:  # nothing to train on, and Spark may start no task for an empty table
+        unchanged = pa.Table.from_batches(_parameter_batches(RankingModel(state, settings.numerics(spec))))
+        spark.createDataFrame(unchanged, PARAMETER_SCHEMA).write.mode("overwrite").parquet(f"{folder}/epoch={last - 1}")
+        done = last
+    for first in range(done, last, settings.epochs_per_job):
+        epochs = range(first, min(first + settings.epochs_per_job, last))
+        places = [_place_in_epoch(count, settings, e) for e in epochs]
+        visits = [F.struct((F.floor(at / settings.batch_size) + n * steps).alias("step"), at.alias("at")) for n, at in enumerate(places)]
+        dealt = rows.select("*", F.inline(F.array(*visits))).withColumn("task", F.col("at") % tasks)
         ordered = dealt.repartition(tasks, "task").sortWithinPartitions("step", "at").drop("position", "at", "task")
         state_bc = _broadcast(spark, state, param_bound(spec, settings))
-        trained = ordered.mapInArrow(_train_together(state_bc, settings.numerics(spec), steps, tasks), PARAMETER_SCHEMA, barrier=tasks > 1)
-        trained.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+        trained = ordered.mapInArrow(_train_together(state_bc, settings.numerics(spec), steps * len(epochs), tasks), PARAMETER_SCHEMA, barrier=tasks > 1)
+        trained.write.mode("overwrite").parquet(f"{folder}/epoch={epochs[-1]}")
         state_bc.unpersist()
-        state = _load_state(spark, f"{folder}/epoch={epoch}")
+        state = _load_state(spark, f"{folder}/epoch={epochs[-1]}")
     model = Model(folder, spec, settings, state)
     model.save_settings(spark)
     return model
@@ -344,8 +355,8 @@ def load(spark: SparkSession, folder: str) -> Model:
     raw = meta["settings"]
     raw["hidden"] = tuple(raw["hidden"])
     settings = FitSettings(**raw)
-    done = _complete_epochs(spark, folder)
-    state = _load_state(spark, f"{folder}/epoch={done[-1]}") if done else initial_state(spec, settings)
+    done = _complete_epochs(spark, folder, settings)
+    state = _load_state(spark, f"{folder}/epoch={done - 1}") if done else initial_state(spec, settings)
     return Model(folder, spec, settings, state)
 
 

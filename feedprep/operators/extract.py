@@ -81,6 +81,7 @@ SNAPSHOT_COLUMNS = (
     + ["has_recording"] + [c for c, _ in RECORDING_FIELDS]
     + ["has_song_info"] + [c for c, _ in SONG_FIELDS]
 )
+RANKER_COLUMNS = ["live_model", "live_ctr"]
 REJECT_COLUMNS = ["file_name", "line_no", "log_hour", "line", "reason"]
 
 
@@ -141,8 +142,12 @@ def outcome_rejects(lines: DataFrame) -> DataFrame:
     return parse_outcomes(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def parse_snapshots(lines: DataFrame) -> DataFrame:
-    """Snapshot lines with typed key, time, nested fields and ``reason``."""
+def parse_snapshots(lines: DataFrame, with_ranker: bool = False) -> DataFrame:
+    """Snapshot lines with typed key, time, nested fields and ``reason``.
+
+    ``with_ranker`` adds the ``RANKER_COLUMNS``: the model that served the item and its predicted click rate, null where
+    absent or of another type.
+    """
     parsed = _with_payload(lines).withColumn(
         "_t", F.from_json(J.payload(F.col("line")), SNAPSHOT_TYPED_SCHEMA))
     v = F.col("_v")
@@ -166,6 +171,7 @@ def parse_snapshots(lines: DataFrame) -> DataFrame:
         *recording,
         has_song.alias("has_song_info"),
         *song,
+        *([J.json_string(v, "$.model").alias("live_model"), J.json_double(v, "$.scores.ctr").alias("live_ctr")] if with_ranker else []),
     ])
     c = F.col
     reason = (

@@ -27,9 +27,9 @@ from feedprep.sources.hourly import HourRange, RunWindows, in_range
 SNAPSHOT_JOIN_KEEP = ["user_key", "item_key", "snapshot_ts", "file_name", "line_no"]
 
 
-def joinable_snapshots(snapshot_records: DataFrame) -> DataFrame:
-    """Flattened snapshots keyed for the as-of join, with the raw like count."""
-    keep = [*SNAPSHOT_JOIN_KEEP, F.col("i_like_num").alias("snapshot_like_num")]
+def joinable_snapshots(snapshot_records: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Flattened snapshots keyed for the as-of join, with the raw like count and the columns to ``keep``."""
+    keep = [*SNAPSHOT_JOIN_KEEP, *keep, F.col("i_like_num").alias("snapshot_like_num")]
     return examples.flatten_snapshots(snapshot_records, keep=keep)
 
 
@@ -49,6 +49,7 @@ class ExampleBuild:
     positive_users_only: bool = False
     rule: labels.LabelRule = labels.DEFAULT_RULE
     salt_buckets: int = 8
+    with_ranker: bool = False  # carry the live ranker's model and prediction of the chosen snapshot
 
     # Lines already parsed by extract.parse_outcomes / parse_snapshots (for
     # example a checkpoint shared by several splits); read instead of the raw lines.
@@ -68,7 +69,11 @@ class ExampleBuild:
     def _snapshot_parse(self) -> DataFrame:
         if self.snapshot_parsed is not None:
             return self._lines(self.snapshot_parsed, self.snapshot_hours)
-        return extract.parse_snapshots(self._lines(self.snapshot_lines, self.snapshot_hours))
+        return extract.parse_snapshots(self._lines(self.snapshot_lines, self.snapshot_hours), self.with_ranker)
+
+    @property
+    def _ranker_columns(self) -> list[str]:
+        return extract.RANKER_COLUMNS if self.with_ranker else []
 
     @functools.cached_property
     def outcome_records(self) -> DataFrame:
@@ -81,7 +86,7 @@ class ExampleBuild:
 
     @functools.cached_property
     def snapshot_records(self) -> DataFrame:
-        return self._snapshot_parse.where(F.col("reason").isNull()).select(*extract.SNAPSHOT_COLUMNS)
+        return self._snapshot_parse.where(F.col("reason").isNull()).select(*extract.SNAPSHOT_COLUMNS, *self._ranker_columns)
 
     @functools.cached_property
     def snapshot_rejects(self) -> DataFrame:
@@ -101,11 +106,11 @@ class ExampleBuild:
     @functools.cached_property
     def matched(self) -> DataFrame:
         """Resolved pairs with their chosen snapshot's features and completeness."""
-        snaps = joinable_snapshots(self.snapshot_records)
+        snaps = joinable_snapshots(self.snapshot_records, self._ranker_columns)
         joined = asof.asof_join(
             self.pairs, snaps,
             order_columns=FEATURE_COLUMNS,
-            carry_columns=["complete", "snapshot_like_num", "file_name", "line_no"],
+            carry_columns=["complete", *self._ranker_columns, "snapshot_like_num", "file_name", "line_no"],
             salt_buckets=self.salt_buckets,
         )
         return joined.select(

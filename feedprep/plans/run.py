@@ -119,7 +119,7 @@ def run_from_files(spark: SparkSession, files: dict[str, DataFrame], windows: Ru
 
 
 def parse_once(outcome_lines: DataFrame, snapshot_lines: DataFrame, outcome_hours: list[HourRange],
-               snapshot_hours: HourRange) -> tuple[DataFrame, DataFrame]:
+               snapshot_hours: HourRange, with_ranker: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse each log's lines of the given hours once and store them as Parquet in the shared work folder.
 
     Splits, quarantine and split counts read these tables, so no line is parsed twice, and each reader scans only its
@@ -128,7 +128,7 @@ def parse_once(outcome_lines: DataFrame, snapshot_lines: DataFrame, outcome_hour
     hour = F.col("log_hour")
     wanted = functools.reduce(Column.__or__, [hours.contains(hour) for hours in outcome_hours])
     return (_stored(extract.parse_outcomes(spread_lines(outcome_lines.where(wanted))), "parsed-outcomes"),
-            _stored(extract.parse_snapshots(spread_lines(snapshot_lines.where(snapshot_hours.contains(hour)))), "parsed-snapshots"))
+            _stored(extract.parse_snapshots(spread_lines(snapshot_lines.where(snapshot_hours.contains(hour))), with_ranker), "parsed-snapshots"))
 
 
 def _stored(parsed: DataFrame, name: str) -> DataFrame:

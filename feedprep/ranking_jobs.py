@@ -6,19 +6,21 @@ DataFrame. Outputs such as the model go to ``out``, a new folder in the shared w
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedprep import jobs
 from feedprep.models import train as TR
-from feedprep.operators import asof, dictionaries, drift, encoders as E, history
+from feedprep.operators import asof, dictionaries, drift, encoders as E, extract, history
 from feedprep.operators.batching import order_hash, positions
 from feedprep.plans import build as B
 from feedprep.plans import run as RUN
 from feedprep.schema import EXAMPLE_COLUMNS, FEATURE_COLUMNS, LINE_KEY
-from feedprep.session import run_dir
-from feedprep.sources.hourly import RunWindows
+from feedprep.session import path_exists, run_dir
+from feedprep.sources.hourly import HourRange, RunWindows, format_hour, in_range
 
 IDS = [h.column for h in E.SONG_FEED.hashed]
 CATEGORICAL = [c for c in FEATURE_COLUMNS if c not in E.SONG_FEED.numeric]
@@ -86,25 +88,84 @@ def linear_fit_full_batch(spark: SparkSession, root: str, out: str | None = None
     return TR.full_batch_linear_fit(spark, spark.read.parquet(f"{folder}/rows"), folder)
 
 
+def _encode_splits(logs: tuple[DataFrame, DataFrame], parsed: tuple[DataFrame, DataFrame], windows: RunWindows, folder: str,
+                   with_ranker: bool = False) -> list[DataFrame]:
+    """The train and test examples of a run as model input, stored under ``folder`` with its rejects and missing hours."""
+    RUN.store_reports(*parsed, dict(zip(("outcomes", "snapshots"), logs, strict=True)), windows, folder)
+    keep = [*PAIR, *(extract.RANKER_COLUMNS if with_ranker else [])]
+    for split, build in (("train", B.train_build), ("test", B.test_build)):
+        rows = build(*logs, windows, outcome_parsed=parsed[0], snapshot_parsed=parsed[1], with_ranker=with_ranker).final
+        TR.encode_for_model(rows, keep=keep).write.mode("overwrite").parquet(f"{folder}/examples/split={split}")
+    return [logs[0].sparkSession.read.parquet(f"{folder}/examples/split={split}") for split in ("train", "test")]
+
+
+def _train_and_score(spark: SparkSession, root: str, windows: RunWindows, folder: str, settings: TR.FitSettings, with_ranker: bool = False) -> DataFrame:
+    windows.check()
+    logs = jobs._log_tables(spark, root)
+    parsed = RUN.parse_once(*logs, [windows.train, windows.test], windows.snapshot, with_ranker)
+    train, test = _encode_splits(logs, parsed, windows, folder, with_ranker)
+    model = TR.fit(spark, train, f"{folder}/model", settings=settings, key=PAIR)
+    return TR.score(spark, model, test, [*PAIR, "label", *(extract.RANKER_COLUMNS if with_ranker else [])])
+
+
 def train_from_logs(spark: SparkSession, root: str, windows: RunWindows = jobs.TWO_WEEK_RUN, out: str | None = None,
                     settings: TR.FitSettings = TR.FitSettings()) -> DataFrame:
     """From hourly logs to an evaluated model: probabilities of the test examples by a model trained on the train examples.
 
     Writes ``<out>/model``, ``<out>/examples`` (encoded), ``<out>/rejects`` and ``<out>/missing_hours``.
     """
-    folder = out or run_dir(spark, "train_from_logs")
-    windows.check()
-    o, s = jobs._log_tables(spark, root)
-    o_parsed, s_parsed = RUN.parse_once(o, s, [windows.train, windows.test], windows.snapshot)
-    RUN.store_reports(o_parsed, s_parsed, {"outcomes": o, "snapshots": s}, windows, folder)
-    for split, build in (("train", B.train_build), ("test", B.test_build)):
-        rows = build(o, s, windows, outcome_parsed=o_parsed, snapshot_parsed=s_parsed).final
-        TR.encode_for_model(rows, keep=PAIR).write.mode("overwrite").parquet(f"{folder}/examples/split={split}")
-    model = TR.fit(spark, spark.read.parquet(f"{folder}/examples/split=train"), f"{folder}/model", settings=settings, key=PAIR)
-    scored = TR.score(spark, model, spark.read.parquet(f"{folder}/examples/split=test"), [*PAIR, "label"])
+    scored = _train_and_score(spark, root, windows, out or run_dir(spark, "train_from_logs"), settings)
     return scored.select(F.col("key_user_id").alias("user_id"), F.col("key_item_id").alias("item_id"), "label", "probability")
 
 
+def live_ranker_comparison(spark: SparkSession, root: str, windows: RunWindows = jobs.TWO_WEEK_RUN, out: str | None = None,
+                           settings: TR.FitSettings = TR.FitSettings()) -> DataFrame:
+    """How well the live ranker's logged predictions and a newly trained model order the same test examples, per live model.
+
+    Each test example has the prediction that its snapshot logged; examples without one are left out. Writes what
+    :func:`train_from_logs` writes, and ``<out>/scores``.
+    """
+    folder = out or run_dir(spark, "live_ranker_comparison")
+    scored = _train_and_score(spark, root, windows, folder, settings, with_ranker=True)
+    scored.where("live_model is not null and live_ctr is not null").write.mode("overwrite").parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    new = TR.auc_frame(scores, "live_model").withColumnRenamed("auc", "new_auc")
+    live = TR.auc_frame(scores.select("live_model", "label", F.col("live_ctr").alias("probability")), "live_model")
+    return new.join(live.select("live_model", F.col("auc").alias("live_auc")), "live_model").select(
+        F.col("live_model").alias("model"), "rows", "positives", "live_auc", "new_auc")
+
+
+def daily_retrain(spark: SparkSession, root: str, first_day: str = "20250304", days: int = 13, out: str | None = None,
+                  settings: TR.FitSettings = TR.FitSettings(epochs_per_job=10)) -> DataFrame:
+    """A model kept current: each day it is trained further on the day before, then scores the examples of the new day.
+
+    Each day has its folder ``<out>/<day>`` with the model and its optimisers' state, the encoded examples, rejects, missing
+    hours and scores. Scores are written last, so a later call with the same ``out`` goes on after the last finished day,
+    also to further ``days``. No day reads lines that were filed after it.
+    """
+    folder = out or run_dir(spark, "daily_retrain")
+    logs = jobs._log_tables(spark, root)
+    start = HourRange(f"{first_day}23", 1).last
+    ends = [format_hour(start + dt.timedelta(days=n)) for n in range(-1, days)]
+    runs = {test[:8]: RunWindows(train, 24, test, 24) for train, test in zip(ends, ends[1:])}
+    todo = [day for day in runs if not path_exists(spark, f"{folder}/{day}/scores/_SUCCESS")]
+    if todo:
+        hours = HourRange(ends[-1], 24 * (len(todo) + 1))
+        parsed = RUN.parse_once(*logs, [hours], hours)
+        finished = len(runs) - len(todo)
+        model = TR.load(spark, f"{folder}/{list(runs)[finished - 1]}/model") if finished else None
+    for day in todo:
+        windows = runs[day]
+        of_day = tuple(in_range(rows, windows.snapshot) for rows in parsed)
+        train, test = _encode_splits(logs, of_day, windows, f"{folder}/{day}")
+        # a model that no day has trained yet starts anew, so that its inputs are scaled by the first rows there are
+        model = TR.fit(spark, train, f"{folder}/{day}/model", settings=settings, key=PAIR, start=model if model and model.state["adam_t"] else None)
+        scored = TR.score(spark, model, test, [*PAIR, "label"])
+        scored.select(F.lit(day).alias("run"), F.col("key_user_id").alias("user_id"), F.col("key_item_id").alias("item_id"), "label",
+                      "probability").write.mode("overwrite").parquet(f"{folder}/{day}/scores")
+    return spark.read.parquet(*[f"{folder}/{day}/scores" for day in runs])
+
+
 def _saved_model(spark: SparkSession, root: str, folder: str | None) -> TR.Model:
     """The model in ``folder``, or one trained now on the exported examples."""
     return TR.load(spark, folder or jobs._fit_and_score(spark, root, TR.FitSettings(), "joint_fit")[0].folder)

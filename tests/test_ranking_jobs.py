@@ -2,6 +2,8 @@
 
 import collections
 import datetime as dt
+import functools
+import json
 import math
 import random
 
@@ -192,3 +194,88 @@ def test_training_from_logs(spark, root):
     assert sorted((r["user_id"], r["item_id"], r["label"]) for r in rows) == sorted(map(tuple, expected))
     assert all(0 < r["probability"] < 1 for r in rows) and T.load(spark, f"{out}/model").state["adam_t"] == 1
     assert spark.read.parquet(f"{out}/rejects").count() == 0 and spark.read.parquet(f"{out}/missing_hours").count() == 1
+
+
+def served_by(line, **fields):
+    """The snapshot line with what the live ranker logged beside the features."""
+    return json.dumps({**json.loads(line), **fields})
+
+
+def auc(pairs):
+    """Share of (positive, negative) pairs in which the positive has the higher score; ties count one half."""
+    wins = [(p > n) + 0.5 * (p == n) for p, a in pairs if a for n, b in pairs if not b]
+    return sum(wins) / len(wins) if wins else None
+
+
+def test_live_and_new_ranker_on_the_same_examples(spark):
+    # invented logs: users 1 to 24 in the train hour, 101 to 140 in the test hour, one recording each
+    rng = random.Random(8)
+    train = [outcome(u, u, rng.choice(["like", "show"]), 2000) for u in range(1, 25)] + [outcome(1, 1, "like", 2001)]
+    test = {u: int(rng.random() < 0.5) for u in range(101, 141)}
+    test[139], test[140] = 1, 1  # the only examples of model "c": no negative
+    logged, expected = [], {}
+    for u in test:
+        model, ctr = ("c" if u > 138 else rng.choice("ab")), rng.choice([0.1, 0.25, 1])
+        logged.append(served_by(snapshot(u, u, 1000, 3), model=model, scores={"ctr": ctr}))
+        expected[u] = (model, ctr)
+    for u, fields in [(101, {}), (102, {"model": "a"}), (103, {"model": 5, "scores": {"ctr": 0.5}}), (104, {"model": "a", "scores": {"ctr": "0.5"}}),
+                      (105, {"model": None, "scores": {"ctr": 0.5}}), (106, {"model": "a", "scores": None})]:
+        logged.append(served_by(snapshot(u, u, 1500, 3), **fields))  # later, and of no use
+        del expected[u]
+    # equal in time and features: the greatest model wins, then the greatest ctr
+    logged += [served_by(snapshot(107, 107, 1500, 3), **f) for f in ({"model": "a", "scores": {"ctr": 9}}, {"model": "b", "scores": {"ctr": 2}},
+                                                                    {"model": "b", "scores": {"ctr": 3}}, {"model": "b"}, {})]
+    expected[107] = ("b", 3)
+    folder = run_dir(spark, "ranker-logs")
+    later = HOUR + dt.timedelta(hours=1)
+    line_table(spark, train).union(line_table(spark, [outcome(u, u, "like" if y else "show", 2000) for u, y in test.items()], hour=later)).write.parquet(
+        f"{folder}/outcome_lines.parquet")
+    line_table(spark, [snapshot(u, u, 1000, u) for u in range(1, 25)] + logged, "snapshots").write.parquet(f"{folder}/snapshot_lines.parquet")
+    windows, once = RunWindows(end_time="2025030300", hours=1, test_time="2025030301", test_hours=1), T.FitSettings(epochs=1)
+    new = {r["user_id"]: r["probability"] for r in ranking_jobs.train_from_logs(spark, folder, windows, settings=once).collect()}
+    assert new.keys() == test.keys()
+    found = {r["model"]: r for r in ranking_jobs.live_ranker_comparison(spark, folder, windows, settings=once).collect()}
+    assert found.keys() == {"a", "b", "c"}
+    for name, r in found.items():
+        users = [u for u, (model, _) in expected.items() if model == name]
+        assert (r["rows"], r["positives"]) == (len(users), sum(test[u] for u in users))
+        assert r["live_auc"] == pytest.approx(auc([(expected[u][1], test[u]) for u in users]))
+        assert r["new_auc"] == pytest.approx(auc([(new[u], test[u]) for u in users]))
+    assert found["c"]["live_auc"] is None and found["c"]["new_auc"] is None
+
+
+def test_several_epochs_in_one_job_give_the_same_model(spark, root, model):
+    train = T.encode_for_model(jobs.example_csv_scan(spark, root).where("split = 'train'"))
+    together = T.fit(spark, train, run_dir(spark, "epochs-together"), settings=T.FitSettings(epochs=3, batch_size=20, epochs_per_job=2))
+    apart = T.load(spark, model)
+    assert together.state["adam_t"] == apart.state["adam_t"] == 9
+    assert together.state["dense"]["W0"] == pytest.approx(apart.state["dense"]["W0"], abs=1e-12)
+    assert together.state["linear"][1] == pytest.approx(apart.state["linear"][1], abs=1e-12)
+
+
+@pytest.fixture(scope="module")
+def days(spark):
+    """Invented logs of 4, 5 and 7 March; no line was filed on the 3rd and the 6th."""
+    folder = run_dir(spark, "daily-logs")
+    outcomes, snapshots = [], []
+    for day in (4, 5, 7):
+        hour = dt.datetime(2025, 3, day, 9, tzinfo=dt.timezone.utc)
+        outcomes.append(line_table(spark, [outcome(u, day, "like" if u % 3 else "show", 2000) for u in range(1, 13)] + ["{broken"], hour=hour))
+        snapshots.append(line_table(spark, [snapshot(u, day, 1000, u) for u in range(1, 13)], "snapshots", hour))
+    functools.reduce(lambda a, b: a.union(b), outcomes).write.parquet(f"{folder}/outcome_lines.parquet")
+    functools.reduce(lambda a, b: a.union(b), snapshots).write.parquet(f"{folder}/snapshot_lines.parquet")
+    return folder
+
+
+def test_a_stopped_daily_run_goes_on_after_the_last_finished_day(spark, days):
+    settings, out = T.FitSettings(epochs=2, epochs_per_job=2), run_dir(spark, "daily")
+    whole = sorted(map(tuple, ranking_jobs.daily_retrain(spark, days, days=4, settings=settings).collect()))
+    first = sorted(map(tuple, ranking_jobs.daily_retrain(spark, days, days=2, out=out, settings=settings).collect()))
+    assert first == [r for r in whole if r[0] <= "20250305"]  # lines filed later change nothing
+    assert sorted(map(tuple, ranking_jobs.daily_retrain(spark, days, days=4, out=out, settings=settings).collect())) == whole
+    assert collections.Counter(r[0] for r in whole) == {"20250304": 12, "20250305": 12, "20250307": 12}
+    assert all(r[3] == int(r[1] % 3 > 0) and 0 < r[4] < 1 for r in whole)
+    # the days before the 4th, 5th, 6th and 7th had no, 12, 12 and no examples to train on
+    assert [T.load(spark, f"{out}/2025030{d}/model").state["adam_t"] for d in (4, 5, 6, 7)] == [0, 2, 4, 4]
+    assert [spark.read.parquet(f"{out}/2025030{d}/rejects").count() for d in (4, 5, 6, 7)] == [1, 2, 1, 1]
+    assert spark.read.parquet(f"{out}/20250304/missing_hours").where("log = 'outcomes'").count() == 47
