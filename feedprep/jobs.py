@@ -710,12 +710,8 @@ def model_calibration(spark: SparkSession, root: str) -> DataFrame:
 BACKLOG_HOURS_PER_JOB = 168
 
 
-def _day_chunks(hours: list[str], size: int = BACKLOG_HOURS_PER_JOB) -> list[list[str]]:
-    return [hours[i:i + size] for i in range(0, len(hours), size)]
-
-
 def outcome_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Outcome lines loaded hour by hour into an hour-partitioned typed table with quarantine."""
+    """Outcome lines loaded in the order of their hours into an hour-partitioned typed table with quarantine."""
     o, _ = _logs(spark, root)
     job = ING.HourlyIngest(spark, "outcomes", out or run_dir(spark, "outcome_ingest"))
     job.run(o, ING.present_hours(o), hours_per_job=BACKLOG_HOURS_PER_JOB)
@@ -723,7 +719,7 @@ def outcome_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Snapshot lines loaded hour by hour into an hour-partitioned typed table with quarantine."""
+    """Snapshot lines loaded in the order of their hours into an hour-partitioned typed table with quarantine."""
     _, s = _logs(spark, root)
     job = ING.HourlyIngest(spark, "snapshots", out or run_dir(spark, "snapshot_ingest"))
     job.run(s, ING.present_hours(s), hours_per_job=BACKLOG_HOURS_PER_JOB)
@@ -731,31 +727,25 @@ def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def resolved_outcome_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One resolved outcome per user and item, maintained by merging a day of hours at a time."""
-    o, _ = _logs(spark, root)
+    """One resolved outcome per user and item, maintained by merging one hour of outcomes after the other."""
+    lines, _ = _logs(spark, root)
     table = ING.MaintainedTable(spark, out or run_dir(spark, "resolved_outcomes"), resolve.PAIR, "rank")
-    done = table.merged_hours()
-    for hours in _day_chunks([h for h in ING.present_hours(o) if h not in done]):
-        stamps = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
-        batch = labels.label_outcomes(extract.outcome_extract(o.where(F.col("log_hour").isin(*stamps))))
-        table.merge(batch.select(*resolve.PAIR, resolve.outcome_rank().alias("rank")), hours)
+    table.merge_hours(lines, lambda some: labels.label_outcomes(extract.outcome_extract(some)).withColumn("rank", resolve.outcome_rank()))
     return table.current().select(*resolve.PAIR, "rank.label", "rank.timestamp", "rank.action")
 
 
 def latest_snapshot_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The latest snapshot of each user and item, maintained by merging a day of hours at a time."""
-    _, s = _logs(spark, root)
+    """The latest snapshot of each user and item, maintained by merging one hour of snapshots after the other."""
+    _, lines = _logs(spark, root)
     keys = ["user_key", "item_key"]
     table = ING.MaintainedTable(spark, out or run_dir(spark, "latest_snapshots"), keys, "rank")
-    done = table.merged_hours()
-    for hours in _day_chunks([h for h in ING.present_hours(s) if h not in done]):
-        stamps = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
-        records = extract.snapshot_extract(s.where(F.col("log_hour").isin(*stamps)))
-        flat = X.flatten_snapshots(records, keep=[*keys, "snapshot_ts"])
-        rank = F.struct("snapshot_ts", *X.FEATURE_COLUMNS, "complete").alias("rank")
-        table.merge(flat.select(*keys, rank), hours)
-    return table.current().select(*keys, "rank.snapshot_ts", "rank.complete",
-                                  *[f"rank.{c}" for c in X.FEATURE_COLUMNS])
+
+    def ranked(some: DataFrame) -> DataFrame:
+        flat = X.flatten_snapshots(extract.snapshot_extract(some), keep=[*keys, "snapshot_ts", "log_hour"])
+        return flat.withColumn("rank", F.struct("snapshot_ts", *X.FEATURE_COLUMNS, "complete"))
+
+    table.merge_hours(lines, ranked)
+    return table.current().select(*keys, "rank.snapshot_ts", "rank.complete", *[f"rank.{c}" for c in X.FEATURE_COLUMNS])
 
 
 # --------------------------------------------------------------- streaming

@@ -8,25 +8,24 @@ processing an hour again replaces exactly that hour and the table never
 depends on how often an hour ran. Completed hours are appended to
 ``<out>/_progress``; a resumed job skips them.
 
-**Merges.** A maintained table (one resolved outcome, or the latest snapshot,
-per key) is kept as numbered versions ``<out>/v=NNNNNN``; merging a batch of
-hours reads the latest version, combines it with the batch's candidates by
-the same ``max`` rule that defines the table, and writes the next version.
-Because the rule is a maximum, merging an hour twice changes nothing, and a
-stop between versions loses nothing: the next run continues from the last
-complete version.
+**Merges.** A maintained table holds one resolved outcome, or the latest
+snapshot, per key. Each hour's winners are stored as a small part of it, and
+now and then the parts are brought together. Because the rule that picks a
+key's row is a maximum, merging an hour twice changes nothing, and after a
+stop the next run continues with the first hour not merged.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.functions.json import has_brace
 from feedprep.operators import extract
-from feedprep.session import path_exists
+from feedprep.session import glob_paths, path_exists, run_dir
 from feedprep.sources.tables import distinct_lines
 
 HOUR_COLUMN = "hour"
@@ -109,34 +108,56 @@ def present_hours(lines: DataFrame) -> list[str]:
 
 @dataclasses.dataclass
 class MaintainedTable:
-    """A table with one row per key, merged by ``max(rank)`` and kept as versions."""
+    """A table with one row per key, the one with the greatest ``rank``, kept current by small merges.
+
+    Each merge writes one part with its own winners, and after ``parts_per_base`` merges everything is brought together
+    in a new base. So a merge costs what its own rows cost, however large the table is. One job at a time may merge;
+    readers are not disturbed, and a base that a newer one replaces can be removed when nobody reads it any more.
+    """
 
     spark: SparkSession
     out: str
     keys: list[str]
     rank: str  # name of the struct column whose maximum wins
+    parts_per_base: int = 168
+
+    def _bases(self) -> int:
+        return len(glob_paths(self.spark, f"{self.out}/base=*/_SUCCESS"))
 
-    def versions(self) -> list[int]:
-        return sorted(_read_progress(self.spark, f"{self.out}/_versions", "version"))
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max(self.rank).alias(self.rank))
 
     def current(self) -> DataFrame | None:
-        done = self.versions()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.out}/v={done[-1]:06d}")
-
-    def merge(self, candidates: DataFrame, hours: list[str]) -> None:
-        """Merge ``candidates`` (keys + rank struct) into the next version."""
-        cur = self.current()
-        rows = candidates.select(*self.keys, self.rank)
-        if cur is not None:
-            rows = cur.select(*self.keys, self.rank).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(F.max(self.rank).alias(self.rank))
-        version = (self.versions() or [0])[-1] + 1
-        merged.write.mode("overwrite").parquet(f"{self.out}/v={version:06d}")
-        self.spark.createDataFrame([(version, ",".join(hours))], "version int, hours string").coalesce(
-            1).write.mode("append").json(f"{self.out}/_versions")
-
-    def merged_hours(self) -> set[str]:
-        got = _read_progress(self.spark, f"{self.out}/_versions", "hours")
-        return {h for joined in got for h in joined.split(",") if h}
+        """The table as it is now; None before the first merge."""
+        bases = self._bases()
+        folders = ([f"{self.out}/base={bases}"] if bases else []) + [
+            p.rsplit("/", 1)[0] for p in glob_paths(self.spark, f"{self.out}/since={bases}/*/_SUCCESS")]
+        return self._winners(self.spark.read.parquet(*folders)) if folders else None
+
+    def merge(self, candidates: DataFrame, part: str) -> None:
+        """Merge ``candidates`` (keys and rank) under the name ``part``; doing so again changes nothing."""
+        bases = self._bases()
+        self._winners(candidates).write.mode("overwrite").parquet(f"{self.out}/since={bases}/{part}")
+        if len(glob_paths(self.spark, f"{self.out}/since={bases}/*/_SUCCESS")) >= self.parts_per_base:
+            self.current().write.mode("overwrite").parquet(f"{self.out}/base={bases + 1}")
+
+    def merged(self) -> set[str]:
+        """Names of all parts merged so far."""
+        return {p.split("/")[-2] for p in glob_paths(self.spark, f"{self.out}/since=*/*/_SUCCESS")}
+
+    def merge_hours(self, lines: DataFrame, candidates: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> None:
+        """Merge the hours of a line table that are not merged yet, one at a time in their order.
+
+        ``candidates`` turns lines into keys, rank and ``log_hour``. All missing hours are parsed together beforehand.
+        """
+        done = self.merged()
+        todo = [h for h in present_hours(lines) if h not in done][:stop_after]
+        if not todo:
+            return
+        wanted = lines.where(F.col("log_hour").isin(*[F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in todo]))
+        rows = candidates(wanted).select(*self.keys, self.rank, _hour_name().alias(HOUR_COLUMN))
+        folder = run_dir(self.spark, "hours-to-merge")
+        rows.hint("rebalance", F.col(HOUR_COLUMN)).write.partitionBy(HOUR_COLUMN).parquet(folder)
+        parsed = self.spark.read.schema(rows.schema).parquet(folder)
+        for hour in todo:
+            self.merge(parsed.where(F.col(HOUR_COLUMN) == hour), hour)

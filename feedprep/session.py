@@ -70,9 +70,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """True when the Hadoop glob ``pattern`` matches at least one path."""
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match the Hadoop glob ``pattern``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
-    return found is not None and len(found) > 0
+    return [status.getPath().toString() for status in found or []]
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the Hadoop glob ``pattern`` matches at least one path."""
+    return bool(glob_paths(spark, pattern))

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedprep.operators import asof, extract, labels, resolve
 from feedprep.plans.build import joinable_snapshots
+from feedprep.plans.ingest import MaintainedTable
 from feedprep.schema import EXAMPLE_COLUMNS, FEATURE_COLUMNS, LINE_KEY
 from feedprep.session import path_exists
 
@@ -70,13 +71,11 @@ class _Versions:
                 "append").json(f"{self.out}/_versions")
 
 
-def _replace_keys(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    if current is None:
-        return updates
-    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+# ------------------------------------------------------- outcome resolution
 
 
-# ------------------------------------------------------- outcome resolution
+def _resolved_table(spark: SparkSession, out: str) -> MaintainedTable:
+    return MaintainedTable(spark, f"{out}/resolved", resolve.PAIR, "rank")
 
 
 def resolve_outcome_stream(spark: SparkSession, lines: DataFrame, out: str,
@@ -85,10 +84,10 @@ def resolve_outcome_stream(spark: SparkSession, lines: DataFrame, out: str,
     parsed = extract.parse_outcomes(lines)
     valid = labels.label_outcomes(parsed.where(F.col("reason").isNull()))
     winners = valid.groupBy(*resolve.PAIR).agg(F.max(resolve.outcome_rank()).alias("rank"))
-    table = _Versions(spark, f"{out}/resolved")
+    table = _resolved_table(spark, out)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(_replace_keys(table.before(batch_id), batch, resolve.PAIR), batch_id)
+        table.merge(batch, f"{batch_id:09d}")
 
     resolved = winners.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", f"{out}/_checkpoints/resolved")
@@ -101,7 +100,7 @@ def resolve_outcome_stream(spark: SparkSession, lines: DataFrame, out: str,
 
 def resolved_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """The current resolved outcome table of a resolution stream."""
-    rows = _Versions(spark, f"{out}/resolved").latest()
+    rows = _resolved_table(spark, out).current()
     return rows.select(*resolve.PAIR, "rank.label", "rank.timestamp", "rank.action")
 
 

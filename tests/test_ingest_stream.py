@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feedprep import jobs
+from feedprep.operators import extract, labels, resolve
 from feedprep.plans import ingest as ING
 from feedprep.sources.tables import read_log
 from feedprep.streaming import jobs as ST
@@ -41,6 +42,39 @@ def test_merged_tables_equal_batch_results(spark, data_dir):
     assert {(r.user_key, r.item_key): r.snapshot_ts for r in latest.collect()} == times
 
 
+def test_merges_in_small_parts(spark):
+    # invented ranks; parts come together after every second merge
+    table = ING.MaintainedTable(spark, tempfile.mkdtemp(prefix="merge-"), ["k"], "rank", parts_per_base=2)
+    assert table.current() is None and table.merged() == set()
+    best = {}
+    for n, rows in enumerate([[(1, 5), (1, 7), (2, 1)], [(2, 3), (3, None)], [], [(1, 6), (2, 9)], [(4, 0)]]):
+        frame = spark.createDataFrame(rows, "k int, v int").selectExpr("k", "struct(v) AS rank")
+        for _ in range(1 + n % 2):  # some twice
+            table.merge(frame, f"p{n}")
+        for k, v in rows:
+            best[k] = max(best.get(k, -1), -1 if v is None else v)
+        found = {r["k"]: r["rank"]["v"] for r in table.current().collect()}
+        assert found == {k: None if v == -1 else v for k, v in best.items()}
+    assert table.merged() == {"p0", "p1", "p2", "p3", "p4"}
+
+
+def test_merging_hours_goes_on_after_a_stop(spark, data_dir):
+    lines = read_log(spark, _root(data_dir), "outcomes").where("log_hour < '2025-03-04'")
+    table = ING.MaintainedTable(spark, tempfile.mkdtemp(prefix="merge-"), resolve.PAIR, "rank", parts_per_base=5)
+
+    def ranked(some):
+        return labels.label_outcomes(extract.outcome_extract(some)).withColumn("rank", resolve.outcome_rank())
+
+    hours = ING.present_hours(lines)
+    table.merge_hours(lines, ranked, stop_after=7)
+    assert table.merged() == set(hours[:7])
+    table.merge_hours(lines, ranked)
+    assert table.merged() == set(hours)
+    want = resolve.resolve_outcomes(labels.label_outcomes(extract.outcome_extract(lines)))
+    found = table.current().select(*resolve.PAIR, "rank.label", "rank.timestamp", "rank.action")
+    assert multiset(found.collect()) == multiset(want.select(found.columns).collect())
+
+
 def _split_into_files(spark, root, table, parts):
     """Copy a line table into several files by hour, as a stream would receive it."""
     folder = tempfile.mkdtemp(prefix="lines-")
