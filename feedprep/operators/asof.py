@@ -16,7 +16,7 @@ partially inside the join stage and finished after a shuffle of at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedprep.operators.ordering import carried_forward
@@ -47,6 +47,25 @@ def prior_snapshot_join(resolved: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _pair_bit(columns: list[str], bits: int) -> tuple[Column, Column]:
+    """The 64-bit word, and the bit in it, that a pair has in a bitmap of ``bits``."""
+    place = F.pmod(F.xxhash64(*columns), F.lit(bits))
+    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+
+def with_outcome(snapshots: DataFrame, outcomes: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """The snapshots whose pair may have an outcome, found before anything is shuffled.
+
+    The pairs of the outcomes set bits in a bitmap, which every task gets: at most ``bits / 64`` rows of two numbers (8 MB
+    by default), whatever the size of the logs. No snapshot of a pair with an outcome is lost; of the others, as many
+    remain as bits are set. So the filter pays while there are fewer pairs than ``bits``, and must be followed by a join.
+    """
+    word, bit = _pair_bit(OUTCOME_KEYS, bits)
+    bitmap = outcomes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_held"))
+    word, bit = _pair_bit(SNAPSHOT_KEYS, bits)
+    return snapshots.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_held").bitwiseAND(bit) != 0), "left_semi")
+
+
 def asof_join(outcomes: DataFrame, snapshots: DataFrame, order_columns: list[str],
               carry_columns: list[str] = (), outcome_ts: str = "timestamp",
               salt_buckets: int = 8) -> DataFrame:

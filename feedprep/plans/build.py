@@ -49,6 +49,7 @@ class ExampleBuild:
     positive_users_only: bool = False
     rule: labels.LabelRule = labels.DEFAULT_RULE
     salt_buckets: int = 8
+    pair_bits: int = 1 << 25  # size of the bitmap that keeps snapshots without an outcome from the join; 0: none
     with_ranker: bool = False  # carry the live ranker's model and prediction of the chosen snapshot
 
     # Lines already parsed by extract.parse_outcomes / parse_snapshots (for
@@ -106,7 +107,8 @@ class ExampleBuild:
     @functools.cached_property
     def matched(self) -> DataFrame:
         """Resolved pairs with their chosen snapshot's features and completeness."""
-        snaps = joinable_snapshots(self.snapshot_records, self._ranker_columns)
+        records = asof.with_outcome(self.snapshot_records, self.outcomes, self.pair_bits) if self.pair_bits else self.snapshot_records
+        snaps = joinable_snapshots(records, self._ranker_columns)
         joined = asof.asof_join(
             self.pairs, snaps,
             order_columns=FEATURE_COLUMNS,
