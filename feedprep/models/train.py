@@ -34,11 +34,15 @@ from feedprep.models.numerics import FTRL_INITIAL, RankingModel, added, initial_
 from feedprep.operators import batching as BT
 from feedprep.operators import encoders as E
 from feedprep.operators.ordering import with_sums_before
-from feedprep.session import path_exists
+from feedprep.session import path_exists, run_dir
 
 PARAMETER_SCHEMA = "block string, key bigint, values array<double>"
 # Upper bound on parameters held in one broadcast (values and optimiser state).
 MAX_BROADCAST_VALUES = 60_000_000
+# What every task needs of a parameter table: the dense layers and the bias. Their size is set by the layers.
+SHARED_PARAMETERS = "block like 'dense:%' or block = 'adam_t' or (block = 'linear' and key = -1)"
+# A slot or bucket with more than this share of all look-ups is met by broadcast; there are fewer of them than its inverse.
+FREQUENT_SHARE = 1e-4
 # Rows that are scored together.
 SCORE_ROWS = 1024
 
@@ -286,6 +290,8 @@ class Model:
     spec: E.FeatureSpec
     settings: FitSettings
     state: dict
+    # The parameter table, if it is too large for every task; ``state`` then holds only the shared part of it.
+    table: str | None = None
 
     def save_settings(self, spark: SparkSession) -> None:
         meta = {"spec": self.spec.to_json(), "settings": dataclasses.asdict(self.settings)}
@@ -315,6 +321,8 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
     ``stop_after`` ends the run once that many epochs are complete (as a stopped job would); calling ``fit`` again on the
     same folder resumes. Without training rows the model stays as it started.
     """
+    if start and start.table:
+        raise ValueError("a model too large for one task can be used but not trained further")
     if not path_exists(spark, f"{folder}/training_rows/_SUCCESS"):
         training_rows(train, settings.seed, list(key)).write.mode("overwrite").parquet(f"{folder}/training_rows")
     rows = spark.read.parquet(f"{folder}/training_rows")
@@ -348,16 +356,68 @@ def fit(spark: SparkSession, train: DataFrame, folder: str, spec: E.FeatureSpec
     return model
 
 
-def load(spark: SparkSession, folder: str) -> Model:
-    """A saved model: its settings and its last complete checkpoint."""
+def load(spark: SparkSession, folder: str, most_values: int = MAX_BROADCAST_VALUES) -> Model:
+    """A saved model: its settings and its last complete checkpoint.
+
+    Of more than ``most_values`` parameters only the shared ones are read; the others stay a table, and examples meet
+    theirs in a join.
+    """
     meta = json.loads(spark.read.text(f"{folder}/model_settings").first()[0])
     spec = E.FeatureSpec.from_json(meta["spec"])
     raw = meta["settings"]
     raw["hidden"] = tuple(raw["hidden"])
     settings = FitSettings(**raw)
     done = _complete_epochs(spark, folder, settings)
-    state = _load_state(spark, f"{folder}/epoch={done - 1}") if done else initial_state(spec, settings)
-    return Model(folder, spec, settings, state)
+    if not done:
+        return Model(folder, spec, settings, initial_state(spec, settings))
+    path = f"{folder}/epoch={done - 1}"
+    parameters = spark.read.parquet(path)
+    if parameters.agg(F.sum(F.size("values"))).first()[0] > most_values:
+        return Model(folder, spec, settings, state_from_table(parameters.where(SHARED_PARAMETERS).toArrow()), path)
+    return Model(folder, spec, settings, _load_state(spark, path))
+
+
+def _with_own_parameters(rows: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Add ``held``: the rows of the parameter table for the example's slots and buckets, as far as training met them.
+
+    A slot that most examples have is no bottleneck: frequent ones are sent to all tasks, and only the others are shuffled.
+    """
+    folder, on = run_dir(rows.sparkSession, "examples_to_join"), ["block", "key"]
+    rows.withColumn("_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = rows.sparkSession.read.parquet(f"{folder}/rows")
+    slots = F.transform("wide_slots", lambda slot: F.struct(F.lit("linear").alias("block"), slot.cast("long").alias("key")))
+    buckets = F.transform("id_buckets", lambda b, f: F.struct(F.concat(F.lit("emb"), f.cast("string")).alias("block"), b.cast("long").alias("key")))
+    wanted = rows.select("_id", F.inline(F.concat(slots, buckets)))
+    most = FREQUENT_SHARE * (rows.agg(F.sum(F.size("wide_slots") + F.size("id_buckets"))).first()[0] or 0)
+    wanted.groupBy(*on).count().where(F.col("count") > most).select(*on).write.parquet(f"{folder}/frequent")
+    frequent = F.broadcast(rows.sparkSession.read.parquet(f"{folder}/frequent"))
+    found = wanted.join(F.broadcast(parameters.join(frequent, on)), on).unionByName(wanted.join(frequent, on, "left_anti").join(parameters, on))
+    held = found.groupBy("_id").agg(F.collect_list(F.struct(*on, "values")).alias("held"))
+    return rows.join(held, "_id", "left").drop("_id")
+
+
+def _map_with_model(spark: SparkSession, model: Model, rows: DataFrame, work, schema: str) -> DataFrame:
+    """``work(ranking model, record batch)`` over encoded rows; each task has the whole model, or what its batch needs of it."""
+    numerics, by_join = model.settings.numerics(model.spec), model.table is not None
+    state_bc = _broadcast(spark, model.state, param_bound(model.spec, model.settings))
+
+    def run(batches):
+        shared = pickle.loads(state_bc.value)
+        ranking = None if by_join else RankingModel(shared, numerics)
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            if by_join:
+                state = dict(shared)
+                own = state_from_table(pa.Table.from_batches([pa.RecordBatch.from_struct_array(rb.column("held").flatten())]))
+                for block in own.keys() - {"dense", "dense_m", "dense_v", "adam_t"}:
+                    _add_missing(state, block, *own[block])
+                ranking = RankingModel(state, numerics)
+            yield work(ranking, rb)
+
+    if by_join:
+        rows = _with_own_parameters(rows, spark.read.parquet(model.table))
+    return rows.mapInArrow(run, schema)
 
 
 def score(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str] = ("file_name", "line_no", "label")) -> DataFrame:
@@ -367,24 +427,20 @@ def score(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str]
     row order never change a probability.
     """
     numerics = model.settings.numerics(model.spec)
-    state_bc = _broadcast(spark, model.state, param_bound(model.spec, model.settings))
     tiny = np.nextafter(0.0, 1.0)
 
-    def run(batches):
-        m = RankingModel(pickle.loads(state_bc.value), numerics)
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            table, logits = pa.Table.from_batches([rb]), []
-            for first in range(0, rb.num_rows, SCORE_ROWS):
-                # matrix products round differently for other numbers of rows, so the last block is filled up
-                rows = np.minimum(np.arange(first, first + SCORE_ROWS), rb.num_rows - 1)
-                logits.append(m.logits(_batch(table.take(pa.array(rows)), numerics))[0])
-            p = np.clip(sigmoid(np.concatenate(logits)[:rb.num_rows]), tiny, 1.0 - 2.0 ** -53)
-            yield pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), pa.array(p)], [*keep, "probability"])
+    def probabilities(ranking, rb):
+        table, logits = pa.Table.from_batches([rb]), []
+        for first in range(0, rb.num_rows, SCORE_ROWS):
+            # matrix products round differently for other numbers of rows, so the last block is filled up
+            rows = np.minimum(np.arange(first, first + SCORE_ROWS), rb.num_rows - 1)
+            logits.append(ranking.logits(_batch(table.take(pa.array(rows)), numerics))[0])
+        p = np.clip(sigmoid(np.concatenate(logits)[:rb.num_rows]), tiny, 1.0 - 2.0 ** -53)
+        return pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), pa.array(p)], [*keep, "probability"])
 
     rows = encoded.select(F.struct(*keep).alias("kept"), "label", "wide_slots", "dense_part", "id_buckets", "embedding_part")
-    return rows.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes) + ", probability double")
+    schema = ", ".join(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes) + ", probability double"
+    return _map_with_model(spark, model, rows, probabilities, schema)
 
 
 def trained_vectors(spark: SparkSession, model: Model, encoded: DataFrame, keep: list[str] = ("file_name", "line_no")) -> DataFrame:
@@ -392,22 +448,19 @@ def trained_vectors(spark: SparkSession, model: Model, encoded: DataFrame, keep:
 
     Buckets that training never met have the vector from which they would have started.
     """
-    numerics = model.settings.numerics(model.spec)
-    state_bc = _broadcast(spark, model.state, param_bound(model.spec, model.settings))
     widths = [h.embedding_dim for h in model.spec.hashed]
     names = [f"{h.column}_emb" for h in model.spec.hashed]
 
-    def run(batches):
-        m = RankingModel(pickle.loads(state_bc.value), numerics)
-        for rb in batches:
-            buckets = _matrix(rb.column("id_buckets"), len(widths)).astype(np.int64)
-            vectors = np.split(m.embeddings(buckets, _matrix(rb.column("embedding_part"), sum(widths))), np.cumsum(widths)[:-1], axis=1)
-            lists = [pa.ListArray.from_arrays(pa.array(np.arange(rb.num_rows + 1, dtype=np.int32) * w), pa.array(v.ravel()))
-                     for w, v in zip(widths, vectors, strict=True)]
-            yield pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), *lists], [*keep, *names])
-
-    rows = encoded.select(F.struct(*keep).alias("kept"), "id_buckets", "embedding_part")
-    return rows.mapInArrow(run, ", ".join([*(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes), *(f"{n} array<double>" for n in names)]))
+    def vectors_of(ranking, rb):
+        buckets = _matrix(rb.column("id_buckets"), len(widths)).astype(np.int64)
+        vectors = np.split(ranking.embeddings(buckets, _matrix(rb.column("embedding_part"), sum(widths))), np.cumsum(widths)[:-1], axis=1)
+        lists = [pa.ListArray.from_arrays(pa.array(np.arange(rb.num_rows + 1, dtype=np.int32) * w), pa.array(v.ravel()))
+                 for w, v in zip(widths, vectors, strict=True)]
+        return pa.RecordBatch.from_arrays([*rb.column("kept").flatten(), *lists], [*keep, *names])
+
+    rows = encoded.select(F.struct(*keep).alias("kept"), F.array().cast("array<bigint>").alias("wide_slots"), "id_buckets", "embedding_part")
+    schema = ", ".join([*(f"`{c}` {t}" for c, t in encoded.select(*keep).dtypes), *(f"{n} array<double>" for n in names)])
+    return _map_with_model(spark, model, rows, vectors_of, schema)
 
 
 def full_batch_linear_fit(spark: SparkSession, rows: DataFrame, folder: str, steps: int = 10, rate: float = 0.01) -> DataFrame:

@@ -120,6 +120,22 @@ def test_resume_matches_uninterrupted_run_and_scores_ignore_order(spark):
     assert shuffled == a
 
 
+def test_a_model_left_as_a_table_gives_the_same_results(spark):
+    encoded = T.encode_for_model(_planted(spark, 3000), keep=["split", "file_name", "line_no"])
+    folder = tempfile.mkdtemp(prefix="table-")
+    encoded.write.parquet(f"{folder}/enc")
+    encoded = spark.read.parquet(f"{folder}/enc")
+    T.fit(spark, encoded.where("split = 'train' and line_no < 1000"), f"{folder}/m", settings=T.FitSettings(epochs=2, batch_size=256))
+    whole, table = T.load(spark, f"{folder}/m"), T.load(spark, f"{folder}/m", most_values=1000)
+    assert whole.table is None and table.table and len(table.state["linear"][0]) == 1 and "emb0" not in table.state
+    for use in (T.score, T.trained_vectors):
+        expected, got = ({r.line_no: r for r in use(spark, m, encoded).collect()} for m in (whole, table))
+        assert len(got) == 3000 and got == expected  # also ids that training never met
+        assert use(spark, table, encoded.where("false")).count() == 0
+    with pytest.raises(ValueError):
+        T.fit(spark, encoded, f"{folder}/further", start=table)
+
+
 def test_parts_of_a_batch_add_up_to_the_whole():
     rng = np.random.default_rng(5)
     settings = {"linear": True, "network": True, "hidden": [5, 3], "linear_rate": 0.01, "network_rate": 1e-3,
