@@ -705,16 +705,11 @@ def model_calibration(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------ ingest and merges
 
 
-# Hours handled per Spark job when catching up on a backlog; the result does
-# not depend on it (an hourly schedule passes one hour per run).
-BACKLOG_HOURS_PER_JOB = 168
-
-
 def outcome_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outcome lines loaded in the order of their hours into an hour-partitioned typed table with quarantine."""
     o, _ = _logs(spark, root)
     job = ING.HourlyIngest(spark, "outcomes", out or run_dir(spark, "outcome_ingest"))
-    job.run(o, ING.present_hours(o), hours_per_job=BACKLOG_HOURS_PER_JOB)
+    job.run(o, ING.present_hours(o))
     return job.records()
 
 
@@ -722,7 +717,7 @@ def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """Snapshot lines loaded in the order of their hours into an hour-partitioned typed table with quarantine."""
     _, s = _logs(spark, root)
     job = ING.HourlyIngest(spark, "snapshots", out or run_dir(spark, "snapshot_ingest"))
-    job.run(s, ING.present_hours(s), hours_per_job=BACKLOG_HOURS_PER_JOB)
+    job.run(s, ING.present_hours(s))
     return job.records()
 
 

@@ -1,12 +1,10 @@
 """Hourly ingest and hourly merges into maintained tables.
 
-**Ingest.** Raw lines of a set of hours are parsed once and written to
-``<out>/hourly``, partitioned by ``hour`` ('YYYYMMDDHH'), with a ``status``
-column: valid typed rows and quarantined rejects (with their reason) of an
-hour live in the same partition. Writes use dynamic partition overwrite, so
-processing an hour again replaces exactly that hour and the table never
-depends on how often an hour ran. Completed hours are appended to
-``<out>/_progress``; a resumed job skips them.
+**Ingest.** Each hour of a log is a partition ``<out>/hourly/hour=YYYYMMDDHH``
+with a ``status`` column: valid typed rows and quarantined rejects (with their
+reason) live side by side. Hours are written one at a time in their order, and
+processing an hour again replaces exactly that hour, so the table never depends
+on how often an hour ran. A resumed job skips the hours whose partition is complete.
 
 **Merges.** A maintained table holds one resolved outcome, or the latest
 snapshot, per key. Each hour's winners are stored as a small part of it, and
@@ -23,9 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.functions.json import has_brace
 from feedprep.operators import extract
-from feedprep.session import glob_paths, path_exists, run_dir
+from feedprep.session import glob_paths, run_dir
 from feedprep.sources.tables import distinct_lines
 
 HOUR_COLUMN = "hour"
@@ -35,10 +32,14 @@ def _hour_name(col: str = "log_hour"):
     return F.date_format(F.col(col), "yyyyMMddHH")
 
 
-def _read_progress(spark: SparkSession, folder: str, column: str) -> list:
-    if not path_exists(spark, folder):
-        return []
-    return [r[0] for r in spark.read.json(folder).select(column).collect()]
+def _by_hour(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows with an ``hour`` column, stored by hour, so that one hour is read without the others."""
+    rows.hint("rebalance", F.col(HOUR_COLUMN)).write.partitionBy(HOUR_COLUMN).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _lines_of(lines: DataFrame, hours: list[str]) -> DataFrame:
+    return lines.where(F.col("log_hour").isin(*[F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]))
 
 
 @dataclasses.dataclass
@@ -58,36 +59,31 @@ class HourlyIngest:
         return extract.OUTCOME_COLUMNS if self.log == "outcomes" else extract.SNAPSHOT_COLUMNS
 
     def done_hours(self) -> set[str]:
-        return set(_read_progress(self.spark, f"{self.out}/_progress", "hour"))
+        """The hours whose partition is complete."""
+        return {p.split("/")[-2].removeprefix(f"{HOUR_COLUMN}=") for p in glob_paths(self.spark, f"{self.out}/hourly/*/_SUCCESS")}
 
     def ingest(self, lines: DataFrame, hours: list[str]) -> None:
-        """Parse the lines of ``hours`` and replace those hours' partitions."""
-        stamps = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
-        wanted = lines.where(F.col("log_hour").isin(*stamps))
-        parsed = self._parse(distinct_lines(wanted))
+        """Replace the partitions of ``hours`` by what their lines say now, one at a time in hour order.
+
+        A backlog of several hours is parsed in one job beforehand.
+        """
+        parsed = self._parse(distinct_lines(_lines_of(lines, hours)))
         status = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
         rows = parsed.select(
             *self._columns, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
             "reason", status.alias("status"), _hour_name().alias(HOUR_COLUMN))
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOUR_COLUMN).parquet(f"{self.out}/hourly"))
-        filled = {r[0] for r in wanted.where(has_brace(F.col("line"))).select(_hour_name().alias("h")).distinct().collect()}
-        for hour in sorted(set(hours) - filled):  # a dynamic overwrite leaves an hour alone that has no rows now
-            partition = f"{self.out}/hourly/{HOUR_COLUMN}={hour}"
-            if path_exists(self.spark, partition):
-                rows.drop(HOUR_COLUMN).limit(0).write.mode("overwrite").parquet(partition)
-        self.spark.createDataFrame([(h,) for h in hours], "hour string").coalesce(1).write.mode(
-            "append").json(f"{self.out}/_progress")
-
-    def run(self, lines: DataFrame, hours: list[str], hours_per_job: int = 24,
-            stop_after_jobs: int | None = None) -> None:
-        """Ingest every hour not yet done, ``hours_per_job`` at a time, in hour order."""
-        todo = [h for h in sorted(hours) if h not in self.done_hours()]
-        for n, start in enumerate(range(0, len(todo), hours_per_job)):
-            if stop_after_jobs is not None and n >= stop_after_jobs:
-                return
-            self.ingest(lines, todo[start:start + hours_per_job])
+        if len(hours) > 1:
+            rows = _by_hour(rows, run_dir(self.spark, "hours-to-ingest"))
+        for hour in sorted(hours):
+            rows.where(F.col(HOUR_COLUMN) == hour).drop(HOUR_COLUMN).write.mode("overwrite").parquet(
+                f"{self.out}/hourly/{HOUR_COLUMN}={hour}")
+
+    def run(self, lines: DataFrame, hours: list[str], stop_after: int | None = None) -> None:
+        """Ingest every hour not yet done, or the first ``stop_after`` of them."""
+        done = self.done_hours()
+        todo = [h for h in sorted(hours) if h not in done][:stop_after]
+        if todo:
+            self.ingest(lines, todo)
 
     def _table(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/hourly")
@@ -154,10 +150,7 @@ class MaintainedTable:
         todo = [h for h in present_hours(lines) if h not in done][:stop_after]
         if not todo:
             return
-        wanted = lines.where(F.col("log_hour").isin(*[F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in todo]))
-        rows = candidates(wanted).select(*self.keys, self.rank, _hour_name().alias(HOUR_COLUMN))
-        folder = run_dir(self.spark, "hours-to-merge")
-        rows.hint("rebalance", F.col(HOUR_COLUMN)).write.partitionBy(HOUR_COLUMN).parquet(folder)
-        parsed = self.spark.read.schema(rows.schema).parquet(folder)
+        rows = candidates(_lines_of(lines, todo)).select(*self.keys, self.rank, _hour_name().alias(HOUR_COLUMN))
+        parsed = _by_hour(rows, run_dir(self.spark, "hours-to-merge"))
         for hour in todo:
             self.merge(parsed.where(F.col(HOUR_COLUMN) == hour), hour)

@@ -21,10 +21,11 @@ def test_ingest_rerun_and_resume(spark, data_dir):
     lines = read_log(spark, root, "outcomes")
     hours = ING.present_hours(lines)
     job = ING.HourlyIngest(spark, "outcomes", tempfile.mkdtemp(prefix="ingest-"))
-    job.run(lines, hours, hours_per_job=48, stop_after_jobs=2)  # stopped part-way
-    assert len(job.done_hours()) == 96
-    job.run(lines, hours, hours_per_job=48)                      # resumed
-    job.ingest(lines, hours[:5])                                 # an hour processed again
+    job.run(lines, hours, stop_after=9)  # stopped part-way
+    assert job.done_hours() == set(hours[:9])
+    job.run(lines, hours)                # resumed
+    job.ingest(lines, hours[:5])         # hours processed again
+    job.ingest(lines, hours[7:8])
     want = jobs.outcome_extract(spark, root)
     assert multiset(job.records().collect()) == multiset(want.collect())
     assert multiset(job.quarantine().collect()) == multiset(jobs.outcome_rejects(spark, root).collect())
