@@ -8,7 +8,7 @@ watermark, and the state (one row per pair, or per line key for
 de-duplication) is kept by the state store.
 
 Outputs written from ``foreachBatch`` are keyed by the micro-batch id (a
-folder ``batch=<id>`` or a table version ``v=<id>``), so a batch replayed
+folder ``batch=<id>`` or a part of a maintained table), so a batch replayed
 after a failure overwrites its own output instead of adding copies.
 """
 
@@ -23,7 +23,6 @@ from feedprep.operators import asof, extract, labels, resolve
 from feedprep.plans.build import joinable_snapshots
 from feedprep.plans.ingest import MaintainedTable
 from feedprep.schema import EXAMPLE_COLUMNS, FEATURE_COLUMNS, LINE_KEY
-from feedprep.session import path_exists
 
 LINE_SCHEMA = T.StructType([
     T.StructField("log_hour", T.TimestampType()),
@@ -45,32 +44,6 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-class _Versions:
-    """A table written as one version per micro-batch, ``<out>/v=<batch id>``."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark, self.out = spark, out
-
-    def _done(self) -> list[int]:
-        if not path_exists(self.spark, f"{self.out}/_versions"):
-            return []
-        return sorted(r[0] for r in self.spark.read.json(f"{self.out}/_versions").select("version").collect())
-
-    def before(self, version: int) -> DataFrame | None:
-        older = [v for v in self._done() if v < version]
-        return self.spark.read.parquet(f"{self.out}/v={older[-1]}") if older else None
-
-    def latest(self) -> DataFrame | None:
-        done = self._done()
-        return self.spark.read.parquet(f"{self.out}/v={done[-1]}") if done else None
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.out}/v={version}")
-        if version not in self._done():
-            self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode(
-                "append").json(f"{self.out}/_versions")
-
-
 # ------------------------------------------------------- outcome resolution
 
 
@@ -127,6 +100,11 @@ def snapshot_ingest_stream(spark: SparkSession, lines: DataFrame, out: str,
 # ---------------------------------------------------------------- examples
 
 
+def _example_table(spark: SparkSession, out: str) -> MaintainedTable:
+    """Per pair, the example that the latest micro-batch with one of its lines gave; null if it has none."""
+    return MaintainedTable(spark, f"{out}/examples", ["key_user_id", "key_item_id"], "rank")
+
+
 def examples_stream(spark: SparkSession, outcome_lines: DataFrame, snapshot_lines: DataFrame,
                     out: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``out/examples`` equal to the examples of every line seen so far.
@@ -134,12 +112,13 @@ def examples_stream(spark: SparkSession, outcome_lines: DataFrame, snapshot_line
     Each micro-batch stores its outcome candidates and flattened snapshots
     (``out/outcomes``, ``out/snapshots``, one folder per batch), then
     recomputes the example of every pair the batch touched from all stored
-    rows of those pairs, and writes the next version of the example table
-    with those pairs replaced.
+    rows of those pairs, and adds these examples to the table as a small part
+    of it, in which they replace the pairs' earlier ones. A pair whose latest
+    snapshot turns out incomplete has no example any more.
     """
     both = (outcome_lines.withColumn("log", F.lit("outcomes"))
             .unionByName(snapshot_lines.withColumn("log", F.lit("snapshots"))))
-    table = _Versions(spark, f"{out}/examples")
+    table = _example_table(spark, out)
     pair_keys = ["key_user_id", "key_item_id"]
 
     def stored(name: str, batch_id: int) -> DataFrame:
@@ -175,12 +154,9 @@ def examples_stream(spark: SparkSession, outcome_lines: DataFrame, snapshot_line
                                 carry_columns=["complete", "snapshot_like_num", "file_name", "line_no"])
         fresh = chosen.where(F.col("snapshot.complete")).select(
             F.col("user_id").alias("key_user_id"), F.col("item_id").alias("key_item_id"),
-            "label", *[F.col(f"snapshot.{c}").alias(c) for c in FEATURE_COLUMNS])
-        current = table.before(batch_id)
-        if current is not None:
-            current = current.join(touched, pair_keys, "left_anti")
-            fresh = current.unionByName(fresh)
-        table.write(fresh, batch_id)
+            F.struct("label", *[F.col(f"snapshot.{c}").alias(c) for c in FEATURE_COLUMNS]).alias("example"))
+        replaced = touched.join(fresh, pair_keys, "left")
+        table.merge(replaced.select(*pair_keys, F.struct(F.lit(batch_id).cast("long").alias("batch"), "example").alias("rank")), f"{batch_id:09d}")
 
     writer = both.writeStream.foreachBatch(update).option("checkpointLocation", f"{out}/_checkpoints/examples")
     return _run(writer, available_now)
@@ -188,8 +164,8 @@ def examples_stream(spark: SparkSession, outcome_lines: DataFrame, snapshot_line
 
 def current_examples(spark: SparkSession, out: str) -> DataFrame:
     """The current example table of an example stream (label and 22 features)."""
-    rows = _Versions(spark, f"{out}/examples").latest()
-    return rows.select(*EXAMPLE_COLUMNS)
+    rows = _example_table(spark, out).current().where("rank.example is not null")
+    return rows.select("rank.example.*").select(*EXAMPLE_COLUMNS)
 
 
 def snapshot_table(spark: SparkSession, out: str) -> DataFrame:

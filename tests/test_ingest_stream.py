@@ -10,6 +10,7 @@ from feedprep.plans import ingest as ING
 from feedprep.sources.tables import read_log
 from feedprep.streaming import jobs as ST
 from tests.conftest import multiset
+from tests.lines import line_table, outcome, snapshot
 
 
 def _root(data_dir):
@@ -109,6 +110,19 @@ def test_example_stream_over_batches(spark, data_dir):
     assert multiset(ST.current_examples(spark, out).collect()) == multiset(jobs.examples_from_logs(spark, root).collect())
 
 
+def test_a_later_incomplete_snapshot_takes_the_example_away(spark):
+    # invented lines in three batches; the second one leaves the pair (1, 10) without a usable snapshot
+    logs, out = {name: tempfile.mkdtemp(prefix=f"{name}-") for name in ("outcomes", "snapshots")}, tempfile.mkdtemp(prefix="stream-")
+    batches = [([outcome(1, 10, "like", 200), outcome(2, 10, "like", 200)], [snapshot(1, 10, 100, 3), snapshot(2, 10, 100, 4)], {(1, 3), (2, 4)}),
+               ([], [snapshot(1, 10, 150, 5, recording=False)], {(2, 4)}),
+               ([outcome(1, 10, "like", 120)], [snapshot(1, 10, 160, 6), snapshot(2, 10, 250, 7)], {(1, 6), (2, 4)})]
+    for n, (outcomes, snapshots, expected) in enumerate(batches):
+        line_table(spark, outcomes, f"outcomes-{n}").write.parquet(f"{logs['outcomes']}/{n}")
+        line_table(spark, snapshots, f"snapshots-{n}").write.parquet(f"{logs['snapshots']}/{n}")
+        ST.examples_stream(spark, *(ST.line_stream(spark, f"{folder}/*") for folder in logs.values()), out).awaitTermination()
+        assert {(r.user_id, r.like_num) for r in ST.current_examples(spark, out).collect()} == expected
+
+
 def test_snapshot_stream(spark, data_dir):
     root = _root(data_dir)
     s = _split_into_files(spark, root, "snapshot_lines", 3)
