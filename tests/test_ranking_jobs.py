@@ -6,13 +6,14 @@ import functools
 import json
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedprep import jobs, ranking_jobs
 from feedprep.models import train as T
-from feedprep.operators import drift
+from feedprep.operators import drift, history
 from feedprep.session import run_dir
 from feedprep.sources.hourly import RunWindows
 from tests.lines import HOUR, line_table, outcome, snapshot
@@ -96,6 +97,15 @@ def test_history_counts_equal_a_loop(spark, root, log):
         assert (r["user_events"], r["user_positives"], r["item_events"], r["item_positives"]) == (len(user), sum(user), len(item), sum(item))
 
 
+def test_history_of_a_busy_key_takes_no_longer_for_a_long_stretch(spark):
+    seconds = spark.range(200_000).select(F.lit(1).alias("k"), F.col("id").alias("time"), (F.col("id") % 2).alias("label"))  # an event every second
+    began = time.monotonic()
+    found = history.counts_before(seconds, seconds, "k", 100_000)
+    row = found.agg(F.count("*"), F.sum((F.col("events") != F.least("time", F.lit(100_000))).cast("int")), F.sum((F.col("positives") != F.floor(F.col("events") / 2)).cast("int"))).first()
+    assert tuple(row) == (200_000, 0, 0)
+    assert time.monotonic() - began < 60  # summing each stretch anew takes many minutes
+
+
 def test_drift_by_hand(spark):
     rows = spark.createDataFrame([("train", "a", 1), ("train", "a", 1), ("train", None, 1), ("train", "A", 1), ("test", "a", 1), ("test", " a", 1)],
                                  "split string, x string, y int")
