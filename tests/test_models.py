@@ -167,6 +167,24 @@ def test_steps_cover_whole_batches_whatever_the_number_of_tasks(spark):
         assert np.array_equal(one[block][0], four[block][0]) and np.allclose(one[block][1], four[block][1], rtol=1e-5, atol=1e-9)
 
 
+def test_parameters_are_averaged_over_the_trainers_that_met_them(spark):
+    parts = spark.createDataFrame([
+        (0, True, "linear", 5, [1.0, 2.0]), (1, True, "linear", 5, [3.0, 6.0]), (1, False, "linear", 6, [0.0, 0.0]), (0, True, "linear", 6, [7.0, 8.0]),
+        (1, False, "linear", 7, [4.0, 4.0])], T.TRAINER_SCHEMA)
+    assert {r["key"]: r["values"] for r in T._averaged(parts).collect()} == {5: [2.0, 4.0], 6: [7.0, 8.0], 7: [4.0, 4.0]}
+
+
+def test_parameters_reach_the_tasks_in_pieces(spark, monkeypatch):
+    rows = spark.range(-1, 99).select(F.lit("linear").alias("block"), F.col("id").alias("key"), F.array(F.col("id") * 1.0, F.lit(0.0), F.lit(0.1)).alias("values"))
+    monkeypatch.setattr(T, "PIECE_VALUES", 70)
+    pieces = T._broadcast(rows, 300)
+    assert len(pieces) == 5 and max(len(p.value) for p in pieces) < 30
+    keys, values = T._sent_state(pieces)["linear"]
+    assert keys.tolist() == values[:, 0].tolist() == list(range(-1, 99))
+    with pytest.raises(ValueError):
+        T._broadcast(rows, 299)
+
+
 def test_ranking_quality_on_exported_examples(spark, data_dir):
     """Whole trainings on some 23,000 examples: the network alone with three starts, and both parts together."""
     folder = tempfile.mkdtemp(prefix="quality-")
