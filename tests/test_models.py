@@ -174,6 +174,15 @@ def test_parameters_are_averaged_over_the_trainers_that_met_them(spark):
     assert {r["key"]: r["values"] for r in T._averaged(parts).collect()} == {5: [2.0, 4.0], 6: [7.0, 8.0], 7: [4.0, 4.0]}
 
 
+def test_training_needs_only_the_compact_encoding(spark):
+    examples = _planted(spark, 200)
+    compact = T.encode_for_training(examples)
+    assert not {"dense_part", "embedding_part"} & set(compact.columns)
+    whole, small = ({r["position"]: r for r in T.training_rows(rows, 7, ["file_name", "line_no"]).collect()}
+                    for rows in (T.encode_for_model(examples), compact))
+    assert len(small) == 200 and small == whole
+
+
 def test_parameters_reach_the_tasks_in_pieces(spark, monkeypatch):
     rows = spark.range(-1, 99).select(F.lit("linear").alias("block"), F.col("id").alias("key"), F.array(F.col("id") * 1.0, F.lit(0.0), F.lit(0.1)).alias("values"))
     monkeypatch.setattr(T, "PIECE_VALUES", 70)
