@@ -183,6 +183,16 @@ def test_training_needs_only_the_compact_encoding(spark):
     assert len(small) == 200 and small == whole
 
 
+def test_parameters_sent_for_scores_are_shared_and_freed(spark):
+    encoded = T.encode_for_model(_planted(spark, 300))
+    model = T.fit(spark, encoded, f"{tempfile.mkdtemp(prefix='sent-')}/m", settings=T.FitSettings(epochs=1, batch_size=256))
+    first = T.score(spark, model, encoded)
+    sent = list(model.sent)
+    assert sent and first.count() == T.score(spark, model, encoded).count() == 300 and model.sent == sent
+    model.release()
+    assert not model.sent and T.score(spark, model, encoded).count() == 300
+
+
 def test_parameters_reach_the_tasks_in_pieces(spark, monkeypatch):
     rows = spark.range(-1, 99).select(F.lit("linear").alias("block"), F.col("id").alias("key"), F.array(F.col("id") * 1.0, F.lit(0.0), F.lit(0.1)).alias("values"))
     monkeypatch.setattr(T, "PIECE_VALUES", 70)
