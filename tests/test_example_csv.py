@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from feedprep import jobs
 from feedprep.schema import EXAMPLE_FIELDS
 from feedprep.sources import example_csv as CSV
 
@@ -46,7 +47,6 @@ def test_render_quotes_only_when_needed(spark):
 
 
 def test_round_trip_through_gzip_folder(spark, data_dir):
-    from feedprep import jobs
     from feedprep.operators.encoders import as_read_back
 
     examples = jobs.train_examples(spark, f"{data_dir}/sf0.01")
@@ -59,3 +59,15 @@ def test_round_trip_through_gzip_folder(spark, data_dir):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert spark.read.text(folder).where(F.col("value").contains('"')).count() == \
         examples.where(F.col("user_province").rlike('[,"]') | F.col("user_country").rlike('[,"]')).count()
+
+
+def test_exported_lines_are_parsed_once_for_training(spark, tmp_path):
+    # made-up lines: two valid examples, one with too few fields, one with a label that is none
+    good = "1,5,IN,MH,3,0,2,True,9,hi,7,2,A,3,11,12,100,19,0,1,18,2,455"
+    lines = [("train", "a", 1, good), ("test", "a", 2, "0" + good[1:]), ("train", "a", 3, "1,2"), ("train", "a", 4, "7" + good[1:])]
+    spark.createDataFrame(lines, "split string, file_name string, line_no long, line string").write.parquet(f"{tmp_path}/example_lines.parquet")
+    rows = jobs._parsed_examples(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not any("example_lines" in name for name in rows.inputFiles())
+    assert sorted(rows.collect()) == sorted(jobs.example_csv_scan(spark, str(tmp_path)).collect()) and rows.count() == 2
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
+    assert {(r.line_no, r.line, r.reason) for r in rejects.collect()} == {(3, "1,2", "field_count"), (4, "7" + good[1:], "bad_value")}
