@@ -174,6 +174,17 @@ def test_parameters_are_averaged_over_the_trainers_that_met_them(spark):
     assert {r["key"]: r["values"] for r in T._averaged(parts).collect()} == {5: [2.0, 4.0], 6: [7.0, 8.0], 7: [4.0, 4.0]}
 
 
+def test_trainers_that_are_averaged_multiply_in_single_precision():
+    settings = {"linear": True, "network": True, "hidden": [5, 3], "linear_rate": 0.01, "network_rate": 1e-3, "embedding_dims": [2, 3], "dense_width": 4}
+    rng = np.random.default_rng(5)
+    dense = N.initial_dense(1, [9, 5, 3, 1]) | {"W2": rng.normal(size=(3, 1))}
+    state, batch = {"dense": dense, "dense_m": {}, "dense_v": {}}, _tiny_batch(rng)
+    whole, single = (N.RankingModel(state, settings | {"single_precision": s}).gradients(batch) for s in (False, True))
+    assert whole["dense:W0"].dtype == np.float64 and single["dense:W0"].dtype == np.float32
+    for name in dense:
+        assert np.allclose(whole[f"dense:{name}"], single[f"dense:{name}"], rtol=1e-4, atol=1e-5)
+
+
 def test_training_needs_only_the_compact_encoding(spark):
     examples = _planted(spark, 200)
     compact = T.encode_for_training(examples)
