@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
+#: Options with which ``from_json`` accepts the same texts as :func:`parse`.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def has_brace(line: Column) -> Column:
     """True when the line holds a ``{`` anywhere (lines without one are noise)."""
     return F.instr(line, "{") > 0
 
 
+def from_brace(line: Column) -> Column:
+    """Text from the first ``{`` to the end of the line."""
+    return F.substring(line, F.instr(line, "{"), 1 << 30)
+
+
 def payload(line: Column) -> Column:
     """Text from the first ``{`` to the end of the line, outer white space removed."""
-    cut = F.substring(line, F.instr(line, "{"), 1 << 30)
-    return F.regexp_replace(F.regexp_replace(cut, r"^\s+", ""), r"\s+$", "")
+    return F.regexp_replace(F.regexp_replace(from_brace(line), r"^\s+", ""), r"\s+$", "")
 
 
 def parse(text: Column) -> Column:

@@ -67,6 +67,23 @@ def test_snapshot_reasons_and_nested_types(spark):
     assert (row.user_key, row.u_country, row.i_like_num, row.has_recording) == (5, None, None, False)
 
 
+def test_malformed_payloads_are_rejected_wherever_they_break(spark):
+    # broken on purpose: each line has all keys with usable values, but is no JSON
+    whole = ('{"UserID": 5, "ItemID": 6, "TimeStamp": 7, "UserInfo": {"user_id": 5}, "ItemInfo": {"sm_id": 6, "recording": '
+             '{"duration": 45, "song_info": {"song_id": 3}}}, "model": "m", "scores": {"ctr": 0.5}}')
+    breaks = [(": 45", ": 4 5"), ('"song_id": 3', '"song_id": 3]'), ('"duration"', "'duration'"), ("0.5}}", "0.5"), ("0.5", "NaN"), ('"model"', "model")]
+    lines = [whole, *[whole.replace(*b) for b in breaks]]
+    for with_ranker in (False, True):
+        rows = extract.parse_snapshots(line_table(spark, lines, "snapshots"), with_ranker).orderBy("line_no").collect()
+        assert [r.reason for r in rows] == [None] + ["bad_json"] * len(breaks)
+
+
+def test_snapshot_lines_are_read_once(spark):
+    table = line_table(spark, ['{"UserID": 5}'], "snapshots")
+    plan = extract.parse_snapshots(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and "regexp_replace" not in plan
+
+
 def test_payload_and_parses(spark):
     from pyspark.sql import functions as F
 
